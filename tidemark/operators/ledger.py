@@ -135,17 +135,22 @@ def late_file_report(feeds: DataFrame, ledger: DataFrame, listing: DataFrame) ->
     return late.select("feed_name", "file_name", "latest_file", "modified_at")
 
 
-def write_ledger_puts(spark: SparkSession, ledger_path: str, puts: DataFrame) -> None:
+def write_ledger_puts(spark: SparkSession, ledger_path: str, puts: DataFrame, order: str | None = None) -> None:
     """Append puts ``(Correlation_Id, DataProduct, Latest_File, size_bytes)`` to a ledger log.
 
-    Each put is stamped with the commit time, and its size is also stored in GiB as text.
+    Each put is stamped with the commit time, and its size is also stored in GiB as text. When
+    several puts are written at once, ``order`` names an integer column that spaces their stamps
+    one microsecond apart, so the last in that order becomes the key's current item.
     """
+    stamp = F.current_timestamp()
+    if order is not None:
+        stamp = F.timestamp_micros(F.unix_micros(stamp) + F.col(order).cast("bigint"))
     rows = puts.select(
         *KEYS,
         "Latest_File",
         bytes_to_gib("size_bytes").cast("string").alias("CumulativeSizeBytes"),
         F.col("size_bytes").cast("bigint").alias("size_bytes"),
-        F.current_timestamp().alias("written_at"),
+        stamp.alias("written_at"),
     )
     rows.write.mode("append").parquet(ledger_path)
 
