@@ -1,0 +1,111 @@
+"""The delivery CSV dialect, for checking a file member before anything is loaded.
+
+Dialect: a header line; fields separated by commas; '"' quotes, doubled inside a quoted field;
+quoted fields may hold newlines; space and tab outside quotes are trimmed; an empty field, quoted
+or not, is NULL; a leading byte-order mark is ignored; CRLF and LF both end a record. A field that
+opens a quote and never closes it makes the record unreadable.
+
+The checker runs inside Spark tasks, one archive at a time; the scanning itself is done by the
+regular-expression engine, one field per match.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+from collections.abc import Iterator
+
+# One field: optional blanks, then a quoted value (doubled quotes inside) or an unquoted value that
+# does not start with a quote, then blanks and the separator (comma, line end or end of text).
+_FIELD = re.compile(r'[ \t]*(?:"([^"]*(?:""[^"]*)*)"[ \t]*|([^",\r\n][^,\r\n]*)?)(,|\r\n|\n|\r|\Z)')
+
+_INT = re.compile(r"[+-]?[0-9]+")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+# Rejection reasons, in the order in which the first one that applies is reported.
+REASONS = ("not_zip", "unsafe_member", "no_csv", "bad_header", "bad_row", "bad_value")
+
+
+class UnreadableRecord(ValueError):
+    """A record that the dialect cannot tokenize (an unclosed or stray quote)."""
+
+
+def decode(data: bytes) -> str:
+    """Member bytes as text, without a leading byte-order mark."""
+    return data.decode("utf-8-sig")
+
+
+def records(text: str) -> Iterator[list[str | None]]:
+    """Records of ``text`` as lists of values (NULL for empty fields); blank lines are skipped."""
+    pos, end = 0, len(text)
+    row: list[str | None] = []
+    while pos < end:
+        m = _FIELD.match(text, pos)
+        if m is None or (m.end() == pos):
+            raise UnreadableRecord(f"cannot read a field at offset {pos}")
+        quoted, bare, sep = m.group(1), m.group(2), m.group(3)
+        if quoted is not None:
+            value = quoted.replace('""', '"')
+        else:
+            value = (bare or "").rstrip(" \t")
+        row.append(value if value != "" else None)
+        pos = m.end()
+        if sep != ",":
+            if not (len(row) == 1 and row[0] is None and quoted is None):
+                yield row
+            row = []
+    if row:
+        row.append(None)
+        yield row
+
+
+def header_names(text: str) -> list[str]:
+    """The header record's names, trimmed of white space (empty list for an empty file)."""
+    for rec in records(text):
+        return [(v or "").strip() for v in rec]
+    return []
+
+
+def valid_value(value: str, kind: str) -> bool:
+    """Whether a non-empty value parses as its declared type."""
+    if kind == "int":
+        return bool(_INT.fullmatch(value)) and -(2**31) <= int(value) <= 2**31 - 1
+    if kind == "date":
+        if not _DATE.fullmatch(value):
+            return False
+        try:
+            dt.date.fromisoformat(value)
+        except ValueError:
+            return False
+        return True
+    return True
+
+
+def check_member(data: bytes, declared: list[tuple[str, str]]) -> str | None:
+    """The first reason (bad_header, bad_row, bad_value) a CSV member fails, or None if it passes."""
+    try:
+        text = decode(data)
+    except UnicodeDecodeError:
+        return "bad_row"
+    it = records(text)
+    try:
+        header = next(it, None)
+    except UnreadableRecord:
+        return "bad_header"
+    names = [(v or "").strip().lower() for v in (header or [])]
+    if names != [n.strip().lower() for n, _ in declared]:
+        return "bad_header"
+    kinds = [t for _, t in declared]
+    bad_value = False
+    try:
+        for rec in it:
+            if len(rec) != len(kinds):
+                return "bad_row"
+            if not bad_value:
+                for v, k in zip(rec, kinds):
+                    if v is not None and not valid_value(v, k):
+                        bad_value = True
+                        break
+    except UnreadableRecord:
+        return "bad_row"
+    return "bad_value" if bad_value else None
