@@ -320,6 +320,8 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = TOP
     summed estimate never exceeds the truth and falls short by at most N / (k + 1). A key is reported
     when its estimate reaches ``min_share`` minus that bound; the reported share adds half the bound.
     """
+    if (k + 1) * min_share < 2:
+        raise ValueError(f"{k} counters cannot separate a {min_share:.2%} share from half of it")
     partial = values.select(column).mapInArrow(
         lambda it: _partition_top_counts(it, column, k), "key string, n bigint"
     )
