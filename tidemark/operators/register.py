@@ -61,6 +61,7 @@ def _with_previous(versions: DataFrame, cols: list[str], dates: DataFrame) -> Da
 def _column_changes(versions: DataFrame, cols: list[str], dates: DataFrame) -> DataFrame:
     """One row per company, consecutive snapshot pair and column: old and new values."""
     paired = _with_previous(versions, cols, dates)
+    paired = paired.where(~F.struct(*cols).eqNullSafe(F.col("_prev")))
     cells = F.explode(
         F.array(
             *[
@@ -301,12 +302,14 @@ TOP_COUNTERS = 1000
 
 def _partition_top_counts(batches, column: str, k: int):
     counts = pd.Series(dtype="int64")
+    rows = 0
     for batch in batches:
         values = batch.column(column).to_pandas()
+        rows += len(values)
         counts = counts.add(values.dropna().value_counts(), fill_value=0)
     top = counts.sort_values(ascending=False, kind="stable").head(k)
-    keys = [str(key) for key in top.index]
-    ns = [int(n) for n in top.to_numpy()]
+    keys = [str(key) for key in top.index] + [None]
+    ns = [int(n) for n in top.to_numpy()] + [rows]
     yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(ns, pa.int64())], ["key", "n"])
 
 
@@ -314,7 +317,7 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = TOP
     """Keys holding at least ``min_share`` of all rows, approximately, in one scan.
 
     Every partition counts its keys and keeps only its ``k`` largest counters (plus its row count),
-    so at most ``k`` rows per partition are shuffled whatever the number of distinct keys. The
+    so at most ``k + 1`` rows per partition are shuffled whatever the number of distinct keys. The
     summed estimate never exceeds the truth and falls short by at most N / (k + 1). A key is reported
     when its estimate reaches ``min_share`` minus that bound; the reported share adds half the bound.
     """
@@ -323,10 +326,12 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = TOP
     partial = values.select(column).mapInArrow(
         lambda it: _partition_top_counts(it, column, k), "key string, n bigint"
     )
-    summed = partial.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("n").alias("n"))
-    total = values.select(F.count(F.lit(1))).scalar()
+    summed = partial.groupBy("key").agg(F.sum("n").alias("n"))
+    # The partials are at most k + 1 rows per input partition, so one window over them is small.
+    total = F.max(F.when(F.col("key").isNull(), F.col("n"))).over(Window.partitionBy())
+    summed = summed.withColumn("_total", total)
     slack = 1.0 / (k + 1)
-    share = F.col("n") / total
+    share = F.col("n") / F.col("_total")
     return summed.where(F.col("key").isNotNull() & (share >= F.lit(min_share - slack))).select(
         F.col("key").alias(column), (share + F.lit(slack / 2)).alias("share_approx")
     )
