@@ -81,23 +81,36 @@ def snapshot_delta(rows: DataFrame, file_col: str = FILE) -> DataFrame:
 
     A row is new in exactly one file: the first, by name, of the files that hold it. So the whole
     delta is one aggregation keyed by all data columns, with partial aggregation before the shuffle.
+    The aggregate keeps each file's rank (an integer) rather than its name, so Spark can use a hash
+    aggregate instead of sorting every row on all of its columns; the ranks are mapped back to
+    names through the small, broadcast table of delivered files.
     """
     cols = data_columns(rows, file_col)
-    return rows.groupBy(*cols).agg(F.min(file_col).alias(file_col)).select(file_col, *cols)
+    files = delivery_files(rows, file_col)
+    ranked = rows.join(files.select(file_col, "file_rank"), file_col)
+    firsts = ranked.groupBy(*cols).agg(F.min("file_rank").alias("file_rank"))
+    return firsts.join(files.select(file_col, "file_rank"), "file_rank").select(file_col, *cols)
 
 
 def delivery_files(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:
-    """One row per delivered file: its name, its date, whether it is the last-named file of that
-    date (``kept``: a redelivery supersedes the original), and whether its date is the first one.
+    """One row per delivered file: its name and rank in name order, its date and the date's rank,
+    whether it is the last-named file of that date (``kept``: a redelivery supersedes the
+    original), and whether its date is the first one.
 
     The result has one row per delivery, so it is small; it is broadcast after a size check.
     """
     date = snapshot_date_text(file_col, extension)
     checked = F.when(date.isNull(), F.raise_error(F.lit("a delivered file name has no date"))).otherwise(date)
     files = rows.select(file_col).distinct().withColumn(DATE, checked)
-    by_date = Window.partitionBy(DATE)
-    files = files.withColumn("kept", F.col(file_col) == F.max(file_col).over(by_date))
-    files = files.withColumn("first", F.col(DATE) == F.min(DATE).over(Window.partitionBy()))
+    everything = Window.partitionBy()
+    files = files.select(
+        file_col,
+        DATE,
+        (F.col(file_col) == F.max(file_col).over(Window.partitionBy(DATE))).alias("kept"),
+        (F.col(DATE) == F.min(DATE).over(everything)).alias("first"),
+        F.row_number().over(everything.orderBy(file_col)).alias("file_rank"),
+        F.dense_rank().over(everything.orderBy(DATE)).alias("date_rank"),
+    )
     return broadcast_if_small(files)
 
 
@@ -109,13 +122,14 @@ def first_seen_rows(rows: DataFrame, file_col: str = FILE, extension: str = "zip
     """
     cols = data_columns(rows, file_col)
     files = delivery_files(rows, file_col, extension).where("kept")
-    kept = rows.join(files.select(file_col, DATE, "first"), file_col)
+    kept = rows.join(files.select(file_col, "date_rank", "first"), file_col)
     agg = kept.groupBy(*cols).agg(
-        F.min(DATE).alias(DATE),
+        F.min("date_rank").alias("date_rank"),
         F.count_if(F.col("first")).alias("_first_copies"),
     )
+    dated = agg.join(files.select("date_rank", DATE), "date_rank")
     copies = F.when(F.col("_first_copies") > 0, F.col("_first_copies")).otherwise(F.lit(1))
-    return agg.select(
+    return dated.select(
         *cols, DATE, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy")
     ).drop("_copy")
 
