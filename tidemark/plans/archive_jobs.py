@@ -1,16 +1,22 @@
 """Jobs over the delivered archives of the smaller feeds (table ``archive_blobs``).
 
 Each job takes ``(spark, tables_dir)``. Unpacking is done inside Spark tasks, so plain SQL cannot
-state these results; the tests compare them with archives opened directly and with archives
-built for the tests.
+state these results; the tests compare them with archives opened directly, with archives built for
+the tests, and with a plain replay of the loads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.sources import archives
-from tidemark.workspace import read_table
+from tidemark.functions.names import last_segment
+from tidemark.operators import delta, history
+from tidemark.plans.backfill import backfill
+from tidemark.plans.stores import feed_stores
+from tidemark.sources import archives, csv_scan
+from tidemark.sources.feeds import load_feed
+from tidemark.workspace import read_table, scratch_path
 
 
 def _blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +41,51 @@ def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accept or reject every delivered archive against its feed's declared columns and types."""
     return archives.format_gate(_blobs(spark, tables_dir), read_table(spark, tables_dir, "feed_config"))
+
+
+# The smaller feed whose deliveries the archive backfill loads; it has archives at every scale.
+ARCHIVE_FEED = "thistle_foods_00000"
+
+
+def archive_snapshots(spark: SparkSession, tables_dir: str, feed_name: str, staging_root: str) -> tuple:
+    """Rows of a feed's accepted deliveries, parsed strictly from their staged CSV members.
+
+    Returns ``(feed, rows)`` where rows carry ``source_file`` (the archive name) and the feed's
+    columns under their stored names and declared types.
+    """
+    feeds = read_table(spark, tables_dir, "feed_config")
+    feed = load_feed(feeds, feed_name)
+    blobs = _blobs(spark, tables_dir)
+    verdicts = archives.format_gate(blobs, feeds.where(F.col("feed_name") == feed_name))
+    accepted = verdicts.where("accepted").select("archive_path")
+    chosen = blobs.join(accepted, "archive_path", "left_semi").select("archive_path", "content")
+    manifest = csv_scan.stage_members(chosen, staging_root)
+    paths = [r[0] for r in manifest.select("staged_path").distinct().collect()]
+    if not paths:
+        return feed, None
+    parsed = csv_scan.csv_strict_scan(spark, paths, feed.declared_schema)
+    csv_scan.force_parse(parsed)
+    located = parsed.withColumn("staged_path", F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]+$", 1))
+    keyed = manifest.select(
+        F.regexp_extract("staged_path", r"member_key=([0-9a-f]+)$", 1).alias("_key"),
+        last_segment("archive_path").alias(delta.FILE),
+    )
+    located = located.withColumn("_key", F.regexp_extract("staged_path", r"member_key=([0-9a-f]+)$", 1)).drop("staged_path")
+    rows = csv_scan.normalize_columns(located.join(keyed, "_key").drop("_key"))
+    return feed, rows
+
+
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A smaller feed's first-seen history built from its accepted ZIP deliveries.
+
+    The format gate picks the deliveries; their CSV members are staged and parsed by Spark's
+    strict CSV reader under the feed's declared types; the backfill writes, publishes, tags and
+    records them in the ledger; the stored history is read back.
+    """
+    root = scratch_path(spark, "archive-backfill")
+    feed, rows = archive_snapshots(spark, tables_dir, ARCHIVE_FEED, f"{root}/staging")
+    stores = feed_stores(root, feed)
+    if rows is None:
+        return spark.createDataFrame([], stores.history.stored_schema)
+    backfill(spark, stores, rows)
+    return history.read_history(spark, stores.history)
