@@ -19,9 +19,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.names import snapshot_date_text
-from tidemark.workspace import broadcast_if_small
 
 FILE = "source_file"
 DATE = "date_sent"
@@ -92,16 +92,27 @@ def snapshot_delta(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     return firsts.join(files.select(file_col, "file_rank"), "file_rank").select(file_col, *cols)
 
 
+# Upper bound on the number of delivered files a manifest may hold (one row per delivery).
+MAX_DELIVERIES = 100_000
+
+
 def delivery_files(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:
     """One row per delivered file: its name and rank in name order, its date and the date's rank,
     whether it is the last-named file of that date (``kept``: a redelivery supersedes the
     original), and whether its date is the first one.
 
-    The result has one row per delivery, so it is small; it is broadcast after a size check.
+    The manifest has one row per delivery. It is gathered once, with its size checked against
+    ``MAX_DELIVERIES``, and returned as a small local table marked for broadcast, so later joins
+    never shuffle the delivered rows and never rescan them for the file list.
     """
+    names = rows.select(file_col).distinct().limit(MAX_DELIVERIES + 1).collect()
+    if len(names) > MAX_DELIVERIES:
+        raise ValueError(f"more than {MAX_DELIVERIES} delivered files")
+    spark = rows.sparkSession
+    local = spark.createDataFrame([(r[0],) for r in names], T.StructType([T.StructField(file_col, T.StringType())]))
     date = snapshot_date_text(file_col, extension)
     checked = F.when(date.isNull(), F.raise_error(F.lit("a delivered file name has no date"))).otherwise(date)
-    files = rows.select(file_col).distinct().withColumn(DATE, checked)
+    files = local.withColumn(DATE, checked)
     everything = Window.partitionBy()
     files = files.select(
         file_col,
@@ -111,7 +122,7 @@ def delivery_files(rows: DataFrame, file_col: str = FILE, extension: str = "zip"
         F.row_number().over(everything.orderBy(file_col)).alias("file_rank"),
         F.dense_rank().over(everything.orderBy(DATE)).alias("date_rank"),
     )
-    return broadcast_if_small(files)
+    return F.broadcast(files)
 
 
 def first_seen_rows(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:

@@ -15,35 +15,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.delta import DATE, FILE, data_columns, delivery_files
-from tidemark.workspace import broadcast_if_small
 
 KEY = "CompanyNumber"
 STATUS = "CompanyStatus"
 POSTCODE = "RegAddress_PostCode"
 
 
-def snapshot_dates(rows: DataFrame, file_col: str = FILE) -> DataFrame:
-    """Snapshot dates with their position (1-based) and the previous and next snapshot dates."""
-    files = delivery_files(rows, file_col).where("kept").select(DATE)
+def snapshot_dates(files: DataFrame) -> DataFrame:
+    """Snapshot dates with their position (1-based) and the previous and next snapshot dates,
+    from the delivery manifest (one row per delivery, so the result is broadcast)."""
     order = Window.orderBy(DATE)
-    dates = files.select(
+    dates = files.where("kept").select(
         DATE,
         F.row_number().over(order).alias("position"),
         F.lag(DATE).over(order).alias("prev_snapshot"),
         F.lead(DATE).over(order).alias("next_snapshot"),
     )
-    return broadcast_if_small(dates)
+    return F.broadcast(dates)
 
 
-def snapshot_rows(rows: DataFrame, file_col: str = FILE) -> DataFrame:
+def snapshot_rows(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> DataFrame:
     """Rows of the kept files with their snapshot date instead of the file name, repeats kept."""
-    files = delivery_files(rows, file_col).where("kept").select(file_col, DATE)
-    return rows.join(files, file_col).drop(file_col)
+    return rows.join(files.where("kept").select(file_col, DATE), file_col).drop(file_col)
 
 
-def company_versions(rows: DataFrame, file_col: str = FILE) -> DataFrame:
+def company_versions(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> DataFrame:
     """Distinct (company version, snapshot date) rows, hash-partitioned by company number."""
-    return snapshot_rows(rows, file_col).repartition(KEY).distinct()
+    return snapshot_rows(rows, files, file_col).repartition(KEY).distinct()
 
 
 def _with_previous(versions: DataFrame, cols: list[str], dates: DataFrame) -> DataFrame:
@@ -82,7 +80,8 @@ def _column_changes(versions: DataFrame, cols: list[str], dates: DataFrame) -> D
 def company_change_log(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Every value that differs (NULL-safe, exact) for a company present in consecutive snapshots."""
     cols = data_columns(rows, file_col)
-    changes = _column_changes(company_versions(rows, file_col), cols, snapshot_dates(rows, file_col))
+    files = delivery_files(rows, file_col)
+    changes = _column_changes(company_versions(rows, files, file_col), cols, snapshot_dates(files))
     return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
@@ -94,21 +93,23 @@ def _loose(text):
 def cosmetic_changes(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Changes that only alter letter case or surrounding white space; NULLs never match."""
     cols = data_columns(rows, file_col)
-    changes = _column_changes(company_versions(rows, file_col), cols, snapshot_dates(rows, file_col))
+    files = delivery_files(rows, file_col)
+    changes = _column_changes(company_versions(rows, files, file_col), cols, snapshot_dates(files))
     return changes.where(
         (F.col("old_value") != F.col("new_value"))
         & (_loose(F.col("old_value")) == _loose(F.col("new_value")))
     )
 
 
-def _presence(rows: DataFrame, file_col: str, extra: list[str]) -> DataFrame:
-    return snapshot_rows(rows, file_col).select(KEY, DATE, *extra).repartition(KEY).distinct()
+def _presence(rows: DataFrame, files: DataFrame, file_col: str, extra: list[str]) -> DataFrame:
+    return snapshot_rows(rows, files, file_col).select(KEY, DATE, *extra).repartition(KEY).distinct()
 
 
 def removed_companies(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Companies present in a snapshot and absent from the next, with their status and return."""
-    dates = snapshot_dates(rows, file_col)
-    p = _presence(rows, file_col, [STATUS])
+    files = delivery_files(rows, file_col)
+    dates = snapshot_dates(files)
+    p = _presence(rows, files, file_col, [STATUS])
     w = Window.partitionBy(KEY).orderBy(DATE)
     p = p.withColumn("_next_present", F.lead(DATE).over(w)).join(dates.select(DATE, "next_snapshot"), DATE)
     gone = p.where(
@@ -125,8 +126,9 @@ def removed_companies(rows: DataFrame, file_col: str = FILE) -> DataFrame:
 
 def new_companies_per_snapshot(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Per snapshot: companies held, companies no earlier snapshot held, companies that left."""
-    dates = snapshot_dates(rows, file_col)
-    p = _presence(rows, file_col, [])
+    files = delivery_files(rows, file_col)
+    dates = snapshot_dates(files)
+    p = _presence(rows, files, file_col, [])
     w = Window.partitionBy(KEY).orderBy(DATE)
     p = p.select(KEY, DATE, F.lag(DATE).over(w).alias("_prev_present"), F.lead(DATE).over(w).alias("_next_present"))
     p = p.join(dates.select(DATE, "next_snapshot"), DATE)
@@ -150,8 +152,9 @@ def new_companies_per_snapshot(rows: DataFrame, file_col: str = FILE) -> DataFra
 
 def status_transitions(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Counts of companies whose status differs (NULL-safe) between consecutive snapshots."""
-    dates = snapshot_dates(rows, file_col)
-    p = _presence(rows, file_col, [STATUS])
+    files = delivery_files(rows, file_col)
+    dates = snapshot_dates(files)
+    p = _presence(rows, files, file_col, [STATUS])
     w = Window.partitionBy(KEY).orderBy(DATE)
     p = p.select(
         KEY, DATE, STATUS, F.lag(DATE).over(w).alias("_prev_present"), F.lag(STATUS).over(w).alias("_prev_status")
@@ -170,7 +173,7 @@ def status_transitions(rows: DataFrame, file_col: str = FILE) -> DataFrame:
 def reverted_rows(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Company versions that differ from the company's previous snapshot but were delivered before."""
     cols = data_columns(rows, file_col)
-    v = company_versions(rows, file_col).withColumn("_version", F.struct(*cols))
+    v = company_versions(rows, delivery_files(rows, file_col), file_col).withColumn("_version", F.struct(*cols))
     by_company = Window.partitionBy(KEY).orderBy(DATE)
     by_version = Window.partitionBy(KEY, "_version")
     v = v.select(
@@ -189,19 +192,25 @@ def reverted_rows(rows: DataFrame, file_col: str = FILE) -> DataFrame:
 
 
 def company_timeline(rows: DataFrame, file_col: str = FILE) -> DataFrame:
-    """Per company: first and last snapshot, snapshots held, gaps between, distinct versions."""
+    """Per company: first and last snapshot, snapshots held, gaps between, distinct versions.
+
+    Both counts are taken on top of the company-number partitioning of the versions (by date, then
+    by version), so the only shuffle is the one that built that partitioning.
+    """
     cols = data_columns(rows, file_col)
-    dates = snapshot_dates(rows, file_col)
-    v = company_versions(rows, file_col)
-    per = v.groupBy(KEY).agg(
-        F.min(DATE).alias("first_date"),
-        F.max(DATE).alias("last_date"),
-        F.count_distinct(DATE).alias("snapshots"),
-        F.count_distinct(F.struct(*cols)).alias("versions"),
+    files = delivery_files(rows, file_col)
+    dates = snapshot_dates(files)
+    v = company_versions(rows, files, file_col).join(dates.select(DATE, "position"), DATE)
+    held = v.groupBy(KEY, "position").agg(F.lit(1).alias("_one")).groupBy(KEY).agg(
+        F.min("position").alias("_p0"), F.max("position").alias("_p1"), F.count("*").alias("snapshots")
+    )
+    versions = v.groupBy(KEY, F.struct(*cols).alias("_v")).agg(F.lit(1).alias("_one")).groupBy(KEY).agg(
+        F.count("*").alias("versions")
     )
-    first = dates.select(F.col(DATE).alias("first_date"), F.col("position").alias("_p0"))
-    last = dates.select(F.col(DATE).alias("last_date"), F.col("position").alias("_p1"))
-    per = per.join(first, "first_date").join(last, "last_date")
+    per = held.join(versions, KEY)
+    first = dates.select(F.col("position").alias("_p0"), F.col(DATE).alias("first_date"))
+    last = dates.select(F.col("position").alias("_p1"), F.col(DATE).alias("last_date"))
+    per = per.join(first, "_p0").join(last, "_p1")
     return per.select(
         KEY,
         "first_date",
