@@ -73,7 +73,8 @@ def subtract_history(snapshot: DataFrame, history: DataFrame | None) -> DataFram
     for a, b in zip(snapshot.schema.fields, hist.schema.fields):
         if a.dataType != b.dataType:
             raise ValueError(f"column {a.name}: snapshot {a.dataType} vs history {b.dataType}")
-    return snapshot.subtract(hist)
+    # Deduplicating first collapses delivered copies map-side, before any shuffle.
+    return snapshot.distinct().subtract(hist)
 
 
 def snapshot_delta(rows: DataFrame, file_col: str = FILE) -> DataFrame:
@@ -154,7 +155,9 @@ def delta_stats(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -
     """
     cols = data_columns(rows, file_col)
     files = delivery_files(rows, file_col, extension)
-    tagged = rows.join(files, file_col).repartition(*cols)
+    # Repeats collapse map-side before the shuffle, so even one row repeated a huge number of
+    # times reaches the window as one row per file holding it.
+    tagged = rows.join(files, file_col)
     pairs = tagged.groupBy(*cols, file_col, DATE, "kept", "first").agg(F.count("*").alias("n"))
     earliest_kept = F.min(F.when(F.col("kept"), F.col(DATE))).over(Window.partitionBy(*cols))
     pairs = pairs.withColumn("ekd", earliest_kept)

@@ -2,8 +2,8 @@
 
 A snapshot is the last-named file of each date (a redelivery supersedes its original), and the
 snapshots are ordered by date. Most reports look at a company in consecutive snapshots; they are
-computed from one frame of distinct company versions partitioned by the company number, so the
-deduplication and every per-company window share a single shuffle. The list of snapshot dates has
+computed from one frame of distinct company versions partitioned by the company number, so every
+per-company window and aggregate shares that partitioning. The list of snapshot dates has
 one row per delivery and is broadcast after a size check.
 """
 
@@ -40,8 +40,12 @@ def snapshot_rows(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> Da
 
 
 def company_versions(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> DataFrame:
-    """Distinct (company version, snapshot date) rows, hash-partitioned by company number."""
-    return snapshot_rows(rows, files, file_col).repartition(KEY).distinct()
+    """Distinct (company version, snapshot date) rows, hash-partitioned by company number.
+
+    Copies collapse map-side in the deduplication first, so however many copies of a row were
+    delivered, each company reaches its partition with at most one row per snapshot and version.
+    """
+    return snapshot_rows(rows, files, file_col).distinct().repartition(KEY)
 
 
 def _with_previous(versions: DataFrame, cols: list[str], dates: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def cosmetic_changes(rows: DataFrame, file_col: str = FILE) -> DataFrame:
 
 
 def _presence(rows: DataFrame, files: DataFrame, file_col: str, extra: list[str]) -> DataFrame:
-    return snapshot_rows(rows, files, file_col).select(KEY, DATE, *extra).repartition(KEY).distinct()
+    return snapshot_rows(rows, files, file_col).select(KEY, DATE, *extra).distinct().repartition(KEY)
 
 
 def removed_companies(rows: DataFrame, file_col: str = FILE) -> DataFrame:
