@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from tidemark.operators import history
+from tidemark.operators import history, publish
 from tidemark.plans import history_jobs as jobs
 
 CASES = [
@@ -42,5 +42,5 @@ def test_backfill_side_effects(spark, tables_dir):
     latest = puts.orderBy(F.desc("written_at")).first()
     assert latest["Latest_File"] == max(r[0] for r in puts.select("Latest_File").collect())
     # every data file tagged three times
-    tags = spark.read.parquet(stores.tags_root)
+    tags = publish.read_tags(spark, stores.tags_root)
     assert tags.groupBy("object_path").count().where("count != 3").count() == 0

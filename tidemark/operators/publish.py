@@ -115,3 +115,11 @@ def write_partition_tags(
         .partitionBy("date_sent")
         .parquet(tags_root)
     )
+
+
+TAGS_SCHEMA = "object_path string, tag_key string, tag_value string, date_sent string"
+
+
+def read_tags(spark: SparkSession, tags_root: str) -> DataFrame:
+    """The tag rows written by :func:`write_partition_tags`, with the partition value kept as text."""
+    return spark.read.schema(TAGS_SCHEMA).parquet(tags_root).select("object_path", "date_sent", "tag_key", "tag_value")
