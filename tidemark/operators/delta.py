@@ -73,8 +73,10 @@ def subtract_history(snapshot: DataFrame, history: DataFrame | None) -> DataFram
     for a, b in zip(snapshot.schema.fields, hist.schema.fields):
         if a.dataType != b.dataType:
             raise ValueError(f"column {a.name}: snapshot {a.dataType} vs history {b.dataType}")
-    # Deduplicating first collapses delivered copies map-side, before any shuffle.
-    return snapshot.distinct().subtract(hist)
+    # Catalyst plans EXCEPT DISTINCT as a null-safe left anti join followed by one aggregation; the
+    # join is a broadcast when the history is small and a sort-merge join otherwise, where adaptive
+    # execution splits a partition skewed by many delivered copies of one row.
+    return snapshot.subtract(hist)
 
 
 def snapshot_delta(rows: DataFrame, file_col: str = FILE) -> DataFrame:
