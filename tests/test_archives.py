@@ -93,6 +93,28 @@ def test_inventory_and_extract(made_up):
     assert not any(a in {"zero.zip", "truncated.zip", "empty_zip.zip"} for a, _ in members)
 
 
+def test_staged_bytes_round_trip(spark, made_up):
+    from tidemark.workspace import scratch_path
+
+    blobs, _ = made_up
+    staged = archives.stage_member_bytes(blobs, scratch_path(spark, "bytes"))
+    rows = staged.orderBy("archive_path", "member", "seq").collect()
+    rebuilt: dict[tuple, bytes] = {}
+    for r in rows:
+        key = (r["archive_path"].rsplit("/", 1)[1], r["member"])
+        rebuilt[key] = rebuilt.get(key, b"") + bytes(r["chunk"])
+    want = {}
+    for name, (data, _) in CASES.items():
+        zf = archives.open_zip(data)
+        if zf is None:
+            continue
+        for info in zf.infolist():
+            if not info.is_dir():
+                want[(name, info.filename)] = zf.read(info)
+    assert rebuilt == want
+    assert all("/" not in r["member_key"] and ".." not in r["member_key"] for r in rows)
+
+
 def test_header_drift(made_up):
     blobs, feeds = made_up
     got = {r["archive_path"].rsplit("/", 1)[1]: r for r in archives.header_drift(blobs, feeds).collect()}

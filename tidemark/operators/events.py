@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Fields of the event detail the rules and reports read; other fields are ignored.
 DETAIL_SCHEMA = (
     "name string, clusterId string, state string, stateChangeReason string, stepId string, "
-    "bucket struct<name: string>, object struct<key: string, size: bigint>"
+    "bucket struct<name: string>, object struct<key: string, size: string>"
 )
 
 CLUSTER_CHANGE = "EMR Cluster State Change"
@@ -240,7 +240,7 @@ def landed_objects(events: DataFrame) -> DataFrame:
         F.col("d.bucket.name").alias("bucket"),
         F.regexp_extract(key, PARTITION_KEY, 1).alias("feed"),
         F.regexp_extract(key, PARTITION_KEY, 2).alias("date_sent"),
-        F.col("d.object.size").alias("size"),
+        F.col("d.object.size").try_cast("bigint").alias("size"),
     )
 
 

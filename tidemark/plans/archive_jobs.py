@@ -24,8 +24,10 @@ def _blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zip_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every file member of every readable archive with its unpacked size."""
-    return archives.zip_extract(_blobs(spark, tables_dir))
+    """Unpack every file member of every readable archive into a fresh staging folder under the
+    shared root (never at a path taken from a member name) and list each with its unpacked size."""
+    staged = archives.stage_member_bytes(_blobs(spark, tables_dir), scratch_path(spark, "unpacked"))
+    return archives.staged_sizes(staged)
 
 
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

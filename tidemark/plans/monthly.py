@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def archive_loader(spark: SparkSession, stores: FeedStores, landing: DataFrame,
             archives.format_events(rejected, rules.format_event).write.mode("append").parquet(stores.events_path)
             reason = verdict[0]["reason"] if verdict else "not_listed"
             raise FormatError(f"{name} was rejected by the format gate: {reason}")
-        staging = f"{stores.history.root.rsplit('/published/', 1)[0]}/staging/{feed.name}/{name}"
+        run = uuid.uuid4().hex[:12]
+        staging = f"{stores.history.root.rsplit('/published/', 1)[0]}/staging/{feed.name}/{name}-{run}"
         manifest = csv_scan.stage_members(blobs, staging)
         staged = [r[0] for r in manifest.select("staged_path").collect()]
         parsed = csv_scan.csv_strict_scan(spark, staged, feed.declared_schema)

@@ -9,6 +9,7 @@ as output paths.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
 import zlib
@@ -92,6 +93,69 @@ def zip_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_path", "content").mapInArrow(_member_rows, MEMBER_SCHEMA)
 
 
+def member_key(archive_path: str, member: str) -> str:
+    """Staging name of one member: a hash, so names with '..' or '/' stay harmless."""
+    return hashlib.sha256(f"{archive_path}\0{member}".encode()).hexdigest()[:24]
+
+
+# Unpacked bytes per staged row; a member is stored as a sequence of such chunks.
+STAGE_CHUNK_BYTES = 8 << 20
+_CHUNK_ARROW = pa.schema(
+    [
+        ("archive_path", pa.string()),
+        ("member", pa.string()),
+        ("member_key", pa.string()),
+        ("seq", pa.int64()),
+        ("chunk", pa.binary()),
+    ]
+)
+
+
+def _member_chunks(batches):
+    for batch in batches:
+        for path, content in zip(batch.column("archive_path").to_pylist(), batch.column("content").to_pylist()):
+            zf = open_zip(content)
+            if zf is None:
+                continue
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                key = member_key(path, info.filename)
+                with zf.open(info) as member:
+                    seq = 0
+                    while True:
+                        block = member.read(STAGE_CHUNK_BYTES)
+                        if block or seq == 0:
+                            yield pa.RecordBatch.from_pydict(
+                                {"archive_path": [path], "member": [info.filename], "member_key": [key],
+                                 "seq": [seq], "chunk": [block]},
+                                schema=_CHUNK_ARROW,
+                            )
+                        if not block:
+                            break
+                        seq += 1
+
+
+def stage_member_bytes(archives: DataFrame, staging_root: str) -> DataFrame:
+    """Unpack every file member of every readable archive into a staging table under ``staging_root``.
+
+    Members are streamed in chunks inside the task that opened their archive and written by Spark
+    as rows ``(archive_path, member, member_key, seq, chunk)``. The member name is kept as data and
+    never becomes a path, and a member is never replaced by another of the same name. Returns the
+    staged table.
+    """
+    chunks = archives.select("archive_path", "content").mapInArrow(
+        _member_chunks, "archive_path string, member string, member_key string, seq bigint, chunk binary"
+    )
+    chunks.write.mode("errorifexists").parquet(staging_root)
+    return archives.sparkSession.read.parquet(staging_root)
+
+
+def staged_sizes(staged: DataFrame) -> DataFrame:
+    """Unpacked size of every staged member."""
+    return staged.groupBy("archive_path", "member").agg(F.sum(F.length("chunk")).cast("bigint").alias("size_bytes"))
+
+
 def zip_extract(archives: DataFrame) -> DataFrame:
     """Every file member of every readable archive with its unpacked size; none replaces another."""
     m = zip_members(archives)

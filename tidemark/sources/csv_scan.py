@@ -9,16 +9,14 @@ parsed by Spark's CSV reader under the delivery dialect, with FAILFAST. Parsing
 
 from __future__ import annotations
 
-import hashlib
 import io
-import zipfile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.archives import is_csv, is_unsafe, open_zip
+from tidemark.sources.archives import is_csv, is_unsafe, member_key, open_zip
 from tidemark.sources.feeds import normalize_name
 
 # Spark CSV options of the delivery dialect: header checked against the schema by position
@@ -40,11 +38,6 @@ _STAGE_ARROW = pa.schema(
 )
 
 
-def member_key(archive_path: str, member: str) -> str:
-    """Folder name for one staged member: a hash, so names with '..' or '/' stay harmless."""
-    return hashlib.sha256(f"{archive_path}\0{member}".encode()).hexdigest()[:24]
-
-
 def _stage_lines(batches):
     for batch in batches:
         paths = batch.column("archive_path").to_pylist()
@@ -74,7 +67,8 @@ def _stage_lines(batches):
 
 
 def stage_members(archives: DataFrame, staging_root: str) -> DataFrame:
-    """Unpack every safe CSV member of ``(archive_path, content)`` rows under ``staging_root``.
+    """Unpack every safe CSV member of ``(archive_path, content)`` rows under ``staging_root``,
+    a folder that must not exist yet.
 
     All lines of one member come from the task that opened its archive. They are sorted there by
     their position and written as one text file in the member's own folder. Returns a manifest
@@ -84,7 +78,7 @@ def stage_members(archives: DataFrame, staging_root: str) -> DataFrame:
     (
         lines.sortWithinPartitions("member_key", "seq")
         .select("member_key", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("member_key")
         .text(staging_root)
     )
