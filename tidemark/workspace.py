@@ -15,19 +15,25 @@ def shared_root(spark: SparkSession) -> str:
     It is the session's checkpoint directory (``spark.checkpoint.dir``). On a local master with no
     checkpoint directory set, a fresh temporary folder is created and installed as the checkpoint
     directory; on a cluster an unset directory is an error, since executors need a shared path.
+    Sessions without a classic Spark context (Spark Connect) use the setting directly.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = sc.getCheckpointDir()
-    if root is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
+    if root is None and configured:
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     if root is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
