@@ -22,6 +22,7 @@ CASES = [
     ("ledger_commit", jobs.LEDGER_COMMIT_SQL),
     ("ledger_audit", jobs.LEDGER_AUDIT_SQL),
     ("late_file_report", jobs.LATE_FILE_REPORT_SQL),
+    ("load_latency", jobs.LOAD_LATENCY_SQL),
 ]
 
 

@@ -135,6 +135,21 @@ def late_file_report(feeds: DataFrame, ledger: DataFrame, listing: DataFrame) ->
     return late.select("feed_name", "file_name", "latest_file", "modified_at")
 
 
+def load_latency(feeds: DataFrame, ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per loaded archive: when it landed, when a put first named it, and the hours in between.
+
+    An archive counts as landed at the latest modification of its strictly named landing objects;
+    it counts as loaded at the earliest put of the feed's key that names it.
+    """
+    landed = listed_names(listing, feeds).select("feed_name", "file_name", F.col("modified_at").alias("landed_at"))
+    keys = feeds.select("feed_name", *KEYS)
+    puts = ledger.groupBy(*KEYS, F.col("Latest_File").alias("file_name")).agg(F.min("written_at").alias("loaded_at"))
+    loads = puts.join(broadcast_if_small(keys), KEYS).select("feed_name", "file_name", "loaded_at")
+    both = landed.join(loads, ["feed_name", "file_name"])
+    hours = (F.unix_micros("loaded_at") - F.unix_micros("landed_at")) / F.lit(3.6e9)
+    return both.select("feed_name", "file_name", "landed_at", "loaded_at", hours.cast("double").alias("latency_hours"))
+
+
 def write_ledger_puts(spark: SparkSession, ledger_path: str, puts: DataFrame, order: str | None = None) -> None:
     """Append puts ``(Correlation_Id, DataProduct, Latest_File, size_bytes)`` to a ledger log.
 

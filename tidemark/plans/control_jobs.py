@@ -321,3 +321,25 @@ def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def declared_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity of each feed's declared column list."""
     return schema_checks.declared_schema_check(_t(spark, tables_dir, "feed_config"))
+
+
+def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded archive: hours between its landing and the first ledger put naming it."""
+    return ledger.load_latency(
+        _t(spark, tables_dir, "feed_config"), _t(spark, tables_dir, "feed_ledger"), _t(spark, tables_dir, "object_listing")
+    )
+
+
+LOAD_LATENCY_SQL = (
+    "WITH"
+    + _LISTED_SQL
+    + """,
+loads AS (
+  SELECT f.feed_name, g.Latest_File AS file_name, min(g.written_at) AS loaded_at
+  FROM feed_ledger g JOIN feed_config f USING (Correlation_Id, DataProduct) GROUP BY ALL
+)
+SELECT l.feed_name, l.file_name, l.modified_at AS landed_at, d.loaded_at,
+       (epoch_us(d.loaded_at) - epoch_us(l.modified_at)) / 3.6e9 AS latency_hours
+FROM listed l JOIN loads d USING (feed_name, file_name)
+"""
+)
