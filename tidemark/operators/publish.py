@@ -22,30 +22,43 @@ def _same_location(a: str, b: str) -> bool:
 
 
 def publish_table(
-    spark: SparkSession, store: HistoryStore, db_name: str, table_name: str, db_location: str | None = None
+    spark: SparkSession,
+    store: HistoryStore,
+    db_name: str,
+    table_name: str,
+    db_location: str | None = None,
+    new_partition: str | None = None,
 ) -> str:
     """Expose the history as an external Parquet table partitioned by the (text) partition column.
 
     The database is created if absent. The table is created if absent and otherwise kept, so it is
     never missing while being republished; if it pointed elsewhere it is moved to this store. Every
-    stored partition is then registered. Identifiers are quoted. Returns the qualified name.
+    stored partition is then registered by scanning the partition folders, except when the table
+    already pointed here and ``new_partition`` names the one partition a load just wrote: then only
+    that partition is added. Identifiers are quoted. Returns the qualified name.
     """
     name = f"{_q(db_name)}.{_q(table_name)}"
     loc = f" LOCATION '{db_location}'" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db_name)}{loc}")
+    existed = spark.catalog.tableExists(f"{db_name}.{table_name}")
     cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in store.stored_schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY ({_q(store.partition_column)}) LOCATION '{store.root}'"
     )
     current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    if current and not _same_location(current[0]["data_type"], store.root):
+    moved = bool(current) and not _same_location(current[0]["data_type"], store.root)
+    if moved:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{store.root}'")
         for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
             spec = row[0]
             key, value = spec.split("=", 1)
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_q(key)} = '{value}')")
-    spark.catalog.recoverPartitions(f"{db_name}.{table_name}")
+    if existed and not moved and new_partition is not None:
+        value = new_partition.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_q(store.partition_column)} = '{value}')")
+    else:
+        spark.catalog.recoverPartitions(f"{db_name}.{table_name}")
     return name
 
 
