@@ -29,7 +29,8 @@ def _typed(value, kind):
     return value
 
 
-def replay(tables_dir: str, feed_name: str) -> Counter:
+def parsed_rows(tables_dir: str, feed_name: str) -> dict[str, list[tuple]]:
+    """Rows of each accepted delivery, parsed by the dialect checker and typed in Python."""
     con = duckdb.connect()
     cols = con.execute(f"SELECT cols, source_prefix FROM '{tables_dir}/feed_config.parquet' WHERE feed_name = ?", [feed_name]).fetchone()
     declared = [(n, t) for _, n, t in parse_declared_columns_text(cols[0])]
@@ -50,6 +51,11 @@ def replay(tables_dir: str, feed_name: str) -> Counter:
                 by_file.setdefault(name, []).extend(
                     tuple(_typed(v, k) for v, (_, k) in zip(r, declared)) for r in recs
                 )
+    return by_file
+
+
+def replay(tables_dir: str, feed_name: str) -> Counter:
+    by_file = parsed_rows(tables_dir, feed_name)
     parts: dict[str, list[tuple]] = {}
     for f in sorted(by_file):
         d = re.match(r"^.*-([0-9]{4}-[0-9]{2}-[0-9]{2}).*\.zip", f).group(1)
@@ -64,3 +70,11 @@ def test_archive_backfill_equals_replay(spark, scale):
     got = archive_jobs.archive_backfill(spark, d)
     assert got.columns[-1] == "date_sent" and "RegAddress_CareOf" in got.columns
     assert Counter(tuple(r) for r in got.collect()) == replay(d, archive_jobs.ARCHIVE_FEED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_strict_scan_equals_dialect_reading(spark, scale):
+    d = os.path.join(tables_root(), scale)
+    got = Counter(tuple(r) for r in archive_jobs.csv_strict_scan(spark, d).collect())
+    want = Counter((f,) + r for f, rows in parsed_rows(d, archive_jobs.ARCHIVE_FEED).items() for r in rows)
+    assert got == want

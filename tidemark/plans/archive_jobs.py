@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.names import last_segment
 from tidemark.operators import delta, history
@@ -77,6 +78,21 @@ def archive_snapshots(spark: SparkSession, tables_dir: str, feed_name: str, stag
     return feed, rows
 
 
+def csv_strict_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the archive feed's accepted deliveries, parsed strictly by Spark's CSV reader
+    under the feed's declared types, with the archive name it came from."""
+    root = scratch_path(spark, "strict-scan")
+    feed, rows = archive_snapshots(spark, tables_dir, ARCHIVE_FEED, f"{root}/staging")
+    if rows is None:
+        names = [n.replace(" ", "").replace(".", "_") for n, _ in feed.columns]
+        schema = feed.declared_schema
+        fields = [T.StructField(delta.FILE, T.StringType())] + [
+            T.StructField(n, f.dataType) for n, f in zip(names, schema.fields)
+        ]
+        return spark.createDataFrame([], T.StructType(fields))
+    return rows.select(delta.FILE, *[c for c in rows.columns if c != delta.FILE])
+
+
 def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A smaller feed's first-seen history built from its accepted ZIP deliveries.
 
