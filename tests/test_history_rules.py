@@ -119,3 +119,13 @@ def test_backfill_equals_loading_in_order(spark, snapshots):
         want[r[:-1] + (dates[int(r[-1][5:7]) - 1],)] += n
     got = Counter(tuple(r) for r in delta.first_seen_rows(rows).collect())
     assert got == want
+
+
+def test_hash_prefilter_is_exact_under_collisions(spark):
+    schema = "a string, b string"
+    # ('x', NULL) and (NULL, 'x') hash alike because NULL fields are skipped by the hash.
+    snapshot = spark.createDataFrame([("x", None), (None, "x"), ("y", "y"), ("y", "y"), (None, None)], schema)
+    hist = spark.createDataFrame([(None, "x"), ("y", "y"), ("", None)], schema)
+    with_filter = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist).collect())
+    without = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist, prefilter=False).collect())
+    assert with_filter == without == Counter({("x", None): 1, (None, None): 1})

@@ -7,7 +7,8 @@ A, B, A adds nothing on its return. Only the very first load keeps repeated rows
 Two ways to compute it:
 
 - one load at a time (:func:`subtract_history`), the monthly job: ``EXCEPT DISTINCT`` of the new
-  snapshot against the stored history, which Catalyst plans as a null-safe anti join;
+  snapshot against the stored history, after a hash pre-filter that lets the history be scanned
+  once instead of shuffled;
 - all loads at once (:func:`first_seen_rows`), for backfills and reports: one aggregation over every
   delivered row, keyed by all columns, that keeps the earliest date of each distinct row. It shuffles
   the data once instead of once per delivery.
@@ -58,10 +59,21 @@ def union_snapshots(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b.toDF(*names)), frames[1:], frames[0])
 
 
-def subtract_history(snapshot: DataFrame, history: DataFrame | None) -> DataFrame:
+# Most distinct snapshot row hashes broadcast to pre-filter the history (8 bytes each).
+MAX_PREFILTER_KEYS = 50_000_000
+
+
+def subtract_history(snapshot: DataFrame, history: DataFrame | None, prefilter: bool = True) -> DataFrame:
     """Distinct snapshot rows found nowhere in ``history``; all rows, repeats kept, if there is none.
 
     Columns are aligned by name, and the history must have the snapshot's names and types.
+
+    The history grows with every load while a snapshot stays one delivery, so the history is not
+    shuffled: a 64-bit hash of every distinct snapshot row is broadcast (after a count against
+    ``MAX_PREFILTER_KEYS``), one scan of the history keeps the rows whose hash is among them, and
+    the exact NULL-safe set difference runs against those candidates only. A hash collision can
+    only add a candidate, never lose a match, so the result is exact. Above the bound, the plain
+    ``EXCEPT DISTINCT`` is used, which Catalyst plans as a null-safe anti join.
     """
     if history is None:
         return snapshot
@@ -73,9 +85,11 @@ def subtract_history(snapshot: DataFrame, history: DataFrame | None) -> DataFram
     for a, b in zip(snapshot.schema.fields, hist.schema.fields):
         if a.dataType != b.dataType:
             raise ValueError(f"column {a.name}: snapshot {a.dataType} vs history {b.dataType}")
-    # Catalyst plans EXCEPT DISTINCT as a null-safe left anti join followed by one aggregation; the
-    # join is a broadcast when the history is small and a sort-merge join otherwise, where adaptive
-    # execution splits a partition skewed by many delivered copies of one row.
+    if prefilter:
+        keys = snapshot.select(F.xxhash64(*cols).alias("_h")).distinct()
+        if keys.limit(MAX_PREFILTER_KEYS + 1).count() <= MAX_PREFILTER_KEYS:
+            candidates = hist.join(F.broadcast(keys), F.xxhash64(*[hist[c] for c in cols]) == keys["_h"], "left_semi")
+            return snapshot.subtract(candidates)
     return snapshot.subtract(hist)
 
 
