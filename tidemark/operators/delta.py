@@ -145,21 +145,21 @@ def delivery_files(rows: DataFrame, file_col: str = FILE, extension: str = "zip"
 def first_seen_rows(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:
     """The history a load of every file in name order would leave, computed in one pass.
 
-    Only the last-named file of each date counts. Each distinct row gets the earliest date whose
-    file holds it; rows of the first date keep their repeats, as the first load subtracts nothing.
+    Only the last-named file of each date counts. The first date's partition is that date's file
+    as delivered, repeats kept, since the first load subtracts nothing; it is read with a filter on
+    the file name that reaches the scan. Every later date holds the distinct rows whose earliest
+    date is that date, found by one aggregation keyed by all columns over the kept files.
     """
     cols = data_columns(rows, file_col)
     files = delivery_files(rows, file_col, extension).where("kept")
-    kept = rows.join(files.select(file_col, "date_rank", "first"), file_col)
-    agg = kept.groupBy(*cols).agg(
-        F.min("date_rank").alias("date_rank"),
-        F.count_if(F.col("first")).alias("_first_copies"),
-    )
-    dated = agg.join(files.select("date_rank", DATE), "date_rank")
-    copies = F.when(F.col("_first_copies") > 0, F.col("_first_copies")).otherwise(F.lit(1))
-    return dated.select(
-        *cols, DATE, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy")
-    ).drop("_copy")
+    first = files.where("first").select(file_col, DATE).first()
+    if first is None:
+        return rows.select(*cols, F.lit(None).cast("string").alias(DATE)).limit(0)
+    first_part = rows.where(F.col(file_col) == first[0]).select(*cols, F.lit(first[1]).alias(DATE))
+    kept = rows.join(files.select(file_col, "date_rank"), file_col)
+    earliest = kept.groupBy(*cols).agg(F.min("date_rank").alias("date_rank"))
+    later = earliest.where(F.col("date_rank") > 1).join(files.select("date_rank", DATE), "date_rank")
+    return first_part.unionByName(later.select(*cols, DATE))
 
 
 def delta_stats(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:
