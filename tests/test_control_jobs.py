@@ -23,6 +23,8 @@ CASES = [
     ("ledger_audit", jobs.LEDGER_AUDIT_SQL),
     ("late_file_report", jobs.LATE_FILE_REPORT_SQL),
     ("load_latency", jobs.LOAD_LATENCY_SQL),
+    ("normalize_columns", jobs.NORMALIZE_COLUMNS_SQL),
+    ("declared_schema_check", jobs.DECLARED_SCHEMA_CHECK_SQL),
 ]
 
 

@@ -343,3 +343,53 @@ SELECT l.feed_name, l.file_name, l.modified_at AS landed_at, d.loaded_at,
 FROM listed l JOIN loads d USING (feed_name, file_name)
 """
 )
+
+
+# Declared columns in key order, with their types and normalized names.
+_DECLARED_SQL = """
+declared AS (
+  SELECT feed_name, partitioning_column, cols, unnest(json_keys(cols)) AS declared_name,
+         generate_subscripts(json_keys(cols), 1) AS position
+  FROM feed_config WHERE json_valid(cols) AND json_type(cols) = 'OBJECT'
+),
+typed AS (
+  SELECT *, json_extract_string(cols, '$."' || declared_name || '"') AS declared_type,
+         json_type(cols, '$."' || declared_name || '"') AS value_type,
+         replace(replace(declared_name, ' ', ''), '.', '_') AS normalized_name
+  FROM declared
+)
+"""
+
+NORMALIZE_COLUMNS_SQL = (
+    "WITH"
+    + _DECLARED_SQL
+    + """
+SELECT feed_name, CAST(position AS INTEGER) AS position, declared_name, declared_type, normalized_name,
+       count(*) OVER (PARTITION BY feed_name, normalized_name) > 1 AS collides
+FROM typed
+"""
+)
+
+DECLARED_SCHEMA_CHECK_SQL = (
+    "WITH"
+    + _DECLARED_SQL
+    + """,
+per AS (
+  SELECT feed_name, count(*) AS n, bool_and(value_type = 'VARCHAR') AS strings,
+         bool_or(declared_type NOT IN ('string', 'int', 'date')) AS bad_type,
+         count(DISTINCT normalized_name) < count(*) AS collision,
+         bool_or(normalized_name = partitioning_column) AS clash
+  FROM typed GROUP BY feed_name
+),
+checked AS (
+  SELECT f.feed_name, p.n,
+         CASE WHEN p.feed_name IS NULL OR NOT p.strings THEN 'bad_json'
+              WHEN p.bad_type THEN 'bad_type' WHEN p.collision THEN 'name_collision'
+              WHEN p.clash THEN 'partition_clash' END AS problem
+  FROM feed_config f LEFT JOIN per p USING (feed_name)
+)
+SELECT feed_name, CASE WHEN problem = 'bad_json' THEN NULL ELSE CAST(n AS INTEGER) END AS columns,
+       problem IS NULL AS valid, problem
+FROM checked
+"""
+)
