@@ -103,7 +103,7 @@ def main() -> None:
     parser.add_argument("--work", required=True, help="root for history, ledger, tags, events and catalog")
     parser.add_argument("--catch-up", action="store_true", help="load a backlog in name order")
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"monthly-load-{args.feed}").getOrCreate()
+    spark = SparkSession.builder.appName(f"monthly-load-{args.feed}").config("spark.ui.enabled", "false").getOrCreate()
     results = run_monthly_load(
         spark, spark.read.parquet(args.feed_config), args.feed, args.landing, args.work, args.catch_up
     )
