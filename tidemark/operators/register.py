@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.delta import DATE, FILE, data_columns, delivery_files
+from tidemark.workspace import shared_root
 
 KEY = "CompanyNumber"
 STATUS = "CompanyStatus"
@@ -339,9 +340,11 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = TOP
     partial = values.select(column).mapInArrow(
         lambda it: _partition_top_counts(it, column, k), "key string, n bigint"
     )
-    summed = partial.groupBy("key").agg(F.sum("n").alias("n"))
-    # The partials are at most k + 1 rows per input partition, so one window over them is small.
-    total = F.max(F.when(F.col("key").isNull(), F.col("n"))).over(Window.partitionBy())
+    shared_root(values.sparkSession)
+    # Summed per key (at most one row per distinct key) and checkpointed to the shared folder, so
+    # the scan over the data runs once and the total is read back from the small result.
+    summed = partial.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    total = summed.where(F.col("key").isNull()).select(F.max("n")).scalar()
     summed = summed.withColumn("_total", total)
     slack = 1.0 / (k + 1)
     share = F.col("n") / F.col("_total")
