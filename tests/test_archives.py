@@ -138,3 +138,36 @@ def test_given_archives_match_direct_reading(spark, scale):
     verdicts = archive_jobs.format_gate(spark, d).collect()
     assert len(verdicts) == len(blobs)
     assert any(r["accepted"] for r in verdicts) and any(not r["accepted"] for r in verdicts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_inventory_and_drift_match_direct_reading(spark, scale):
+    import csv
+    import json
+
+    d = os.path.join(tables_root(), scale)
+    con = duckdb.connect()
+    blobs = con.execute(f"SELECT archive_path, content FROM '{d}/archive_blobs.parquet'").fetchall()
+    feeds = con.execute(f"SELECT source_prefix, cols FROM '{d}/feed_config.parquet'").fetchall()
+    want_inv, want_drift = set(), set()
+    for path, content in blobs:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            files = [i for i in zf.infolist() if not i.is_dir()]
+            want_inv.add((
+                path, len(content), True, len(files), sum(i.filename.lower().endswith(".csv") for i in files),
+                sum(".." in i.filename or i.filename.startswith("/") for i in files), sum(i.file_size for i in files),
+            ))
+            declared = next((list(json.loads(c)) for p, c in feeds if path.startswith(p + "/")), None)
+            for i in files:
+                if declared is None or not i.filename.lower().endswith(".csv"):
+                    continue
+                text = zf.read(i).decode("utf-8-sig")
+                header = [h.strip().lower() for h in next(csv.reader(io.StringIO(text)), [])]
+                dec = [n.lower() for n in declared]
+                missing = sum(n not in header for n in dec)
+                extra = sum(n not in dec for n in header)
+                reordered = set(header) == set(dec) and header != dec
+                want_drift.add((path, i.filename, len(header), missing, extra, reordered,
+                                missing == 0 and extra == 0 and not reordered))
+    assert {tuple(r) for r in archive_jobs.archive_inventory(spark, d).collect()} == want_inv
+    assert {tuple(r) for r in archive_jobs.header_drift(spark, d).collect()} == want_drift
