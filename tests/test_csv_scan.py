@@ -85,3 +85,12 @@ def test_list_objects_reads_metadata_only(spark, tmp_path):
     (tmp_path / "feed" / "sub" / "x.txt").write_bytes(b"1")
     got = sorted((r["object_path"].rsplit("/", 1)[1], r["size_bytes"]) for r in list_objects(spark, str(tmp_path / "feed")).collect())
     assert got == [("A-2024-01-01.zip", 5), ("x.txt", 1)]
+
+
+def test_single_line_feeds_can_split_files(spark, tmp_path):
+    # Made-up single-line delivery: no value holds a newline.
+    lines = ["Company Name,Number,Reg.CareOf"] + [f'"C{i} LTD",{i},"x"' for i in range(2000)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    df = csv_scan.csv_strict_scan(spark, [str(tmp_path / "big.csv")], SCHEMA, multiline=False)
+    csv_scan.force_parse(df)
+    assert df.count() == 2000

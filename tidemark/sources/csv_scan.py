@@ -110,9 +110,16 @@ def staged_manifest(archives: DataFrame, staging_root: str) -> DataFrame:
     )
 
 
-def csv_strict_scan(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Read CSV files against a declared schema (never inferred) under the delivery dialect."""
-    return spark.read.schema(schema).options(**DELIVERY_CSV_OPTIONS).csv(paths)
+def csv_strict_scan(
+    spark: SparkSession, paths: list[str], schema: T.StructType, multiline: bool = True
+) -> DataFrame:
+    """Read CSV files against a declared schema (never inferred) under the delivery dialect.
+
+    A file read with quoted newlines allowed is parsed by a single task. A feed whose values never
+    hold a newline can pass ``multiline=False``, and then each large file is split across tasks.
+    """
+    options = dict(DELIVERY_CSV_OPTIONS, multiLine=str(multiline).lower())
+    return spark.read.schema(schema).options(**options).csv(paths)
 
 
 def force_parse(df: DataFrame) -> None:
