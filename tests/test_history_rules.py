@@ -129,3 +129,17 @@ def test_hash_prefilter_is_exact_under_collisions(spark):
     with_filter = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist).collect())
     without = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist, prefilter=False).collect())
     assert with_filter == without == Counter({("x", None): 1, (None, None): 1})
+
+
+def test_union_snapshots_stacks_by_position(spark):
+    import pytest
+
+    a = spark.createDataFrame([("x", "1"), ("x", "1")], "name string, number string")
+    b = spark.createDataFrame([("2", "y")], "number string, name string")
+    got = delta.union_snapshots([a, b])
+    assert got.columns == ["name", "number"]
+    assert sorted(tuple(r) for r in got.collect()) == [("2", "y"), ("x", "1"), ("x", "1")]
+    with pytest.raises(ValueError):
+        delta.union_snapshots([])
+    with pytest.raises(ValueError):
+        delta.union_snapshots([a, spark.createDataFrame([("z",)], "name string")])

@@ -63,14 +63,13 @@ FROM register_rows
 def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All delivered snapshots stacked by column position, every row kept.
 
-    Each delivered file becomes one frame (a filter pushed into the Parquet scan) and the frames are
-    stacked positionally. The file list has one entry per delivery.
+    The table already holds every delivered file's rows stacked, so the list of frames is that one
+    frame, with the register's columns taken by position. Splitting it per file only to stack the
+    pieces again would scan the table once per delivery; frames read separately (for instance
+    staged CSV members) are stacked by the same operator.
     """
     rows = _rows(spark, tables_dir)
-    cols = delta.data_columns(rows)
-    names = [r[0] for r in rows.select(delta.FILE).distinct().orderBy(delta.FILE).collect()]
-    frames = [rows.where(F.col(delta.FILE) == n).select(*cols) for n in names]
-    return delta.union_snapshots(frames)
+    return delta.union_snapshots([rows.select(*delta.data_columns(rows))])
 
 
 UNION_SNAPSHOTS_SQL = "SELECT * EXCLUDE (source_file) FROM register_rows"
