@@ -25,6 +25,7 @@ CASES = [
     ("load_latency", jobs.LOAD_LATENCY_SQL),
     ("normalize_columns", jobs.NORMALIZE_COLUMNS_SQL),
     ("declared_schema_check", jobs.DECLARED_SCHEMA_CHECK_SQL),
+    ("feed_status", jobs.FEED_STATUS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ SQL (DuckDB dialect, tables registered as views under their names).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import ledger, manifest, schema_checks
 from tidemark.workspace import read_table
@@ -393,3 +394,38 @@ SELECT feed_name, CASE WHEN problem = 'bad_json' THEN NULL ELSE CAST(n AS INTEGE
 FROM checked
 """
 )
+
+
+def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feed for the monthly check: ledger position, pending archives and outcome,
+    published partitions, the newest partition and the published size."""
+    feeds = _t(spark, tables_dir, "feed_config")
+    listing = _t(spark, tables_dir, "object_listing")
+    nxt = ledger.next_snapshot(feeds, _t(spark, tables_dir, "feed_ledger"), listing)
+    size = manifest.dataset_size(listing, feeds)
+    parts = manifest.partition_inventory(listing, feeds).groupBy("feed_name").agg(
+        F.count("*").cast("bigint").alias("partitions"), F.max("date_sent").alias("last_partition")
+    )
+    out = nxt.join(size, "feed_name").join(parts, "feed_name", "left")
+    return out.select(
+        "feed_name",
+        "latest_file",
+        "pending",
+        "outcome",
+        "next_file",
+        F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions"),
+        "last_partition",
+        "size_bytes",
+        "size_gib",
+    )
+
+
+FEED_STATUS_SQL = f"""
+WITH n AS ({NEXT_SNAPSHOT_SQL}),
+s AS ({DATASET_SIZE_SQL}),
+p AS (SELECT feed_name, CAST(count(*) AS BIGINT) AS partitions, max(date_sent) AS last_partition
+      FROM ({PARTITION_INVENTORY_SQL}) GROUP BY feed_name)
+SELECT n.feed_name, n.latest_file, n.pending, n.outcome, n.next_file,
+       CAST(coalesce(p.partitions, 0) AS BIGINT) AS partitions, p.last_partition, s.size_bytes, s.size_gib
+FROM n JOIN s USING (feed_name) LEFT JOIN p USING (feed_name)
+"""
