@@ -123,3 +123,22 @@ def test_next_snapshot_outcomes(spark):
     assert late == {("one", "F-2024-01-01.zip")}
     anomalies = {r[1].rsplit("/", 1)[1] for r in manifest.listing_anomalies(listing, feeds).collect()}
     assert anomalies == {"README.txt"}
+
+
+def test_committing_twice_changes_nothing(spark):
+    from tidemark.workspace import scratch_path
+
+    t = dt.datetime(2024, 1, 1)
+    puts = spark.createDataFrame(
+        [("k1", "P", "F-2024-01-01.zip", "0.1", t), ("k2", "P", "G-2024-01-01.zip", None, t)],
+        "Correlation_Id string, DataProduct string, Latest_File string, CumulativeSizeBytes string, written_at timestamp",
+    )
+    commit = spark.createDataFrame([("k1", "P", "F-2024-02-01.zip", 33554432)], "Correlation_Id string, DataProduct string, Latest_File string, size_bytes bigint")
+    once = sorted(tuple(r) for r in ledger.ledger_after_commits(puts, commit).collect())
+    twice = sorted(tuple(r) for r in ledger.ledger_after_commits(puts, commit.unionByName(commit)).collect())
+    assert once == twice == [("k1", "P", "F-2024-02-01.zip", 33554432, 0.0312), ("k2", "P", "G-2024-01-01.zip", None, None)]
+    path = scratch_path(spark, "ledger")
+    ledger.write_ledger_puts(spark, path, commit)
+    ledger.write_ledger_puts(spark, path, commit)
+    current = ledger.ledger_latest(ledger.read_ledger(spark, path)).collect()
+    assert [(r["Latest_File"], r["size_bytes"], r["CumulativeSizeBytes"]) for r in current] == [("F-2024-02-01.zip", 33554432, "0.0312")]
