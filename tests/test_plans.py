@@ -34,9 +34,15 @@ def test_monthly_diff_never_shuffles_the_history(spark, tables_dir):
     p = plan(delta.subtract_history(snap, earlier))
     # the history is the probe side of a broadcast semi join on the row hash: scanned, never shuffled
     assert "LeftSemi, BuildRight" in p, p
-    semi = next(i for i, line in enumerate(p.splitlines()) if "LeftSemi, BuildRight" in line)
-    below = p.splitlines()[semi + 1]
-    assert "FileScan parquet" in below, below
+    lines = p.splitlines()
+    semi = next(i for i, line in enumerate(lines) if "LeftSemi, BuildRight" in line)
+    probe = []
+    for line in lines[semi + 1:]:
+        if "BroadcastExchange" in line:
+            break
+        probe.append(line)
+    assert any("FileScan parquet" in line for line in probe), probe
+    assert not any("Exchange" in line for line in probe), probe
     assert "PartitionFilters: [isnotnull(date_sent" in p
 
 
