@@ -143,3 +143,15 @@ def test_union_snapshots_stacks_by_position(spark):
         delta.union_snapshots([])
     with pytest.raises(ValueError):
         delta.union_snapshots([a, spark.createDataFrame([("z",)], "name string")])
+
+
+def test_republishing_moves_the_table_to_the_new_store(spark):
+    cols = T.StructType([T.StructField(c, T.StringType()) for c in COLS])
+    for label, data in (("first", [("F-2024-01-01.zip", "A", "1", "x"), ("F-2024-02-01.zip", "B", "2", "y")]),
+                        ("second", [("F-2024-03-01.zip", "C", "3", "z")])):
+        store = HistoryStore(f"{scratch_path(spark, label)}/hist", cols)
+        history.write_partitions(delta.stamp_by_file_name(_rows(spark, data)), store)
+        name = publish.publish_table(spark, store, "move_db", "move_t")
+    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    assert parts == ["date_sent=2024-03-01"]
+    assert [tuple(r) for r in spark.table(name).collect()] == [("C", "3", "z", "2024-03-01")]
