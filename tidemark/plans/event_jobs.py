@@ -193,7 +193,7 @@ def monthly_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONTHLY_RUN_REPORT_SQL = (
     RUN_OUTCOMES_SQL.replace("SELECT * FROM outcomes", "")
     + """
-SELECT cluster_name, strftime(started_at, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS runs,
+SELECT cluster_name, strftime(started_at AT TIME ZONE 'UTC', '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS runs,
        CAST(count(*) FILTER (WHERE final_state = 'TERMINATED' AND reason_code = 'ALL_STEPS_COMPLETED') AS BIGINT) AS succeeded,
        CAST(count(*) FILTER (WHERE final_state = 'TERMINATED_WITH_ERRORS') AS BIGINT) AS failed,
        CAST(count(*) FILTER (WHERE final_state IS NULL) AS BIGINT) AS unfinished,
