@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from tidemark.sources.feeds import load_feed
 from tidemark.sources.listing import list_objects
 
 
-def archive_loader(spark: SparkSession, stores: FeedStores, landing: DataFrame, feed_row: DataFrame, rules: AlarmRules):
+def archive_loader(
+    spark: SparkSession, stores: FeedStores, landing: DataFrame, feed_row: DataFrame, rules: AlarmRules
+) -> Callable[[str], DataFrame]:
     """A function from an archive name to its strictly parsed snapshot, for :func:`ingest_next`.
 
     ``landing`` is the listing of the landing folder. The archive is found there by name and read
