@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality_rules import judge
 from tidemark.llm.suffix_array import remove_repeated_bytes
 from tidemark.llm.suffix_automaton import remove_repeated_passages
 from tidemark.workspace import read_table
@@ -25,3 +27,15 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     report = F.col("repeats")
     return cut.select("doc_id", report["size"].alias("n_bytes"), report["removed"].alias("n_removed"), report["spans"].alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its word statistics and whether the quality rules, learned from ``labels``, keep it."""
+    judged = judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    counts = [F.col("statistics")[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of each document, or piece of a long one, in training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))

@@ -28,7 +28,7 @@ from tidemark.llm.arrays import hash_pieces, text_bytes, words
 from tidemark.llm.windows import Runs, window_runs
 
 #: Bytes of text in a block, and so also about what a task holds at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LAST_ID = 2**63 - 1
 
 
@@ -151,15 +151,21 @@ def _list_keys(docs: pa.Table, unit: type, length: int, gram: int, buckets: int)
 def _repeated_keys(table: pa.Table) -> pa.Table:
     """For each block those of its keys that two documents or more have."""
     once, shared = _unpack(table.column("once"), np.uint64), _unpack(table.column("shared"), np.uint64)
-    keys, times = np.unique(np.concatenate([*once, *shared]), return_counts=True)
-    repeated = np.union1d(keys[times > 1], np.concatenate(shared))
+    row = np.concatenate([np.repeat(np.arange(len(x)), [len(y) for y in x]) for x in (once, shared)])
+    again = np.repeat([False, True], [sum(map(len, x)) for x in (once, shared)])
+    keys = np.concatenate([*once, *shared])
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])[: len(keys)])
+    times = np.diff(np.append(first, len(keys)))
+    repeated = np.zeros(len(keys), bool)
+    repeated[order] = np.repeat((times > 1) | np.logical_or.reduceat(again[order], first), times)
+    keys, row = keys[repeated], row[repeated]
+    blocks = table.column("block").to_pylist()
     rows: dict[str, list] = {name: [] for name in _BACK.names}
-    for block, a, b in zip(table.column("block").to_pylist(), once, shared, strict=True):
-        own = np.concatenate([b, a[np.isin(a, repeated)]])
-        if len(own):
-            rows["block"].append(block)
-            rows["keys"].append(own.tobytes())
-            rows["found"].append(b"")
+    for i, at in _by_bucket(row):
+        rows["block"].append(blocks[i])
+        rows["keys"].append(keys[at].tobytes())
+        rows["found"].append(b"")
     return _pack(rows, _BACK)
 
 
@@ -183,7 +189,8 @@ def _send_segments(docs: pa.Table, back: pa.Table, unit: type, length: int, gram
             rows["doc"].append(block.ids[runs.doc[at]].tobytes())
             rows["several"].append(several[at].tobytes())
             rows["size"].append((runs.end - runs.first)[at].astype(np.int32).tobytes())
-            rows["symbols"].append(b"".join(block.text.codes[runs.first[i] : runs.end[i]].tobytes() for i in at))
+            symbols = b"".join(block.text.codes[runs.first[i] : runs.end[i]].tobytes() for i in at)
+            rows["symbols"].append(pa.compress(symbols, "zstd", asbytes=True))
     return _pack(rows, _SEGMENTS)
 
 
@@ -198,6 +205,7 @@ def _compare(table: pa.Table, kind: np.dtype, match: Callable, groups: bool) ->
     i = 0
     for sizes, symbols in zip(_unpack(table.column("size"), np.int32), table.column("symbols").to_pylist(), strict=True):
         at = 0
+        symbols = pa.decompress(symbols, int(sizes.sum()) * kind.itemsize, "zstd", asbytes=True)
         for size in (sizes * kind.itemsize).tolist():
             same[i] = seen.setdefault(symbols[at : at + size], len(seen))
             at += size
@@ -215,8 +223,13 @@ def _compare(table: pa.Table, kind: np.dtype, match: Callable, groups: bool) ->
     same, first = rank[same], first[by_doc]
     found = match(codes, offsets, first, several[by_doc])
     # All stretches of a segment, for each row that holds it.
-    order = np.argsort(found.segment, kind="stable")
+    if not groups:
+        found = Stretches(*(x[found.first < first[found.segment]] for x in found))
+    order = np.lexsort((-found.end, found.start, found.segment))
     found = Stretches(*(x[order] for x in found))
+    if not groups:  # leave out what an earlier stretch of the segment covers
+        reach = found.segment * (1 << 32) + found.end
+        found = Stretches(*(x[np.concatenate([[True], reach[1:] > np.maximum.accumulate(reach)[:-1]])[: len(reach)]] for x in found))
     begin = np.searchsorted(found.segment, np.arange(len(first) + 1))
     times = np.diff(begin)[same]
     row = np.repeat(np.arange(len(same)), times)
@@ -225,7 +238,7 @@ def _compare(table: pa.Table, kind: np.dtype, match: Callable, groups: bool) ->
     out["number"], out["start"], out["end"], out["group"], out["first"] = number[row], found.start[at], found.end[at], found.group[at], found.first[at]
     if not groups:  # a document removes what a smaller one has; a whole segment goes as one stretch
         whole = np.flatnonzero(doc > first[same])
-        partly = (out["first"] < doc[row]) & (doc[row] == first[same][row])
+        partly = doc[row] == first[same][row]
         out, row = out[partly][list(_FOUND.names)], row[partly]
         extra = np.empty(len(whole), _FOUND)
         extra["number"], extra["start"], extra["end"] = number[whole], 0, np.diff(offsets)[same[whole]]

@@ -23,33 +23,33 @@ GRAM = 16
 def suffix_array(codes: np.ndarray, ends: np.ndarray, starts: np.ndarray, heads: np.ndarray, head: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes ``codes[starts[i]:ends[i]]``, and each one's common prefix with the one before.
 
-    Suffixes are sorted by the hash of their first ``head`` bytes, given in ``heads``, and then by the
-    bytes after these. That brings common prefixes together as alphabetical order would, with fewer
-    comparisons. The prefix lengths come from the bytes alone.
+    Suffixes are sorted by the 64-bit hash of their first ``head`` bytes, given in ``heads``, and then by
+    the bytes after these. That brings common prefixes together as alphabetical order would, with fewer
+    comparisons. The common prefix is 0 where even the first ``head`` bytes differ.
     """
-    width = int((ends - starts).max()) if len(starts) else 0
-    padded = np.concatenate([codes, np.zeros(width + 8, np.uint8)])
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    rest = ends - starts - head
+    width = int(rest.max()) if len(starts) else 0
+    eight = np.lib.stride_tricks.sliding_window_view(np.concatenate([codes, np.zeros(width + 8, np.uint8)]), 8)
     columns = []
     for at in range(0, width, 8):
-        value = np.ascontiguousarray(eight[np.minimum(starts + at, len(codes))]).view(">u8").ravel().astype(np.uint64)
-        short = np.clip(ends - starts - at, 0, 8).astype(np.uint64)  # bytes beyond the end count as zero
-        value = np.where(short > 0, value & ~((np.uint64(1) << ((np.uint64(8) - np.maximum(short, np.uint64(1))) * np.uint64(8))) - np.uint64(1)), np.uint64(0))
-        columns.append(value)
-    order = np.lexsort((*reversed(columns[head // 8 :]), heads))
-    common = np.zeros(len(order), np.int64)
-    going = np.ones(max(0, len(order) - 1), bool)
+        value = eight[np.minimum(starts + (head + at), len(codes))].view(">u8").ravel().astype(np.uint64)
+        beyond = np.clip(8 - rest + at, 0, 8).astype(np.uint64) * np.uint64(8)  # bits past the end count as zero
+        columns.append(np.where(beyond < 64, value >> (beyond & np.uint64(63)) << (beyond & np.uint64(63)), np.uint64(0)))
+    order = np.lexsort((*reversed(columns), heads))
+    heads, rest = heads[order], rest[order]
+    going = heads[1:] == heads[:-1]
+    together, common = going.copy(), np.zeros(len(going), np.int64)
     for value in columns:
         value = value[order]
         differ = value[1:] ^ value[:-1]
-        leading = np.full(len(differ), 8)
-        for n in range(8):  # the first differing byte, from the last to the first
-            leading = np.where(differ >> np.uint64(8 * n) & np.uint64(255) != 0, 7 - n, leading)
-        common[1:] += np.where(going, leading, 0)
-        going &= leading == 8
-    size = (ends - starts)[order]
-    common[1:] = np.minimum(common[1:], np.minimum(size[1:], size[:-1]))
-    return order, common
+        same = np.full(len(differ), 8)
+        some = np.flatnonzero(differ)
+        # The number of leading zero bytes; the exponent of a float may round up, but never past a byte of ones.
+        same[some] = 7 - (np.frexp((differ[some] & ~(differ[some] >> np.uint64(1))).astype(np.float64))[1] - 1) // 8
+        common += np.where(going, same, 0)
+        going &= same == 8
+    common = np.where(together, head + np.minimum(common, np.minimum(rest[1:], rest[:-1])), 0)
+    return order, np.concatenate([[0], common])[: len(order)]
 
 
 def prefix_intervals(common: list[int], least: int) -> Iterator[tuple[int, int, int]]:
@@ -64,11 +64,40 @@ def prefix_intervals(common: list[int], least: int) -> Iterator[tuple[int, int,
             stack.append((length, first))
 
 
-def match_by_suffix_array(length: int):
+def longest_in_earlier(common: list[int], docs: list[int], least: int) -> np.ndarray:
+    """For each sorted suffix the longest prefix, of ``least`` or more, that a smaller document has too; else 0.
+
+    Walks the tree of prefix intervals from the leaves up. A node keeps only its smallest document's
+    suffixes open; the others have found their answer, so the work doesn't grow with the tree's depth.
+    """
+    longest = np.zeros(len(docs), np.int64)
+
+    def joined(length: int, doc: int, waiting: list[int], other: int, more: list[int]) -> tuple[int, int, list[int]]:
+        if other == doc:
+            small, large = sorted((waiting, more), key=len)
+            large.extend(small)
+            return length, doc, large
+        longest[more if other > doc else waiting] = length
+        return (length, doc, waiting) if other > doc else (length, other, more)
+
+    stack: list[tuple[int, int, list[int]]] = []
+    for i, length in enumerate([*common[1:], 0][: len(docs)]):
+        doc, waiting = docs[i], [i]
+        while stack and stack[-1][0] > length:
+            _, doc, waiting = joined(*stack.pop(), doc, waiting)
+        if stack and stack[-1][0] == length:
+            stack.append(joined(*stack.pop(), doc, waiting))
+        elif length >= least:
+            stack.append((length, doc, waiting))
+    return longest
+
+
+def match_by_suffix_array(length: int, all_groups: bool):
     """A function that finds the repeated stretches of a bucket's distinct segments.
 
     It takes the segments' bytes and offsets, the smallest document that holds each, and whether
-    several documents do; such a segment is a repeat as a whole.
+    several documents do; such a segment is a repeat as a whole. Without ``all_groups`` it gives each
+    suffix only its longest prefix that a smaller document has.
     """
 
     def match(codes: np.ndarray, offsets: np.ndarray, first_doc: np.ndarray, several: np.ndarray) -> Stretches:
@@ -81,25 +110,32 @@ def match_by_suffix_array(length: int):
         string = lambda head, size: mix(head ^ np.asarray(size).astype(np.uint64))
         copied = np.stack([np.arange(len(sizes)), np.zeros(len(sizes), np.int64), sizes, string(heads[whole], sizes).view(np.int64), first_doc])
         out = [copied[:, several]]
-        # A suffix whose first bytes occur once can't share a prefix of the length sought.
-        _, group, times = np.unique(heads, return_inverse=True, return_counts=True)
-        shared = times[group] > 1
-        starts, heads, segment = starts[shared], heads[shared], segment[shared]
+        # Only suffixes that share their first bytes after different bytes can start a maximal repeat.
+        order = np.argsort(heads, kind="stable")
+        starts, heads, segment = starts[order], heads[order], segment[order]
+        left = np.where(starts > offsets[segment], codes[starts - 1].astype(np.int64), -1 - starts)
+        tops = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]]))
+        diverse = np.minimum.reduceat(left, tops) != np.maximum.reduceat(left, tops)
+        keep = np.repeat(diverse, np.diff(np.append(tops, len(starts))))
+        starts, heads, segment, left = starts[keep], heads[keep], segment[keep], left[keep]
         if len(starts):
             order, common = suffix_array(codes, offsets[segment + 1], starts, heads, length)
-            starts, heads, segment = starts[order], heads[order], segment[order]
-            left = np.where(starts > offsets[segment], codes[starts - 1].astype(np.int64), -1 - starts)
-            tops = np.flatnonzero(common < length)
-            diverse = np.minimum.reduceat(left, tops) != np.maximum.reduceat(left, tops)
-            keep = np.repeat(diverse, np.diff(np.append(tops, len(starts))))
-            starts, heads, segment, common, left = starts[keep], heads[keep], segment[keep], common[keep], left[keep]
-            docs = first_doc[segment]
-            for size, a, z in prefix_intervals(np.where(common < length, 0, common).tolist(), length):
-                if (left[a:z] != left[a]).any():
-                    rows = np.empty((5, z - a), np.int64)
-                    rows[0], rows[1] = segment[a:z], starts[a:z] - offsets[segment[a:z]]
-                    rows[2], rows[3], rows[4] = rows[1] + size, string(heads[a : a + 1], size).view(np.int64), docs[a:z].min()
-                    out.append(rows)
+            starts, heads, segment, left = starts[order], heads[order], segment[order], left[order]
+        if len(starts) and not all_groups:
+            longest = longest_in_earlier(common.tolist(), first_doc[segment].tolist(), length)
+            start, earlier = starts - offsets[segment], np.full(len(starts), np.iinfo(np.int64).min)
+            out.append(np.stack([segment, start, start + longest, heads.view(np.int64), earlier])[:, longest > 0])
+        elif len(starts):
+            tree = np.array(list(prefix_intervals(common.tolist(), length)), np.int64).reshape(-1, 3)
+            within = lambda f, x: f.reduceat(np.append(x, x[-1]), tree[:, 1:].ravel())[::2] if len(tree) else tree[:, 0]
+            tree = tree[within(np.minimum, left) != within(np.maximum, left)]
+            least = within(np.minimum, first_doc[segment])
+            size, first, end = tree.T
+            times = end - first
+            node = np.repeat(np.arange(len(tree)), times)
+            at = np.arange(len(node)) - np.repeat(np.cumsum(times) - times, times) + first[node]
+            start = starts[at] - offsets[segment[at]]
+            out.append(np.stack([segment[at], start, start + size[node], string(heads[first], size).view(np.int64)[node], least[node]]))
         found = np.concatenate(out, axis=1)
         return Stretches(found[0], found[1], found[2], found[3].view(np.uint64), found[4])
 
@@ -112,9 +148,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, **columns: str) ->
     The text column comes back as binary, since a cut may fall inside a character. See
     ``remove_repeats`` for the other columns and for nulls and repeated ids.
     """
-    return remove_repeats(docs, Bytes, match_by_suffix_array(length), length, GRAM, **columns)
+    return remove_repeats(docs, Bytes, match_by_suffix_array(length, False), length, GRAM, **columns)
 
 
 def maximal_repeats(docs: DataFrame, length: int = 50, **columns: str) -> DataFrame:
     """All occurrences of all repeated strings of ``length`` bytes or more; see ``repeat_groups``."""
-    return repeat_groups(docs, Bytes, match_by_suffix_array(length), length, GRAM, **columns)
+    return repeat_groups(docs, Bytes, match_by_suffix_array(length, True), length, GRAM, **columns)

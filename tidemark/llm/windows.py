@@ -16,6 +16,8 @@ _SHIFT = np.uint64(32)
 _MULTIPLIERS = np.random.default_rng(20240229).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Window starts handled at a time, so that the hash arrays of a very long text stay small.
 _SLICE = 1 << 19
+#: Windows in a run at most. Periodic text gives long runs; cut alike everywhere, their parts still meet.
+_LONGEST = 64
 
 
 class Runs(NamedTuple):
@@ -85,7 +87,11 @@ def window_runs(codes: np.ndarray, offsets: np.ndarray, length: int, gram: int)
         fresh[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
         first = np.flatnonzero(fresh & fits)
         after = np.flatnonzero(np.concatenate([fits[:-1] & (fresh[1:] | ~fits[1:]), fits[-1:]]))
-        parts.append(Runs(owner[first], starts[first], starts[after] + length, keys[first]))
+        times = (after - first) // _LONGEST + 1
+        run = np.repeat(np.arange(len(first)), times)
+        begin = first[run] + _LONGEST * (np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times))
+        last = np.minimum(begin + _LONGEST - 1, after[run])
+        parts.append(Runs(owner[begin], starts[begin], starts[last] + length, keys[begin]))
     if not parts:
         none = np.empty(0, np.int64)
         return Runs(none, none, none, none.astype(np.uint64))
