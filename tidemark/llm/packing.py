@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.workspace import scratch_path
+from tidemark.llm.tables import written
 
 #: Pieces that a partition packs, on average.
 PARTITION_PIECES = 50_000
@@ -131,17 +131,15 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     ``pieces`` must be a stored table, as it is read more than once; it needs ``length`` (1 to ``size``)
     and ``deal``. Sequences have no gaps, and only their ends may be empty.
     """
-    spark = pieces.sparkSession
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "deal")]
     schema = ",".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*columns, "deal").schema)
     done, todo, before = None, pieces.select(*columns, "deal"), None
     for turn in range(MOST_ROUNDS):
         partitions = max(1, round(todo.count() / PARTITION_PIECES))
 
-        path = scratch_path(spark, "packed")
         dealt = todo.withColumn("partition", F.pmod(F.xxhash64("deal", F.lit(turn)), F.lit(partitions)))
-        dealt.groupBy("partition").applyInArrow(_fill(size, turn), f"{schema}, sequence_id long, offset long, open boolean").write.parquet(path)
-        packed = spark.read.parquet(path)
+        packed = dealt.groupBy("partition").applyInArrow(_fill(size, turn), f"{schema}, sequence_id long, offset long, open boolean")
+        packed = written(packed, "packed")
         used = packed.agg(F.count_if(F.col("offset") == 0), F.count_if(F.col("open") & (F.col("offset") == 0))).first()
         if before is not None and used[0] >= before[0]:  # the exchange saved nothing: the last packing stands
             return done.unionByName(before[1])
@@ -161,6 +159,4 @@ def pack_documents(docs: DataFrame, size: int = 2048, tokenizer_dir: str | None
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` in it. Repeated rows are packed each.
     ``tokenizer_dir`` names the tokenizers' folder on every machine; by default TOKENIZER_DIR does.
     """
-    path = scratch_path(docs.sparkSession, "pieces")
-    cut_documents(docs, size, tokenizer_dir).write.parquet(path)
-    return pack(docs.sparkSession.read.parquet(path), size).drop("deal", "open")
+    return pack(written(cut_documents(docs, size, tokenizer_dir), "pieces"), size).drop("deal", "open")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.arrays import chunks, hash_pieces, repeated_before, text_bytes, words
+from tidemark.llm.tables import written
 from tidemark.llm.windows import gram_hashes, mix
-from tidemark.workspace import scratch_path
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_punctuation", "n_digits"]
 #: What the rules test: shares of words, lines or characters, so that a text's length alone doesn't decide.
@@ -204,9 +204,7 @@ def base_failed(report: str = "statistics") -> Column:
 
 def saved_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the statistics of each document, written to the shared folder so that they are made once."""
-    path = scratch_path(docs.sparkSession, "quality")
-    with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return written(with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics"), "quality")
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Intermediate tables: results that are used more than once or that end a long lineage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tidemark.workspace import scratch_path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table in the session's shared folder, which outlives lost executors."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
