@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.chat import as_reply_tree, format_branches, read_masked, read_turns
+from tidemark.llm.language_id import learn_languages, predict_languages
+from tidemark.llm.mixture import mixture_report
+from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality_rules import judge
 from tidemark.llm.suffix_array import remove_repeated_bytes
 from tidemark.llm.suffix_automaton import remove_repeated_passages
+from tidemark.llm.vector_search import nearest_neighbours
 from tidemark.workspace import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -39,3 +44,37 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of each document, or piece of a long one, in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words that the mix of sources takes from it."""
+    report = mixture_report(read_table(spark, tables_dir, "documents"))
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never sees a quarter of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = learn_languages(docs.where(~held_out))
+    found = predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document, and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and of the text to learn from, read back from the formatted text."""
+    done = format_branches(as_reply_tree(conversations))
+    turns = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = done.select("conv_id", turns.alias("turns"), F.array_join(read_masked(F.col("formatted"), F.col("loss_mask")), "").alias("learned"), F.length("formatted").cast("long").alias("formatted_chars"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(F.array_join("turns", "")).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"), "formatted_chars")
