@@ -56,6 +56,12 @@ def test_targets_are_met(docs, monkeypatch):
     assert {r["size"] for r in mixed} == {"own"}
 
 
+def test_targets_of_equal_sources(spark):
+    sizes = {f"s{i:02}": 100 + i % 7 for i in range(20)}
+    rows = mixture.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+    assert {r.source: r.target for r in rows} == pytest.approx(plain_targets(sizes))
+
+
 def test_empty(docs):
     assert mixture.mixture_report(docs.limit(0)).collect() == []
     assert mixture.mix_sources(docs.limit(0)).collect() == []

@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     total = F.sum("source_size").over(Window.partitionBy())
     # Sources fill up in the order of their room per weight; the first that doesn't sets the level for the rest.
     level = weighted.withColumn("level", (TOTAL_SHARE * total - smaller) / rest)
-    level = level.withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= most, F.col("level"))).over(Window.partitionBy()))
+    level = level.withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= most, F.col("level"))).over(Window.partitionBy()))
     return level.select("source", "source_size", "rows", F.least(most.cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
