@@ -6,9 +6,10 @@ every minimum the two lowest bits are packed into a signature. Equal bits, less
 by chance, estimate the similarity, and only candidates that come near the threshold are confirmed on
 their full sets.
 
-Large groups of copies would make a square number of pairs. So equal sets are merged first, and each
-set is confirmed against one smaller set alone. Only where members of a band still belong to different
-groups are the pairs between these groups looked at, all of them.
+Large groups of copies would make a square number of pairs. So equal sets are merged first. Then, for a
+few rounds, each band has one random leader, and each set is confirmed against the leader most like it;
+links join sets into groups. Where the members of a band still belong to different groups after that,
+their full sets are compared block by block, and one link between two groups is returned, so none is missed.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SHINGLE = 5
 MINIMA, BAND = 128, 4
 #: Estimates under this are not confirmed. It lies over five standard errors below the threshold of 0.75.
 LEAST_ESTIMATE = 0.5
+LEADER_ROUNDS = 2
+#: Members of a band that one task compares; larger bands are cut into blocks, and each pair of blocks compared.
+BLOCK = 2048
 LAST_ID = 2**63 - 1
 _FACTORS = np.random.default_rng(20000601).integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -121,6 +125,44 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_text.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _compare_block(table: pa.Table, percent: int) -> pa.Table:
+    """One link for each pair of groups that similar members of a band connect, between its two blocks."""
+    table = table.combine_chunks()
+    values, sizes = shingle_sets(table.column("text"))
+    _, values = np.unique(values, return_inverse=True)
+    offsets = np.cumsum(sizes) - sizes
+    ids, part, block = (table.column(c).to_numpy() for c in ("id", "part", "block"))
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    held = np.zeros(len(values) + 1, np.int32)
+    # Small groups ask; the largest group, whose members are linked already, only answers.
+    groups, group, times = np.unique(part, return_inverse=True, return_counts=True)
+    rank = np.lexsort((groups, times)).argsort()[group]
+    for i in np.flatnonzero(rank < len(groups) - 1):
+        others = np.flatnonzero((rank > rank[i]) & (np.minimum(block, block[i]) == low) & (np.maximum(block, block[i]) == high))
+        others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
+        if not len(others):
+            continue
+        own = values[offsets[i] : offsets[i] + sizes[i]]
+        held[own] = 1
+        at = np.repeat(offsets[others] - np.cumsum(sizes[others]) + sizes[others], sizes[others]) + np.arange(sizes[others].sum())
+        shared = np.add.reduceat(held[values[at]], np.cumsum(sizes[others]) - sizes[others])
+        held[own] = 0
+        for j in others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]:
+            found.setdefault((part[i], part[j]), (ids[i], ids[j]))
+    links = np.array(list(found.values()), np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def compare_bands(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the groups (``part``) that members of one ``band`` belong to."""
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = members.join(sizes, "band").select("band", "id", "part", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("band", "id", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return dealt.join(texts, "id").groupBy("band", "low", "high").applyInArrow(lambda t: _compare_block(t, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The group of each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -137,8 +179,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Every set is looked at once, under its smallest document.
     chosen = filled.select("id", "planes", "bands", *same_set).join(sets, ["n_shingles", "h0", "h1"]).where("id = set").dropDuplicates(["id", "h0", "h1"])
     bands = chosen.select("id", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("band", "leader")
-    members = written(bands.join(leaders, "band"), "members")
+    filled_bands = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    members = written(bands.join(filled_bands, "band"), "members")
     involved = members.select("id").distinct()
     texts = written(docs.join(involved, "id"), "texts")
     planes = written(chosen.select("id", "planes").join(involved, "id"), "planes")
@@ -148,16 +190,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         both = pairs.join(planes.select(F.col("id").alias("a"), F.col("planes").alias("pa")), "a").join(planes.select(F.col("id").alias("b"), F.col("planes").alias("pb")), "b")
         return both.select("a", "b", estimate(F.col("pa"), F.col("pb")).alias("near")).where(F.col("near") >= LEAST_ESTIMATE)
 
-    to_leader = near(members.where("leader < id").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    first = written(confirm(to_leader.groupBy("a").agg(F.max_by("b", F.struct("near", "b")).alias("b")), texts, percent), "confirmed")
-    groups = connected_components(first)
-    # Bands whose members are not all in one group yet: confirm every pair between groups.
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
-    mixed = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
-    open_bands = written(grouped.join(mixed, "band"), "open")
-    left, right = (open_bands.select("band", F.col("id").alias(i), F.col("part").alias(p)) for i, p in (("a", "p"), ("b", "q")))
-    across = near(left.join(right, "band").where("p < q").select("a", "b").distinct())
-    links = first.unionByName(confirm(across.select("a", "b"), texts, percent))
+    def undecided(groups: DataFrame) -> DataFrame:
+        """The members of bands that hold several groups, each with its group as ``part``."""
+        grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
+        mixed = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
+        return written(grouped.join(mixed, "band"), "undecided")
+
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    open_bands = members.withColumn("part", F.col("id"))
+    for turn in range(LEADER_ROUNDS):
+        leaders = open_bands.groupBy("band").agg(F.min_by(F.struct("id", "part"), F.xxhash64("id", F.lit(turn))).alias("leader"))
+        pairs = near(open_bands.join(leaders, "band").where("part <> leader.part").select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
+        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("near", "b")).alias("b"))
+        links = links.unionByName(written(confirm(best, texts, percent), "confirmed"))
+        open_bands = undecided(connected_components(links))
+    links = links.unionByName(compare_bands(open_bands, texts, percent))
     same = filled.select("id", *same_set).join(sets, ["n_shingles", "h0", "h1"]).where("id <> set").select(F.col("id").alias("a"), F.col("set").alias("b"))
     groups = connected_components(links.unionByName(same))
     found = signed.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
