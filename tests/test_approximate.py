@@ -49,12 +49,9 @@ def test_postcode_heavy_hitters_bounds(spark, scale):
     assert "XQ11ZZ" in got
 
 
-def test_heavy_hitters_with_few_counters_on_skewed_input(spark):
+def test_heavy_hitters_on_skewed_input(spark):
     # Made-up keys: one key holds a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 4000}",) for i in range(6000)]
+    rows += [(None,)] * 1000
     df = spark.createDataFrame(rows, "k string").repartition(8)
-    got = {r[0]: r[1] for r in heavy_hitters(df, "k", 0.01, k=200).collect()}
-    assert set(got) == {"hot"}
-    assert abs(got["hot"] - 1 / 3) <= 1 / 201
-    with pytest.raises(ValueError):
-        heavy_hitters(df, "k", 0.01, k=20)
+    assert {r[0]: r[1] for r in heavy_hitters(df, "k", 0.01).collect()} == {"hot": 0.3}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import warnings
 import zipfile
 
 import duckdb
@@ -13,6 +14,7 @@ from conftest import tables_root
 from tidemark.plans import archive_jobs
 from tidemark.sources import archives
 from tidemark.sources.csv_dialect import check_member, records
+from tidemark.workspace import scratch_path
 
 DECLARED = [("Name", "string"), ("Number", "int"), ("Since", "date")]
 COLS = '{"Name": "string", "Number": "int", "Since": "date"}'
@@ -171,3 +173,21 @@ def test_inventory_and_drift_match_direct_reading(spark, scale):
                                 missing == 0 and extra == 0 and not reordered))
     assert {tuple(r) for r in archive_jobs.archive_inventory(spark, d).collect()} == want_inv
     assert {tuple(r) for r in archive_jobs.header_drift(spark, d).collect()} == want_drift
+
+
+def test_encrypted_and_same_named_members(spark):
+    # Made up for the test: the flag bit that marks a member as encrypted, set in both of its headers.
+    locked = bytearray(_zip({"a.csv": GOOD}))
+    locked[6] |= 1
+    locked[locked.index(b"PK\x01\x02") + 8] |= 1
+    twice = io.BytesIO()
+    with zipfile.ZipFile(twice, "w") as zf, warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        zf.writestr("a.csv", b"123")
+        zf.writestr("a.csv", b"12345")
+    rows = [("locked.zip", bytes(locked)), ("twice.zip", twice.getvalue())]
+    blobs = spark.createDataFrame(rows, "archive_path string, content binary")
+    staged = archives.stage_member_bytes(blobs, scratch_path(spark, "staged"))
+    want = [("twice.zip", "a.csv", 3), ("twice.zip", "a.csv", 5)]
+    assert sorted(map(tuple, archives.staged_sizes(staged).collect())) == want
+    assert sorted(map(tuple, archives.zip_extract(blobs).collect())) == want

@@ -66,7 +66,7 @@ def test_bad_value_fails_the_forced_parse(spark):
     root = _scratch(spark, "staging-bad")
     paths = [m["staged_path"] for m in csv_scan.stage_members(blobs, root).collect()]
     df = csv_scan.csv_strict_scan(spark, paths, SCHEMA)
-    assert df.count() >= 0
+    assert df.count() == 1
     with pytest.raises(Exception):
         csv_scan.force_parse(df)
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_root
 from oracle import assert_same
+from tidemark.operators import events
 from tidemark.plans import event_jobs as jobs
 
 CASES = [
@@ -28,3 +30,10 @@ CASES = [
 def test_matches_sql(spark, name, sql, scale):
     d = os.path.join(tables_root(), scale)
     assert_same(getattr(jobs, name)(spark, d), d, sql)
+
+
+def test_only_one_complete_json_object_is_valid(spark):
+    good = ['{"a": 1}', '{"a": "it\'s"}\n', ' {} ', '{"a": {"b": "}"}, "c": "\\\""}']
+    bad = [None, "", "{", '{"a": 1} x}', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', "[1]", "1", "{'a': 1}", '{"a": 1']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "detail string").select("detail", events.valid_detail(F.col("detail"))).collect()
+    assert {r[0]: r[1] for r in rows} == {t: t in good for t in good + bad}

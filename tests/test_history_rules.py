@@ -22,29 +22,24 @@ def _rows(spark, data):
     return spark.createDataFrame(data, SCHEMA)
 
 
-def test_small_snapshot_pair_from_csv(spark, tmp_path):
-    # Made-up pair of deliveries in the delivery dialect: every value quoted, a space after each
-    # comma, and a header name with a leading space.
-    old = b'CompanyName, CompanyNumber,RegAddress.CareOf\n"ALPHA LTD", "123", "x"\n"BETA LTD", "1234", ""\n'
-    new = b'CompanyName, CompanyNumber,RegAddress.CareOf\n"BETA LTD", "1234", ""\n"GAMMA LTD", "5456", "y"\n'
-    (tmp_path / "old.csv").write_bytes(old)
-    (tmp_path / "new.csv").write_bytes(new)
-    schema = T.StructType(
-        [
-            T.StructField("CompanyName", T.StringType()),
-            T.StructField("CompanyNumber", T.IntegerType()),
-            T.StructField("RegAddress.CareOf", T.StringType()),
-        ]
-    )
-
-    def read(name):
+def test_deliveries_read_from_csv(spark, tmp_path):
+    # Made up for the test: boats and their berths in two harbour lists.
+    spring = 'Boat, Berth,Length.M, Paid\n"Heron", "B7", "9", "yes"\n"Tern", "B8", "12", ""\n"Gull, old", "C1", "7", "no"\n'
+    autumn = 'Boat, Berth,Length.M, Paid\n"Tern", "B8", "12", ""\n"Heron", "D2", "9", "yes"\n"Plover", "C1", "6", "no"\n"Plover", "C1", "6", "no"\n'
+    kinds = {"Boat": T.StringType(), "Berth": T.StringType(), "Length.M": T.IntegerType(), "Paid": T.StringType()}
+    schema = T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+    def read(name, text):
+        (tmp_path / name).write_text(text)
         df = csv_scan.normalize_columns(csv_scan.csv_strict_scan(spark, [str(tmp_path / name)], schema))
         csv_scan.force_parse(df)
         return df
 
-    got = delta.stamp_partition(delta.subtract_history(read("new.csv"), read("old.csv")), "2019-01-02")
-    assert got.columns == ["CompanyName", "CompanyNumber", "RegAddress_CareOf", "date_sent"]
-    assert [tuple(r) for r in got.collect()] == [("GAMMA LTD", 5456, "y", "2019-01-02")]
+    new = delta.subtract_history(read("autumn.csv", autumn), read("spring.csv", spring))
+    got = delta.stamp_partition(new, "2022-10-15")
+    assert got.columns == ["Boat", "Berth", "Length_M", "Paid", "date_sent"]
+    assert {tuple(r) for r in got.collect()} == {("Heron", "D2", 9, "yes", "2022-10-15"), ("Plover", "C1", 6, "no", "2022-10-15")}
+    assert got.count() == 2
 
 
 def test_history_rules(spark):
@@ -121,14 +116,12 @@ def test_backfill_equals_loading_in_order(spark, snapshots):
     assert got == want
 
 
-def test_hash_prefilter_is_exact_under_collisions(spark):
+def test_difference_tells_null_from_values(spark):
     schema = "a string, b string"
-    # ('x', NULL) and (NULL, 'x') hash alike because NULL fields are skipped by the hash.
     snapshot = spark.createDataFrame([("x", None), (None, "x"), ("y", "y"), ("y", "y"), (None, None)], schema)
     hist = spark.createDataFrame([(None, "x"), ("y", "y"), ("", None)], schema)
-    with_filter = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist).collect())
-    without = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist, prefilter=False).collect())
-    assert with_filter == without == Counter({("x", None): 1, (None, None): 1})
+    got = Counter(tuple(r) for r in delta.subtract_history(snapshot, hist).collect())
+    assert got == Counter({("x", None): 1, (None, None): 1})
 
 
 def test_union_snapshots_stacks_by_position(spark):

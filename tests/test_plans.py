@@ -26,23 +26,14 @@ def test_snapshot_delta_is_one_hash_aggregation(spark, tables_dir):
     assert p.count("Exchange hashpartitioning(CompanyName") == 1
 
 
-def test_monthly_diff_never_shuffles_the_history(spark, tables_dir):
+def test_monthly_diff_reads_each_side_once(spark, tables_dir):
     stores, _ = history_jobs.backfilled(spark, tables_dir, "plan")
     rows = read_table(spark, tables_dir, "register_rows")
     snap = rows.where(F.col("source_file") == "CompanyRegister-2024-12-01.zip").drop("source_file")
     earlier = history.history_before(spark, stores.history, "2024-12-01")
     p = plan(delta.subtract_history(snap, earlier))
-    # the history is the probe side of a broadcast semi join on the row hash: scanned, never shuffled
-    assert "LeftSemi, BuildRight" in p, p
-    lines = p.splitlines()
-    semi = next(i for i, line in enumerate(lines) if "LeftSemi, BuildRight" in line)
-    probe = []
-    for line in lines[semi + 1:]:
-        if "BroadcastExchange" in line:
-            break
-        probe.append(line)
-    assert any("FileScan parquet" in line for line in probe), probe
-    assert not any("Exchange" in line for line in probe), probe
+    assert p.count("FileScan parquet") == 2, p
+    assert "LeftAnti" in p and "NestedLoop" not in p
     assert "PartitionFilters: [isnotnull(date_sent" in p
 
 

@@ -43,8 +43,9 @@ def _event(i: int, kind: str, minute: int, received_delay_s: int = 2):
 
 def test_copies_across_a_restart_count_once(spark):
     first = [_event(1, "failed", 0), _event(2, "landed", 0), _event(3, "landed", 1), _event(4, "format", 1)]
-    # the second part repeats e2 and e4 exactly (redeliveries) and adds a late event for minute 0
-    second = [first[1], first[3], _event(5, "landed", 0, received_delay_s=3000), _event(6, "failed", 2)]
+    # the second part repeats e2 and e4 exactly (redeliveries) and adds late events, one of them
+    # two hours after events that came later
+    second = [first[1], first[3], _event(5, "landed", 0, received_delay_s=3000), _event(6, "failed", 2), _event(7, "failed", -125)]
     root = scratch_path(spark, "restart")
     source = f"{root}/source"
     starts = {

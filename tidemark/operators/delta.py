@@ -7,8 +7,7 @@ A, B, A adds nothing on its return. Only the very first load keeps repeated rows
 Two ways to compute it:
 
 - one load at a time (:func:`subtract_history`), the monthly job: ``EXCEPT DISTINCT`` of the new
-  snapshot against the stored history, after a hash pre-filter that lets the history be scanned
-  once instead of shuffled;
+  snapshot against the stored history;
 - all loads at once (:func:`first_seen_rows`), for backfills and reports: one aggregation over every
   delivered row, keyed by all columns, that keeps the earliest date of each distinct row. It shuffles
   the data once instead of once per delivery.
@@ -20,9 +19,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.names import snapshot_date_text
+from tidemark.workspace import written
 
 FILE = "source_file"
 DATE = "date_sent"
@@ -59,21 +58,13 @@ def union_snapshots(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b.toDF(*names)), frames[1:], frames[0])
 
 
-# Most distinct snapshot row hashes broadcast to pre-filter the history (8 bytes each).
-MAX_PREFILTER_KEYS = 50_000_000
-
-
-def subtract_history(snapshot: DataFrame, history: DataFrame | None, prefilter: bool = True) -> DataFrame:
+def subtract_history(snapshot: DataFrame, history: DataFrame | None) -> DataFrame:
     """Distinct snapshot rows found nowhere in ``history``; all rows, repeats kept, if there is none.
 
     Columns are aligned by name, and the history must have the snapshot's names and types.
 
-    The history grows with every load while a snapshot stays one delivery, so the history is not
-    shuffled: a 64-bit hash of every distinct snapshot row is broadcast (after a count against
-    ``MAX_PREFILTER_KEYS``), one scan of the history keeps the rows whose hash is among them, and
-    the exact NULL-safe set difference runs against those candidates only. A hash collision can
-    only add a candidate, never lose a match, so the result is exact. Above the bound, the plain
-    ``EXCEPT DISTINCT`` is used, which Catalyst plans as a null-safe anti join.
+    The difference is one null-safe anti join, and NULL equals NULL in it. Spark chooses the join from
+    the measured sizes and splits partitions that are skewed.
     """
     if history is None:
         return snapshot
@@ -85,11 +76,6 @@ def subtract_history(snapshot: DataFrame, history: DataFrame | None, prefilter:
     for a, b in zip(snapshot.schema.fields, hist.schema.fields):
         if a.dataType != b.dataType:
             raise ValueError(f"column {a.name}: snapshot {a.dataType} vs history {b.dataType}")
-    if prefilter:
-        keys = snapshot.select(F.xxhash64(*cols).alias("_h")).distinct()
-        if keys.limit(MAX_PREFILTER_KEYS + 1).count() <= MAX_PREFILTER_KEYS:
-            candidates = hist.join(F.broadcast(keys), F.xxhash64(*[hist[c] for c in cols]) == keys["_h"], "left_semi")
-            return snapshot.subtract(candidates)
     return snapshot.subtract(hist)
 
 
@@ -109,27 +95,18 @@ def snapshot_delta(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     return firsts.join(files.select(file_col, "file_rank"), "file_rank").select(file_col, *cols)
 
 
-# Upper bound on the number of delivered files a manifest may hold (one row per delivery).
-MAX_DELIVERIES = 100_000
-
-
 def delivery_files(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:
     """One row per delivered file: its name and rank in name order, its date and the date's rank,
     whether it is the last-named file of that date (``kept``: a redelivery supersedes the
     original), and whether its date is the first one.
 
-    The manifest has one row per delivery. It is gathered once, with its size checked against
-    ``MAX_DELIVERIES``, and returned as a small local table marked for broadcast, so later joins
-    never shuffle the delivered rows and never rescan them for the file list.
+    The manifest has one row per delivery. It is saved once in the shared folder, so later joins never
+    rescan the delivered rows for the file list, and Spark broadcasts it where its size allows.
     """
-    names = rows.select(file_col).distinct().limit(MAX_DELIVERIES + 1).collect()
-    if len(names) > MAX_DELIVERIES:
-        raise ValueError(f"more than {MAX_DELIVERIES} delivered files")
-    spark = rows.sparkSession
-    local = spark.createDataFrame([(r[0],) for r in names], T.StructType([T.StructField(file_col, T.StringType())]))
+    names = written(rows.select(file_col).distinct(), "deliveries")
     date = snapshot_date_text(file_col, extension)
     checked = F.when(date.isNull(), F.raise_error(F.lit("a delivered file name has no date"))).otherwise(date)
-    files = local.withColumn(DATE, checked)
+    files = names.withColumn(DATE, checked)
     everything = Window.partitionBy()
     files = files.select(
         file_col,
@@ -139,7 +116,7 @@ def delivery_files(rows: DataFrame, file_col: str = FILE, extension: str = "zip"
         F.row_number().over(everything.orderBy(file_col)).alias("file_rank"),
         F.dense_rank().over(everything.orderBy(DATE)).alias("date_rank"),
     )
-    return F.broadcast(files)
+    return written(files, "deliveries")
 
 
 def first_seen_rows(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -> DataFrame:

@@ -78,8 +78,17 @@ NOTIFICATIONS = {
 
 
 def valid_detail(detail: Column) -> Column:
-    """True when the detail text is one complete JSON object."""
-    return detail.isNotNull() & F.json_object_keys(detail).isNotNull() & F.rtrim(detail).endswith("}")
+    """True when the detail text is one complete JSON object, and false for NULL.
+
+    Spark's JSON functions stop reading at the end of the first value. Inside an array and an object
+    of its own the text must be exactly one value. They also read names and values in single quotes,
+    which JSON does not have; outside double quotes no single quote may stand.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), detail, F.lit("]"))) == 1
+    one_member = F.json_object_keys(F.concat(F.lit('{"k":'), detail, F.lit("}"))) == F.array(F.lit("k"))
+    outside = F.regexp_replace(detail, r'"(?:[^"\\]|\\.)*+"', "")
+    valid = one_value & one_member & F.json_object_keys(detail).isNotNull() & ~outside.contains("'")
+    return F.coalesce(valid, F.lit(False))
 
 
 def parsed(events: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions.names import bytes_to_gib
 from tidemark.operators.manifest import dataset_size, filter_feed_files, strictly_named
-from tidemark.workspace import broadcast_if_small
 
 KEYS = ["Correlation_Id", "DataProduct"]
 
@@ -55,7 +54,7 @@ def feed_positions(feeds: DataFrame, ledger: DataFrame) -> DataFrame:
 def next_snapshot(feeds: DataFrame, ledger: DataFrame, listing: DataFrame) -> DataFrame:
     """Per feed: archives named after the last loaded one, and whether exactly one can load next."""
     pos = feed_positions(feeds, ledger).select("feed_name", "latest_file")
-    names = listed_names(listing, feeds).join(broadcast_if_small(pos), "feed_name")
+    names = listed_names(listing, feeds).join(pos, "feed_name")
     newer = F.col("latest_file").isNull() | (F.col("file_name") > F.col("latest_file"))
     per = names.groupBy("feed_name").agg(
         F.count("*").alias("_listed"),
@@ -128,7 +127,7 @@ def ledger_audit(ledger: DataFrame, feeds: DataFrame, listing: DataFrame) -> Dat
 def late_file_report(feeds: DataFrame, ledger: DataFrame, listing: DataFrame) -> DataFrame:
     """Listed archives sorting before the feed's last loaded one that no put ever named."""
     pos = feed_positions(feeds, ledger).where(F.col("latest_file").isNotNull()).select("feed_name", *KEYS, "latest_file")
-    names = listed_names(listing, feeds).join(broadcast_if_small(pos), "feed_name")
+    names = listed_names(listing, feeds).join(pos, "feed_name")
     early = names.where(F.col("file_name") < F.col("latest_file"))
     named = ledger.select(*KEYS, F.col("Latest_File").alias("file_name")).distinct()
     late = early.join(named, KEYS + ["file_name"], "left_anti")
@@ -144,7 +143,7 @@ def load_latency(feeds: DataFrame, ledger: DataFrame, listing: DataFrame) -> Dat
     landed = listed_names(listing, feeds).select("feed_name", "file_name", F.col("modified_at").alias("landed_at"))
     keys = feeds.select("feed_name", *KEYS)
     puts = ledger.groupBy(*KEYS, F.col("Latest_File").alias("file_name")).agg(F.min("written_at").alias("loaded_at"))
-    loads = puts.join(broadcast_if_small(keys), KEYS).select("feed_name", "file_name", "loaded_at")
+    loads = puts.join(keys, KEYS).select("feed_name", "file_name", "loaded_at")
     both = landed.join(loads, ["feed_name", "file_name"])
     hours = (F.unix_micros("loaded_at") - F.unix_micros("landed_at")) / F.lit(3.6e9)
     return both.select("feed_name", "file_name", "landed_at", "loaded_at", hours.cast("double").alias("latency_hours"))

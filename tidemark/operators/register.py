@@ -9,13 +9,10 @@ one row per delivery and is broadcast after a size check.
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.delta import DATE, FILE, data_columns, delivery_files
-from tidemark.workspace import shared_root
 
 KEY = "CompanyNumber"
 STATUS = "CompanyStatus"
@@ -309,52 +306,18 @@ def redelivery_diff(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     return one_side.select(DATE, side.alias("side"), *cols)
 
 
-# Candidate counters kept per partition by the heavy-hitter sketch; the undercount of any key is at
-# most (partition rows) / (TOP_COUNTERS + 1), so the summed estimate errs by at most N / 1001.
-TOP_COUNTERS = 1000
+def heavy_hitters(values: DataFrame, column: str, min_share: float) -> DataFrame:
+    """Keys that hold at least ``min_share`` of all rows, with their share; rows without a key count in the total.
 
-
-def _partition_top_counts(batches, column: str, k: int):
-    counts = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        values = batch.column(column).to_pandas()
-        rows += len(values)
-        counts = counts.add(values.dropna().value_counts(), fill_value=0)
-    top = counts.sort_values(ascending=False, kind="stable").head(k)
-    keys = [str(key) for key in top.index] + [None]
-    ns = [int(n) for n in top.to_numpy()] + [rows]
-    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(ns, pa.int64())], ["key", "n"])
-
-
-def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = TOP_COUNTERS) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, approximately, in one scan.
-
-    Every partition counts its keys and keeps only its ``k`` largest counters (plus its row count),
-    so at most ``k + 1`` rows per partition are shuffled whatever the number of distinct keys. The
-    summed estimate never exceeds the truth and falls short by at most N / (k + 1). A key is reported
-    when its estimate reaches ``min_share`` minus that bound; the reported share adds half the bound.
+    Partial counts reach the shuffle, one per key and task, so a common key costs no more than others.
     """
-    if (k + 1) * min_share < 2:
-        raise ValueError(f"{k} counters cannot separate a {min_share:.2%} share from half of it")
-    partial = values.select(column).mapInArrow(
-        lambda it: _partition_top_counts(it, column, k), "key string, n bigint"
-    )
-    shared_root(values.sparkSession)
-    # Summed per key (at most one row per distinct key) and checkpointed to the shared folder, so
-    # the scan over the data runs once and the total is read back from the small result.
-    summed = partial.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
-    total = summed.where(F.col("key").isNull()).select(F.max("n")).scalar()
-    summed = summed.withColumn("_total", total)
-    slack = 1.0 / (k + 1)
-    share = F.col("n") / F.col("_total")
-    return summed.where(F.col("key").isNotNull() & (share >= F.lit(min_share - slack))).select(
-        F.col("key").alias(column), (share + F.lit(slack / 2)).alias("share_approx")
-    )
+    total = values.select(F.count("*")).scalar()
+    counts = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+    return counts.select(column, (F.col("n") / total).alias("share_approx")).where(F.col("share_approx") >= min_share)
 
 
 def postcode_heavy_hitters_approx(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Postcodes holding at least ``min_share`` of all register rows, by the one-pass sketch."""
+    """Postcodes holding at least ``min_share`` of all register rows, with their share."""
     keyed = rows.select(postcode_key(F.col(POSTCODE)).alias("postcode"))
     return heavy_hitters(keyed, "postcode", min_share)
 

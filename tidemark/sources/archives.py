@@ -35,7 +35,8 @@ _MEMBER_ARROW = pa.schema(
         ("size_bytes", pa.int64()),
     ]
 )
-_FAILURES = (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, zlib.error, NotImplementedError, OSError, ValueError)
+# An encrypted member raises RuntimeError.
+_FAILURES = (RuntimeError, zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, zlib.error, OSError, ValueError)
 
 
 def read_archives(spark: SparkSession, root: str, pattern: str = "*.zip") -> DataFrame:
@@ -105,6 +106,7 @@ _CHUNK_ARROW = pa.schema(
         ("archive_path", pa.string()),
         ("member", pa.string()),
         ("member_key", pa.string()),
+        ("position", pa.int32()),
         ("seq", pa.int64()),
         ("chunk", pa.binary()),
     ]
@@ -117,7 +119,7 @@ def _member_chunks(batches):
             zf = open_zip(content)
             if zf is None:
                 continue
-            for info in zf.infolist():
+            for position, info in enumerate(zf.infolist()):
                 if info.is_dir():
                     continue
                 key = member_key(path, info.filename)
@@ -128,7 +130,7 @@ def _member_chunks(batches):
                         if block or seq == 0:
                             yield pa.RecordBatch.from_pydict(
                                 {"archive_path": [path], "member": [info.filename], "member_key": [key],
-                                 "seq": [seq], "chunk": [block]},
+                                 "position": [position], "seq": [seq], "chunk": [block]},
                                 schema=_CHUNK_ARROW,
                             )
                         if not block:
@@ -140,20 +142,21 @@ def stage_member_bytes(archives: DataFrame, staging_root: str) -> DataFrame:
     """Unpack every file member of every readable archive into a staging table under ``staging_root``.
 
     Members are streamed in chunks inside the task that opened their archive and written by Spark
-    as rows ``(archive_path, member, member_key, seq, chunk)``. The member name is kept as data and
+    as rows ``(archive_path, member, member_key, position, seq, chunk)``. The member name is kept as data and
     never becomes a path, and a member is never replaced by another of the same name. Returns the
     staged table.
     """
     chunks = archives.select("archive_path", "content").mapInArrow(
-        _member_chunks, "archive_path string, member string, member_key string, seq bigint, chunk binary"
+        _member_chunks, "archive_path string, member string, member_key string, position int, seq bigint, chunk binary"
     )
     chunks.write.mode("errorifexists").parquet(staging_root)
     return archives.sparkSession.read.parquet(staging_root)
 
 
 def staged_sizes(staged: DataFrame) -> DataFrame:
-    """Unpacked size of every staged member."""
-    return staged.groupBy("archive_path", "member").agg(F.sum(F.length("chunk")).cast("bigint").alias("size_bytes"))
+    """Unpacked size of every staged member; members of one name stay apart by their position."""
+    sizes = staged.groupBy("archive_path", "member", "position").agg(F.sum(F.length("chunk")).cast("bigint").alias("size_bytes"))
+    return sizes.drop("position")
 
 
 def zip_extract(archives: DataFrame) -> DataFrame:
@@ -294,7 +297,8 @@ def _drift_rows(batches):
                 if info.is_dir() or not is_csv(info.filename):
                     continue
                 try:
-                    header = header_names(decode(zf.read(info)))
+                    with zf.open(info) as member:
+                        header = header_names(decode(member.readline()))
                 except ValueError:
                     header = []
                 values = (path, info.filename, *header_drift_of(header, declared))

@@ -69,7 +69,7 @@ def header_names(text: str) -> list[str]:
 def valid_value(value: str, kind: str) -> bool:
     """Whether a non-empty value parses as its declared type."""
     if kind == "int":
-        return bool(_INT.fullmatch(value)) and -(2**31) <= int(value) <= 2**31 - 1
+        return bool(_INT.fullmatch(value)) and len(value.lstrip("+-0")) <= 10 and -(2**31) <= int(value) <= 2**31 - 1
     if kind == "date":
         if not _DATE.fullmatch(value):
             return False

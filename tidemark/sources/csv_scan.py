@@ -52,7 +52,7 @@ def _stage_lines(batches):
                 key = member_key(path, info.filename)
                 keys, seqs, lines = [], [], []
                 with zf.open(info) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="\n")
                     for seq, line in enumerate(text):
                         keys.append(key)
                         seqs.append(seq)

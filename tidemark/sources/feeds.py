@@ -36,12 +36,10 @@ def parse_declared_columns_text(text: str | None) -> list[tuple[int, str, str]]
     if text is None:
         return None
     try:
-        pairs = json.loads(text, object_pairs_hook=lambda kv: kv)
+        pairs = json.loads(text, object_pairs_hook=tuple)  # an array gives a list
     except (ValueError, TypeError):
         return None
-    if not isinstance(pairs, list) or not all(
-        isinstance(p, tuple) and isinstance(p[1], str) for p in pairs
-    ):
+    if not isinstance(pairs, tuple) or not all(isinstance(value, str) for _, value in pairs):
         return None
     return [(i + 1, k, v) for i, (k, v) in enumerate(pairs)]
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import ancestors
-from tidemark.workspace import broadcast_if_small
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -33,8 +32,8 @@ def objects_under(listing: DataFrame, feeds: DataFrame, prefix_col: str, feed_co
 
     Each path is exploded into its folder prefixes ('a/b/c' gives 'a' and 'a/b'), which turns the
     prefix test into an equality, so the match is an equi-join on the prefix. The feed table holds
-    one row per configured feed and is broadcast after a size check.
+    one row per configured feed, so Spark broadcasts it by its measured size.
     """
     keyed = listing.select("*", F.explode(ancestors("object_path")).alias("_prefix"))
     side = feeds.select(F.col(prefix_col).alias("_prefix"), *feed_cols)
-    return keyed.join(broadcast_if_small(side), "_prefix").drop("_prefix")
+    return keyed.join(side, "_prefix").drop("_prefix")

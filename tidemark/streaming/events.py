@@ -1,9 +1,9 @@
 """Streaming versions of the event rules, alarm windows and landed partitions.
 
-Events arrive as a stream (any source producing the event table's columns, in ``received_at``
-order). Redelivered events are copies of one row, so they share ``received_at``; they are dropped
-with a deduplication keyed by ``(id, received_at)`` whose state a watermark on ``received_at``
-bounds. Counts are kept in the checkpointed state store, so a query restarted from its checkpoint
+Events arrive as a stream, in any order, from any source producing the event table's columns. Only
+the few events that match a rule or name a landed object are kept, and redelivered copies of these
+are dropped by their id. That state has no watermark: an event counts however late it comes, at the
+cost of one remembered id per kept event. Counts are kept in the checkpointed state store, so a query restarted from its checkpoint
 neither loses nor repeats anything.
 
 Aggregations run in update mode with no watermark on event time, since a late event must still
@@ -20,18 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import events as ev
 
-# How long after an event's first delivery a redelivered copy can still arrive.
-REDELIVERY_HORIZON = "1 hour"
-
-
-def deduplicated(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Events with redelivered copies removed; the state is dropped once the watermark passes."""
-    return stream.withWatermark("received_at", horizon).dropDuplicates(["id", "received_at"])
-
-
 def rule_matches(stream: DataFrame, rules: ev.AlarmRules = ev.AlarmRules()) -> DataFrame:
     """Each distinct event labelled by every rule it matches: ``(id, rule, time)``."""
-    return ev.label(deduplicated(stream), rules).select("id", "rule", "time")
+    return ev.label(stream, rules).select("id", "rule", "time").dropDuplicates(["id", "rule"])
 
 
 def alarm_counts(stream: DataFrame, rules: ev.AlarmRules = ev.AlarmRules()) -> DataFrame:
@@ -42,7 +33,7 @@ def alarm_counts(stream: DataFrame, rules: ev.AlarmRules = ev.AlarmRules()) -> D
 
 def landed_counts(stream: DataFrame) -> DataFrame:
     """Running object counts, bytes and arrival times per bucket, feed and date partition."""
-    return ev.summarize_landed(ev.landed_objects(deduplicated(stream)))
+    return ev.summarize_landed(ev.landed_objects(stream).dropDuplicates(["id"]))
 
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch folders, table loading and size-checked broadcasts."""
+"""Session-level helpers: shared scratch folders and table loading."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,11 +47,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the join falls back to a shuffle join
-    (which adaptive execution may still turn into a broadcast from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table under the shared root: made once, of known size, safe from lost executors."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
