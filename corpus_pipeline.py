@@ -13,8 +13,7 @@ from tidemark.llm.near_duplicates import keep_one_of_each_group
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality_rules import keep_good_documents
 from tidemark.llm.suffix_automaton import remove_repeated_passages
-from tidemark.llm.tables import written
-from tidemark.workspace import read_table
+from tidemark.workspace import read_table, written
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
