@@ -191,3 +191,14 @@ def test_encrypted_and_same_named_members(spark):
     want = [("twice.zip", "a.csv", 3), ("twice.zip", "a.csv", 5)]
     assert sorted(map(tuple, archives.staged_sizes(staged).collect())) == want
     assert sorted(map(tuple, archives.zip_extract(blobs).collect())) == want
+
+
+def test_every_rejected_archive_raises_an_event(spark):
+    rows = [(f"{PREFIX}/a.zip", _zip({"a.csv": GOOD})), (f"{PREFIX}/b.zip", b""), ("elsewhere/c.zip", b"x")]
+    blobs = spark.createDataFrame(rows, "archive_path string, content binary")
+    feeds = spark.createDataFrame([("demo", "ingest-demo", PREFIX, COLS)], "feed_name string, Correlation_Id string, source_prefix string, cols string")
+    path = scratch_path(spark, "events")
+    verdicts = {r.archive_path: (r.feed_name, r.accepted) for r in archive_jobs.gate_with_events(blobs, feeds, path).collect()}
+    assert verdicts == {rows[0][0]: ("demo", True), rows[1][0]: ("demo", False), rows[2][0]: (None, False)}
+    events = [r.detail_type for r in spark.read.parquet(path).collect()]
+    assert sorted(events) == ["ingest-demo incorrect file format", "unknown feed incorrect file format"]

@@ -17,7 +17,7 @@ from tidemark.plans.backfill import backfill
 from tidemark.plans.stores import feed_stores
 from tidemark.sources import archives, csv_scan
 from tidemark.sources.feeds import load_feed
-from tidemark.workspace import read_table, scratch_path
+from tidemark.workspace import read_table, scratch_path, written
 
 
 def _blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,8 +42,21 @@ def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accept or reject every delivered archive against its feed's declared columns and types."""
-    return archives.format_gate(_blobs(spark, tables_dir), read_table(spark, tables_dir, "feed_config"))
+    """Accept or reject every delivered archive against its feed's declared columns and types.
+
+    Every rejected archive raises one format event, named for its feed, in a folder of this run.
+    """
+    feeds = read_table(spark, tables_dir, "feed_config")
+    return gate_with_events(_blobs(spark, tables_dir), feeds, scratch_path(spark, "format-events"))
+
+
+def gate_with_events(blobs: DataFrame, feeds: DataFrame, events_path: str) -> DataFrame:
+    """The format gate's verdicts, after writing one format event per rejected archive to ``events_path``."""
+    verdicts = written(archives.format_gate(blobs, feeds), "verdicts")
+    rejected = verdicts.where("NOT accepted").join(feeds.select("feed_name", "Correlation_Id"), "feed_name", "left")
+    name = F.concat(F.coalesce("Correlation_Id", F.lit("unknown feed")), F.lit(" incorrect file format"))
+    archives.format_events(rejected, name).write.parquet(events_path)
+    return verdicts
 
 
 # The smaller feed whose deliveries the archive backfill loads; it has archives at every scale.

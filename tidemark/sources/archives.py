@@ -15,7 +15,7 @@ import zipfile
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.csv_dialect import REASONS, check_member, decode, header_names
@@ -194,10 +194,13 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
 
 
 def archives_with_feed(archives: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Archives joined to the feed whose landing prefix holds them, with its declared columns."""
-    as_objects = archives.withColumnRenamed("archive_path", "object_path")
-    joined = objects_under(as_objects, feeds, "source_prefix", ["feed_name", "cols"])
-    return joined.withColumnRenamed("object_path", "archive_path")
+    """Archives with the feed whose landing prefix holds them and its declared columns, NULL if none does.
+
+    Paths are matched on their own, so the contents are not copied for each folder of a path.
+    """
+    paths = archives.select(F.col("archive_path").alias("object_path")).distinct()
+    matched = objects_under(paths, feeds, "source_prefix", ["feed_name", "cols"])
+    return archives.join(matched.withColumnRenamed("object_path", "archive_path"), "archive_path", "left")
 
 
 GATE_SCHEMA = "archive_path string, feed_name string, accepted boolean, reason string"
@@ -314,13 +317,13 @@ def header_drift(archives: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def format_events(rejected: DataFrame, event_type: str, source: str = "filechecks") -> DataFrame:
+def format_events(rejected: DataFrame, event_type: str | Column, source: str = "filechecks") -> DataFrame:
     """One operational event per rejected archive, shaped like the event table's rows."""
     now = F.current_timestamp()
     return rejected.select(
         F.expr("uuid()").alias("id"),
         now.alias("time"),
-        F.lit(event_type).alias("detail_type"),
+        (F.lit(event_type) if isinstance(event_type, str) else event_type).alias("detail_type"),
         F.lit(source).alias("source"),
         F.lit(None).cast("string").alias("region"),
         F.array().cast("array<string>").alias("resources"),
