@@ -193,23 +193,43 @@ def reverted_rows(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     return back.select(KEY, DATE, "first_seen_date").distinct()
 
 
+def version_positions(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> DataFrame:
+    """Each distinct company row with ``positions``, the sorted snapshots that hold it."""
+    cols = data_columns(rows, file_col)
+    dates = snapshot_dates(files).select(DATE, "position")
+    placed = rows.join(files.where("kept").select(file_col, DATE).join(dates, DATE).drop(DATE), file_col)
+    return placed.groupBy(*cols).agg(F.array_sort(F.collect_set("position")).alias("positions"))
+
+
+def company_validity(rows: DataFrame, file_col: str = FILE) -> DataFrame:
+    """Every version of every company with the dates between which it was valid.
+
+    One row per unbroken run of snapshots that hold a version. ``valid_from`` is the date of the run's
+    first snapshot, ``valid_to`` that of the first one after it, NULL if the run reaches the newest.
+    """
+    files = delivery_files(rows, file_col)
+    held = F.col("positions")
+    begins = F.filter(held, lambda p: ~F.array_contains(held, p - 1))
+    ends = F.filter(held, lambda p: ~F.array_contains(held, p + 1))
+    runs = version_positions(rows, files, file_col).withColumn("_run", F.explode(F.arrays_zip(begins.alias("first"), ends.alias("last"))))
+    dates = snapshot_dates(files)
+    first = dates.select(F.col("position").alias("_first"), F.col(DATE).alias("valid_from"))
+    last = dates.select(F.col("position").alias("_last"), F.col("next_snapshot").alias("valid_to"))
+    runs = runs.join(first, F.col("_run.first") == F.col("_first")).join(last, F.col("_run.last") == F.col("_last"))
+    return runs.select(*data_columns(rows, file_col), "valid_from", "valid_to")
+
+
 def company_timeline(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """Per company: first and last snapshot, snapshots held, gaps between, distinct versions.
 
-    Both counts are taken on top of the company-number partitioning of the versions (by date, then
-    by version), so the only shuffle is the one that built that partitioning.
+    Rows are gathered per version first, with the snapshots that hold it, and then per company, so the
+    wide rows are shuffled once.
     """
-    cols = data_columns(rows, file_col)
     files = delivery_files(rows, file_col)
     dates = snapshot_dates(files)
-    v = company_versions(rows, files, file_col).join(dates.select(DATE, "position"), DATE)
-    held = v.groupBy(KEY, "position").agg(F.lit(1).alias("_one")).groupBy(KEY).agg(
-        F.min("position").alias("_p0"), F.max("position").alias("_p1"), F.count("*").alias("snapshots")
-    )
-    versions = v.groupBy(KEY, F.struct(*cols).alias("_v")).agg(F.lit(1).alias("_one")).groupBy(KEY).agg(
-        F.count("*").alias("versions")
-    )
-    per = held.join(versions, KEY)
+    versions = version_positions(rows, files, file_col).groupBy(KEY).agg(F.count("*").alias("versions"), F.collect_list("positions").alias("held"))
+    held = F.array_distinct(F.flatten("held"))
+    per = versions.select(KEY, "versions", F.array_min(held).alias("_p0"), F.array_max(held).alias("_p1"), F.size(held).alias("snapshots"))
     first = dates.select(F.col("position").alias("_p0"), F.col(DATE).alias("first_date"))
     last = dates.select(F.col("position").alias("_p1"), F.col(DATE).alias("last_date"))
     per = per.join(first, "_p0").join(last, "_p1")

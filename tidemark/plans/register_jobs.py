@@ -339,3 +339,27 @@ def distinct_companies_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 def postcode_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postcodes holding at least 1% of all register rows, by a one-pass sketch."""
     return register.postcode_heavy_hitters_approx(_rows(spark, tables_dir))
+
+
+def company_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every company with the dates between which it was valid."""
+    return register.company_validity(_rows(spark, tables_dir))
+
+
+COMPANY_VALIDITY_SQL = (
+    "WITH"
+    + _KEPT_SQL
+    + """,
+v AS (
+  SELECT DISTINCT k.date_sent, ver
+  FROM register_rows r JOIN kept k USING (source_file), LATERAL (SELECT r.* EXCLUDE (source_file)) ver
+),
+runs AS (
+  SELECT ver, position, position - row_number() OVER (PARTITION BY ver ORDER BY position) AS run
+  FROM v JOIN dates USING (date_sent)
+),
+spans AS (SELECT ver, min(position) AS first, max(position) AS last FROM runs GROUP BY ver, run)
+SELECT unnest(ver), f.date_sent AS valid_from, l.next_snapshot AS valid_to
+FROM spans JOIN dates f ON f.position = spans.first JOIN dates l ON l.position = spans.last
+"""
+)
