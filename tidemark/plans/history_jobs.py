@@ -35,6 +35,14 @@ def backfilled(spark: SparkSession, tables_dir: str, label: str) -> tuple[FeedSt
     return stores, table
 
 
+def stored(spark: SparkSession, tables_dir: str, label: str) -> FeedStores:
+    """A fresh store holding the same history, with no table published over it."""
+    stores, rows = register_stores(spark, tables_dir, label)
+    rows = aligned(rows, stores.feed, keep=[delta.FILE])
+    history.write_partitions(delta.first_seen_rows(rows), stores.history)
+    return stores
+
+
 def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The register's first-seen history built from an empty store, read back."""
     stores, _ = backfilled(spark, tables_dir, "backfill")
@@ -60,7 +68,7 @@ BACKFILL_HISTORY_SQL = _FIRST_SEEN_SQL + "SELECT * FROM stored"
 
 def history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row of the backfilled history, without its partition column."""
-    stores, _ = backfilled(spark, tables_dir, "scan")
+    stores = stored(spark, tables_dir, "scan")
     return history.history_scan(spark, stores.history)
 
 
@@ -69,7 +77,7 @@ HISTORY_SCAN_SQL = _FIRST_SEEN_SQL + "SELECT * EXCLUDE (date_sent) FROM stored"
 
 def history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backfilled history as it stood after the load of 2024-03-01."""
-    stores, _ = backfilled(spark, tables_dir, "as-of")
+    stores = stored(spark, tables_dir, "as-of")
     return history.history_as_of(spark, stores.history, AS_OF_DATE)
 
 
@@ -83,7 +91,7 @@ def partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     that date; the job writes exactly those rows in one dynamic-overwrite write, which replaces
     the 2024 partitions and leaves every earlier partition untouched.
     """
-    stores, _ = backfilled(spark, tables_dir, "overwrite")
+    stores = stored(spark, tables_dir, "overwrite")
     rows = aligned(read_table(spark, tables_dir, "register_rows"), stores.feed, keep=[delta.FILE])
     rows = rows.where(F.col(delta.FILE).contains("-2024-"))
     last = delta.delivery_files(rows).where("kept").select(delta.FILE)
