@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import os
@@ -14,8 +15,6 @@ import pytest
 
 from conftest import tables_root
 from tidemark.plans import archive_jobs
-from tidemark.sources.archives import gate_verdict
-from tidemark.sources.csv_dialect import decode, records
 from tidemark.sources.feeds import parse_declared_columns_text
 
 
@@ -29,33 +28,33 @@ def _typed(value, kind):
     return value
 
 
-def parsed_rows(tables_dir: str, feed_name: str) -> dict[str, list[tuple]]:
-    """Rows of each accepted delivery, parsed by the dialect checker and typed in Python."""
+def parsed_rows(tables_dir: str) -> dict[str, dict[str, list[tuple]]]:
+    """For each feed the rows of each acceptable delivery, parsed and typed in plain Python."""
     con = duckdb.connect()
-    cols = con.execute(f"SELECT cols, source_prefix FROM '{tables_dir}/feed_config.parquet' WHERE feed_name = ?", [feed_name]).fetchone()
-    declared = [(n, t) for _, n, t in parse_declared_columns_text(cols[0])]
-    blobs = con.execute(
-        f"SELECT archive_path, content FROM '{tables_dir}/archive_blobs.parquet' WHERE starts_with(archive_path, ?)",
-        [cols[1] + "/"],
-    ).fetchall()
-    by_file: dict[str, list[tuple]] = {}
-    for path, content in blobs:
-        if gate_verdict(content, declared) is not None:
-            continue
-        name = path.rsplit("/", 1)[1]
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                    continue
-                recs = list(records(decode(zf.read(info))))[1:]
-                by_file.setdefault(name, []).extend(
-                    tuple(_typed(v, k) for v, (_, k) in zip(r, declared)) for r in recs
-                )
-    return by_file
-
-
-def replay(tables_dir: str, feed_name: str) -> Counter:
-    by_file = parsed_rows(tables_dir, feed_name)
+    feeds = con.execute(f"SELECT feed_name, cols, source_prefix FROM '{tables_dir}/feed_config.parquet'").fetchall()
+    blobs = con.execute(f"SELECT archive_path, content FROM '{tables_dir}/archive_blobs.parquet'").fetchall()
+    found: dict[str, dict[str, list[tuple]]] = {}
+    for feed, cols, prefix in feeds:
+        declared = [(n, t) for _, n, t in parse_declared_columns_text(cols)]
+        for path, content in blobs:
+            if not path.startswith(prefix + "/"):
+                continue
+            rows = []
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.filename.lower().endswith(".csv"):
+                            text = io.StringIO(zf.read(info).decode("utf-8-sig"), newline="")
+                            header, *records = csv.reader(text, skipinitialspace=True, strict=True)
+                            assert [h.strip().lower() for h in header] == [n.lower() for n, _ in declared]
+                            rows += [tuple(_typed(v or None, k) for v, (_, k) in zip(r, declared, strict=True)) for r in records]
+            except (AssertionError, ValueError, csv.Error):
+                continue
+            found.setdefault(feed, {})[path.rsplit("/", 1)[1]] = rows
+    return found
+
+
+def replay(by_file: dict[str, list[tuple]]) -> Counter:
     parts: dict[str, list[tuple]] = {}
     for f in sorted(by_file):
         d = re.match(r"^.*-([0-9]{4}-[0-9]{2}-[0-9]{2}).*\.zip", f).group(1)
@@ -64,17 +63,24 @@ def replay(tables_dir: str, feed_name: str) -> Counter:
     return Counter(r + (d,) for d, rs in parts.items() for r in rs)
 
 
+def _text(values) -> tuple:
+    return tuple(None if v is None else str(v) for v in values)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_archive_backfill_equals_replay(spark, scale):
     d = os.path.join(tables_root(), scale)
-    got = archive_jobs.archive_backfill(spark, d)
-    assert got.columns[-1] == "date_sent" and "RegAddress_CareOf" in got.columns
-    assert Counter(tuple(r) for r in got.collect()) == replay(d, archive_jobs.ARCHIVE_FEED)
+    got = Counter((r.feed_name, *(f.value for f in r.fields), r.date_sent) for r in archive_jobs.archive_backfill(spark, d).collect())
+    want = Counter()
+    for feed, by_file in parsed_rows(d).items():
+        want.update({(feed, *_text(row)): n for row, n in replay(by_file).items()})
+    assert got == want and got
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_strict_scan_equals_dialect_reading(spark, scale):
+def test_strict_scan_equals_plain_reading(spark, scale):
     d = os.path.join(tables_root(), scale)
-    got = Counter(tuple(r) for r in archive_jobs.csv_strict_scan(spark, d).collect())
-    want = Counter((f,) + r for f, rows in parsed_rows(d, archive_jobs.ARCHIVE_FEED).items() for r in rows)
-    assert got == want
+    rows = archive_jobs.csv_strict_scan(spark, d).collect()
+    got = Counter((r.feed_name, r.archive_path.rsplit("/", 1)[1], *(f.value or None for f in r.fields)) for r in rows)
+    want = Counter((feed, f, *_text(r)) for feed, files in parsed_rows(d).items() for f, rows in files.items() for r in rows)
+    assert got == want and got

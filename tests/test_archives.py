@@ -13,10 +13,9 @@ import pytest
 from conftest import tables_root
 from tidemark.plans import archive_jobs
 from tidemark.sources import archives
-from tidemark.sources.csv_dialect import check_member, records
+from tidemark.sources.format_gate import checked_deliveries, format_gate
 from tidemark.workspace import scratch_path
 
-DECLARED = [("Name", "string"), ("Number", "int"), ("Since", "date")]
 COLS = '{"Name": "string", "Number": "int", "Since": "date"}'
 PREFIX = "landing/data-ingress/demo"
 
@@ -51,6 +50,12 @@ CASES = {
     "big_int.zip": (_zip({"s.csv": b"Name,Number,Since\na,2147483648,2024-01-01\n"}), "bad_value"),
     "uk_date.zip": (_zip({"s.csv": b"Name,Number,Since\na,1,04/03/2020\n"}), "bad_value"),
     "two_members.zip": (_zip({"a.csv": GOOD, "b.csv": b"Name,Number,Since\na,1,2024-13-01\n"}), "bad_value"),
+    "open_name.zip": (_zip({"s.csv": b'Name,Number,Since\n"open,1,2024-01-01\n'}), "bad_row"),
+    "open_end.zip": (_zip({"s.csv": b'Name,Number,Since\na,1,2024-01-01\nb,2,"'}), "bad_row"),
+    "inch.zip": (_zip({"s.csv": b'Name,Number,Since\na 5" pipe,1,2024-01-01\n'}), None),
+    "latin.zip": (_zip({"s.csv": b"Name,Number,Since\ncaf\xe9,1,2024-01-01\n"}), "bad_row"),
+    "long_int.zip": (_zip({"s.csv": b"Name,Number,Since\na," + b"9" * 5000 + b",2024-01-01\n"}), "bad_value"),
+    "empty_member.zip": (_zip({"s.csv": b""}), "bad_header"),
     "folder.zip": (_zip({"d/a.csv": GOOD}, dirs=("d/",)), None),
 }
 
@@ -63,19 +68,18 @@ def made_up(spark):
     return blobs, feeds
 
 
-def test_records_follow_the_dialect():
-    got = list(records('a, "b ""c""" ,  d  ,""\r\n"x\ny",\n\n'))
-    assert got == [["a", 'b "c"', "d", None], ["x\ny", None]]
-
-
-def test_check_member_reasons():
-    assert check_member(GOOD, DECLARED) is None
-    assert check_member(b'Name,Number,Since\n"open,1,2024-01-01\n', DECLARED) == "bad_row"
+def test_records_follow_the_dialect(spark):
+    text = b'Name,Number,Since\r\na, "12" ,  2024-01-31  \r\n\r\n"b ""c""","",""\r\n" x\ny",,\n'
+    blobs = spark.createDataFrame([(f"{PREFIX}/a.zip", _zip({"a.csv": text}))], "archive_path string, content binary")
+    feeds = spark.createDataFrame([("demo", PREFIX, COLS)], "feed_name string, source_prefix string, cols string")
+    _, rows = checked_deliveries(blobs, feeds)
+    got = [(r.row_number, [v or None for v in r.fields]) for r in rows.orderBy("row_number").collect()]
+    assert got == [(1, ["a", "12", "2024-01-31"]), (2, ['b "c"', None, None]), (3, [" x\ny", None, None])]
 
 
 def test_format_gate_reasons(made_up):
     blobs, feeds = made_up
-    got = {r["archive_path"].rsplit("/", 1)[1]: (r["accepted"], r["reason"]) for r in archives.format_gate(blobs, feeds).collect()}
+    got = {r["archive_path"].rsplit("/", 1)[1]: (r["accepted"], r["reason"]) for r in format_gate(blobs, feeds).collect()}
     want = {name: (reason is None, reason) for name, (_, reason) in CASES.items()}
     assert got == want
 
@@ -191,6 +195,9 @@ def test_encrypted_and_same_named_members(spark):
     want = [("twice.zip", "a.csv", 3), ("twice.zip", "a.csv", 5)]
     assert sorted(map(tuple, archives.staged_sizes(staged).collect())) == want
     assert sorted(map(tuple, archives.zip_extract(blobs).collect())) == want
+    feeds = spark.createDataFrame([("demo", "in", COLS)], "feed_name string, source_prefix string, cols string")
+    reasons = {r.archive_path: r.reason for r in format_gate(blobs, feeds).collect()}
+    assert reasons == {"locked.zip": "not_zip", "twice.zip": "bad_header"}
 
 
 def test_every_rejected_archive_raises_an_event(spark):

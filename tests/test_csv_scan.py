@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import types as T
 
 from tidemark.sources import csv_scan
+from tidemark.sources.feeds import Feed
+from tidemark.sources.format_gate import checked_deliveries
 
 SCHEMA = T.StructType(
     [
@@ -38,36 +40,36 @@ SECOND = b'Company Name,Number,Reg.CareOf\n"C LTD",3,"back\\slash"\n'
 BAD_INT = b'Company Name,Number,Reg.CareOf\n"D LTD","1x","y"\n'
 
 
-def _scratch(spark, label):
-    from tidemark.workspace import scratch_path
+COLS = '{"Company Name": "string", "Number": "int", "Reg.CareOf": "string"}'
+FEED = Feed("demo", "", "", "", "in", "", "", "", "date_sent", (("Company Name", "string"), ("Number", "int"), ("Reg.CareOf", "string")))
 
-    return scratch_path(spark, label)
 
+def _checked(spark, members):
+    blobs = spark.createDataFrame([("in/a.zip", _zip(members))], "archive_path string, content binary")
+    feeds = spark.createDataFrame([("demo", "in", COLS)], "feed_name string, source_prefix string, cols string")
+    verdicts, rows = checked_deliveries(blobs, feeds)
+    return verdicts.first()["reason"], csv_scan.typed_rows(rows.select("fields"), FEED)
 
-def test_staged_members_parse_strictly(spark):
-    blobs = spark.createDataFrame(
-        [("in/a.zip", _zip({"a.csv": GOOD, "b.CSV": SECOND, "../evil.csv": SECOND, "notes.txt": b"x"}))],
-        "archive_path string, content binary",
-    )
-    root = _scratch(spark, "staging")
-    manifest = csv_scan.stage_members(blobs, root).collect()
-    assert sorted(m["member"] for m in manifest) == ["a.csv", "b.CSV"]
-    assert all("evil" not in m["staged_path"] and ".." not in m["staged_path"] for m in manifest)
-    paths = [m["staged_path"] for m in manifest]
-    df = csv_scan.normalize_columns(csv_scan.csv_strict_scan(spark, paths, SCHEMA))
-    csv_scan.force_parse(df)
+
+def test_members_parse_to_declared_types(spark):
+    reason, df = _checked(spark, {"a.csv": GOOD, "b.CSV": SECOND, "notes.txt": b"x"})
+    assert reason is None
     assert df.columns == ["CompanyName", "Number", "Reg_CareOf"]
     got = sorted(tuple(r) for r in df.collect())
     assert got == [('A "B" LTD', 7, "x"), ("C LTD", 3, "back\\slash"), ("MULTI\nLINE LTD", 12, None)]
 
 
-def test_bad_value_fails_the_forced_parse(spark):
-    blobs = spark.createDataFrame([("in/bad.zip", _zip({"bad.csv": BAD_INT}))], "archive_path string, content binary")
-    root = _scratch(spark, "staging-bad")
-    paths = [m["staged_path"] for m in csv_scan.stage_members(blobs, root).collect()]
-    df = csv_scan.csv_strict_scan(spark, paths, SCHEMA)
+def test_rejected_archives_leave_no_rows(spark):
+    for members, reason in (({"a.csv": GOOD, "../evil.csv": SECOND}, "unsafe_member"), ({"a.csv": GOOD, "bad.csv": BAD_INT}, "bad_value")):
+        found, df = _checked(spark, members)
+        assert found == reason and df.count() == 0
+
+
+def test_bad_value_fails_the_forced_parse(spark, tmp_path):
+    (tmp_path / "bad.csv").write_bytes(BAD_INT)
+    df = csv_scan.csv_strict_scan(spark, [str(tmp_path / "bad.csv")], SCHEMA)
     assert df.count() == 1
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST|FAILED_READ"):
         csv_scan.force_parse(df)
 
 

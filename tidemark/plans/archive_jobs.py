@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.names import last_segment
 from tidemark.operators import delta, history
 from tidemark.plans.backfill import backfill
 from tidemark.plans.stores import feed_stores
 from tidemark.sources import archives, csv_scan
-from tidemark.sources.feeds import load_feed
+from tidemark.sources.feeds import Feed, declared_columns, format_event_type
+from tidemark.sources.format_gate import checked_deliveries
 from tidemark.workspace import read_table, scratch_path, written
 
 
@@ -52,71 +52,41 @@ def format_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gate_with_events(blobs: DataFrame, feeds: DataFrame, events_path: str) -> DataFrame:
     """The format gate's verdicts, after writing one format event per rejected archive to ``events_path``."""
-    verdicts = written(archives.format_gate(blobs, feeds), "verdicts")
+    verdicts, _ = checked_deliveries(blobs, feeds)
     rejected = verdicts.where("NOT accepted").join(feeds.select("feed_name", "Correlation_Id"), "feed_name", "left")
-    name = F.concat(F.coalesce("Correlation_Id", F.lit("unknown feed")), F.lit(" incorrect file format"))
-    archives.format_events(rejected, name).write.parquet(events_path)
+    archives.format_events(rejected, format_event_type(F.col("feed_name"), F.col("Correlation_Id"))).write.parquet(events_path)
     return verdicts
 
 
-# The smaller feed whose deliveries the archive backfill loads; it has archives at every scale.
-ARCHIVE_FEED = "thistle_foods_00000"
-
-
-def archive_snapshots(spark: SparkSession, tables_dir: str, feed_name: str, staging_root: str) -> tuple:
-    """Rows of a feed's accepted deliveries, parsed strictly from their staged CSV members.
+def csv_strict_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of every feed's accepted deliveries, parsed by Spark's CSV reader.
 
-    Returns ``(feed, rows)`` where rows carry ``source_file`` (the archive name) and the feed's
-    columns under their stored names and declared types.
+    Feeds differ in columns, so a row's values come as ``fields``, pairs of declared name and text.
     """
     feeds = read_table(spark, tables_dir, "feed_config")
-    feed = load_feed(feeds, feed_name)
-    blobs = _blobs(spark, tables_dir)
-    verdicts = archives.format_gate(blobs, feeds.where(F.col("feed_name") == feed_name))
-    accepted = verdicts.where("accepted").select("archive_path")
-    chosen = blobs.join(accepted, "archive_path", "left_semi").select("archive_path", "content")
-    manifest = csv_scan.stage_members(chosen, staging_root)
-    paths = [r[0] for r in manifest.select("staged_path").distinct().collect()]
-    if not paths:
-        return feed, None
-    parsed = csv_scan.csv_strict_scan(spark, paths, feed.declared_schema)
-    csv_scan.force_parse(parsed)
-    located = parsed.withColumn("staged_path", F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]+$", 1))
-    keyed = manifest.select(
-        F.regexp_extract("staged_path", r"member_key=([0-9a-f]+)$", 1).alias("_key"),
-        last_segment("archive_path").alias(delta.FILE),
-    )
-    located = located.withColumn("_key", F.regexp_extract("staged_path", r"member_key=([0-9a-f]+)$", 1)).drop("staged_path")
-    rows = csv_scan.normalize_columns(located.join(keyed, "_key").drop("_key"))
-    return feed, rows
-
-
-def csv_strict_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of the archive feed's accepted deliveries, parsed strictly by Spark's CSV reader
-    under the feed's declared types, with the archive name it came from."""
-    root = scratch_path(spark, "strict-scan")
-    feed, rows = archive_snapshots(spark, tables_dir, ARCHIVE_FEED, f"{root}/staging")
-    if rows is None:
-        names = [n.replace(" ", "").replace(".", "_") for n, _ in feed.columns]
-        schema = feed.declared_schema
-        fields = [T.StructField(delta.FILE, T.StringType())] + [
-            T.StructField(n, f.dataType) for n, f in zip(names, schema.fields)
-        ]
-        return spark.createDataFrame([], T.StructType(fields))
-    return rows.select(delta.FILE, *[c for c in rows.columns if c != delta.FILE])
+    _, rows = checked_deliveries(_blobs(spark, tables_dir), feeds)
+    names = feeds.select("feed_name", declared_columns("cols")["declared_name"].alias("names"))
+    fields = F.zip_with("names", "fields", lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    return rows.join(names, "feed_name").select("feed_name", "archive_path", "member_key", "row_number", fields.alias("fields"))
 
 
 def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A smaller feed's first-seen history built from its accepted ZIP deliveries.
+    """The first-seen history of every smaller feed, built from its accepted ZIP deliveries.
 
-    The format gate picks the deliveries; their CSV members are staged and parsed by Spark's
-    strict CSV reader under the feed's declared types; the backfill writes, publishes, tags and
-    records them in the ledger; the stored history is read back.
+    The format gate picks and parses the deliveries. Each feed's backfill writes, publishes, tags and
+    records them in the ledger, and the stored histories are read back: ``feed_name``, ``date_sent`` and
+    ``fields``, pairs of stored column name and value as text.
     """
     root = scratch_path(spark, "archive-backfill")
-    feed, rows = archive_snapshots(spark, tables_dir, ARCHIVE_FEED, f"{root}/staging")
-    stores = feed_stores(root, feed)
-    if rows is None:
-        return spark.createDataFrame([], stores.history.stored_schema)
-    backfill(spark, stores, rows)
-    return history.read_history(spark, stores.history)
+    config = read_table(spark, tables_dir, "feed_config")
+    rows = written(checked_deliveries(_blobs(spark, tables_dir), config)[1], "accepted")
+    stored = spark.createDataFrame([], "feed_name string, date_sent string, fields array<struct<name:string,value:string>>")
+    for row in rows.select("feed_name").distinct().join(config, "feed_name").collect():  # settings, one row per feed
+        feed = Feed.from_row(row)
+        own = rows.where(F.col("feed_name") == feed.name).select(last_segment("archive_path").alias(delta.FILE), "fields")
+        stores = feed_stores(f"{root}/{feed.name}", feed)
+        backfill(spark, stores, csv_scan.typed_rows(own, feed))
+        fields = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in feed.stored_columns))
+        kept = history.read_history(spark, stores.history)
+        stored = stored.unionByName(kept.select(F.lit(feed.name).alias("feed_name"), F.col(feed.partition_column).alias("date_sent"), fields.alias("fields")))
+    return stored

@@ -1,10 +1,9 @@
 """The monthly load of one feed from its landing folder, as a scheduled job would run it.
 
 The landing folder is listed with Spark's binary-file source (metadata only). The ledger chooses
-the next archive, and its bytes are read once. The format gate then checks the archive against the
-feed's declared columns; a rejected archive appends one format event and stops the load before
-anything is written. The archive's CSV members are staged under the working root and parsed by
-Spark's strict CSV reader. The load itself then diffs against earlier partitions, writes, publishes,
+the next archive. The format gate opens it where it lies, parses its CSV members once with Spark's CSV
+reader and checks them against the feed's declared columns; a rejected archive appends one format
+event and stops the load before anything is written. The load itself then diffs against earlier partitions, writes, publishes,
 tags and commits.
 
 Run as ``python -m tidemark.plans.monthly --feed-config PATH --feed NAME --landing ROOT --work ROOT``
@@ -15,7 +14,6 @@ from __future__ import annotations
 
 import argparse
 import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,37 +23,32 @@ from tidemark.operators.events import AlarmRules
 from tidemark.plans.ingest import FormatError, LoadResult, ingest_next
 from tidemark.plans.stores import FeedStores, feed_stores
 from tidemark.sources import archives, csv_scan
-from tidemark.sources.feeds import load_feed
+from tidemark.sources.feeds import format_event_type, load_feed
+from tidemark.sources.format_gate import checked_deliveries
 from tidemark.sources.listing import list_objects
 
 
 def archive_loader(
-    spark: SparkSession, stores: FeedStores, landing: DataFrame, feed_row: DataFrame, rules: AlarmRules
+    spark: SparkSession, stores: FeedStores, landing: DataFrame, feed_row: DataFrame
 ) -> Callable[[str], DataFrame]:
     """A function from an archive name to its strictly parsed snapshot, for :func:`ingest_next`.
 
-    ``landing`` is the listing of the landing folder. The archive is found there by name and read
-    as bytes; the gate runs before staging, and a rejection raises :class:`FormatError` after
+    ``landing`` is the listing of the landing folder. The archive is found there by name
+    and goes through the format gate; a rejection raises :class:`FormatError` after
     appending a format event.
     """
     feed = stores.feed
 
     def snapshot_for(name: str) -> DataFrame:
-        paths = landing.where(F.col("object_path").endswith("/" + name)).select("object_path")
-        blobs = spark.read.format("binaryFile").load([r[0] for r in paths.collect()])
-        blobs = blobs.select(F.col("path").alias("archive_path"), "content")
-        verdict = archives.format_gate(blobs, feed_row).collect()
+        delivered = landing.where(F.col("object_path").endswith("/" + name)).select(F.col("object_path").alias("archive_path"))
+        verdicts, rows = checked_deliveries(delivered, feed_row)
+        verdict = verdicts.collect()
         if len(verdict) != 1 or not verdict[0]["accepted"]:
-            rejected = spark.createDataFrame([(name,)], "archive_path string")
-            archives.format_events(rejected, rules.format_event).write.mode("append").parquet(stores.events_path)
+            event = format_event_type(F.col("feed_name"), F.col("Correlation_Id"))
+            archives.format_events(feed_row, event).write.mode("append").parquet(stores.events_path)
             reason = verdict[0]["reason"] if verdict else "not_listed"
             raise FormatError(f"{name} was rejected by the format gate: {reason}")
-        run = uuid.uuid4().hex[:12]
-        staging = f"{stores.history.root.rsplit('/published/', 1)[0]}/staging/{feed.name}/{name}-{run}"
-        manifest = csv_scan.stage_members(blobs, staging)
-        staged = [r[0] for r in manifest.select("staged_path").collect()]
-        parsed = csv_scan.csv_strict_scan(spark, staged, feed.declared_schema)
-        return csv_scan.normalize_columns(parsed)
+        return csv_scan.typed_rows(rows.select("fields"), feed)
 
     return snapshot_for
 
@@ -91,7 +84,7 @@ def run_monthly_load(
     feed_row = feed_config.where(F.col("feed_name") == feed_name).withColumn(
         "source_prefix", F.lit(listed_root(landing, landing_root))
     )
-    snapshot_for = archive_loader(spark, stores, landing, feed_row, rules)
+    snapshot_for = archive_loader(spark, stores, landing, feed_row)
     return ingest_next(
         spark, stores, landing, snapshot_for, catch_up=catch_up, validate=csv_scan.force_parse, rules=rules,
         feeds=feed_row,

@@ -1,24 +1,26 @@
-"""Delivered ZIP archives: what they hold, and whether their CSV members pass the format gate.
+"""Delivered ZIP archives and what they hold.
 
-Archives arrive as rows ``(archive_path, content)``, either from a table of blobs or from
-:func:`read_archives` over a folder. Each archive is opened inside a Spark task (``mapInArrow``),
-so archives are inspected in parallel and no archive passes through the driver. A ZIP cannot be
-split, so one archive is one unit of work. Member names are reported as stored and are never used
-as output paths.
+Archives arrive as rows ``(archive_path, content)`` from a table of blobs, or as ``archive_path``
+alone, and are then read where they lie, piece by piece and at any size. Each archive is opened
+inside a Spark task (``mapInArrow``), so archives are inspected in parallel and no archive passes
+through the driver. A ZIP cannot be split, so one archive is one unit of work. Member names are
+reported as stored and are never used as output paths.
 """
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import io
 import zipfile
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.csv_dialect import REASONS, check_member, decode, header_names
 from tidemark.sources.feeds import parse_declared_columns_text
 from tidemark.sources.listing import objects_under
 
@@ -39,18 +41,12 @@ _MEMBER_ARROW = pa.schema(
 _FAILURES = (RuntimeError, zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, zlib.error, OSError, ValueError)
 
 
-def read_archives(spark: SparkSession, root: str, pattern: str = "*.zip") -> DataFrame:
-    """Archives under ``root`` as ``(archive_path, content)``, read by the binary-file source."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-    return files.load(root).select(F.col("path").alias("archive_path"), "content")
-
-
-def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
+def open_zip(source: bytes | io.IOBase | pa.NativeFile | None) -> zipfile.ZipFile | None:
     """The archive, if it is a complete ZIP whose every member decompresses with a correct CRC."""
-    if not content:
+    if not source:
         return None
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, bytes) else source)
         if zf.testzip() is not None:
             return None
         return zf
@@ -58,6 +54,26 @@ def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
+def archive_columns(archives: DataFrame, *others: str) -> DataFrame:
+    """The columns that :func:`opened` needs, and ``others``."""
+    return archives.select("archive_path", *(c for c in ("content",) if c in archives.columns), *others)
+
+
+def opened(batch: pa.RecordBatch) -> Iterator[tuple[int, str, int | None, zipfile.ZipFile | None]]:
+    """Row number, path, size and open ZIP (None if unreadable) of each archive in a batch.
+
+    Without a column ``content`` an archive is read from the file system that its path names.
+    """
+    for row, path in enumerate(batch.column("archive_path").to_pylist()):
+        if "content" in batch.schema.names:
+            content = batch.column("content")[row].as_py()
+            yield row, path, None if content is None else len(content), open_zip(content)
+        else:
+            system, at = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+            with system.open_input_file(at) as file:
+                yield row, path, file.size(), open_zip(file)
+
+
 def is_unsafe(name: str) -> bool:
     """A member name that could escape the folder it is unpacked into."""
     return ".." in name or name.startswith("/")
@@ -75,9 +91,7 @@ def _member_rows(batches):
             for k, v in zip(out, (path, packed, readable, member, is_dir, size)):
                 out[k].append(v)
 
-        for path, content in zip(batch.column("archive_path").to_pylist(), batch.column("content").to_pylist()):
-            packed = len(content) if content is not None else None
-            zf = open_zip(content)
+        for _, path, packed, zf in opened(batch):
             if zf is None:
                 add(path, packed, False)
                 continue
@@ -91,7 +105,7 @@ def _member_rows(batches):
 
 def zip_members(archives: DataFrame) -> DataFrame:
     """One row per archive entry (folders flagged), or one row per unreadable or empty archive."""
-    return archives.select("archive_path", "content").mapInArrow(_member_rows, MEMBER_SCHEMA)
+    return archive_columns(archives).mapInArrow(_member_rows, MEMBER_SCHEMA)
 
 
 def member_key(archive_path: str, member: str) -> str:
@@ -115,8 +129,7 @@ _CHUNK_ARROW = pa.schema(
 
 def _member_chunks(batches):
     for batch in batches:
-        for path, content in zip(batch.column("archive_path").to_pylist(), batch.column("content").to_pylist()):
-            zf = open_zip(content)
+        for _, path, _, zf in opened(batch):
             if zf is None:
                 continue
             for position, info in enumerate(zf.infolist()):
@@ -146,7 +159,7 @@ def stage_member_bytes(archives: DataFrame, staging_root: str) -> DataFrame:
     never becomes a path, and a member is never replaced by another of the same name. Returns the
     staged table.
     """
-    chunks = archives.select("archive_path", "content").mapInArrow(
+    chunks = archive_columns(archives).mapInArrow(
         _member_chunks, "archive_path string, member string, member_key string, position int, seq bigint, chunk binary"
     )
     chunks.write.mode("errorifexists").parquet(staging_root)
@@ -193,69 +206,16 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
     )
 
 
-def archives_with_feed(archives: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Archives with the feed whose landing prefix holds them and its declared columns, NULL if none does.
+def archives_with_feed(archives: DataFrame, feeds: DataFrame, settings: str = "cols") -> DataFrame:
+    """Archives with the feed whose landing prefix holds them and its ``settings``, NULL if none does.
 
     Paths are matched on their own, so the contents are not copied for each folder of a path.
     """
     paths = archives.select(F.col("archive_path").alias("object_path")).distinct()
-    matched = objects_under(paths, feeds, "source_prefix", ["feed_name", "cols"])
+    matched = objects_under(paths, feeds, "source_prefix", ["feed_name", settings])
     return archives.join(matched.withColumnRenamed("object_path", "archive_path"), "archive_path", "left")
 
 
-GATE_SCHEMA = "archive_path string, feed_name string, accepted boolean, reason string"
-_GATE_ARROW = pa.schema(
-    [("archive_path", pa.string()), ("feed_name", pa.string()), ("accepted", pa.bool_()), ("reason", pa.string())]
-)
-
-
-def gate_verdict(content: bytes | None, declared: list[tuple[str, str]] | None) -> str | None:
-    """The first rejection reason of one archive against its feed's declared columns, or None."""
-    zf = open_zip(content)
-    if zf is None:
-        return "not_zip"
-    infos = zf.infolist()
-    if not infos:
-        return "not_zip"
-    if any(is_unsafe(i.filename) for i in infos):
-        return "unsafe_member"
-    members = [i for i in infos if not i.is_dir() and is_csv(i.filename)]
-    if not members:
-        return "no_csv"
-    if declared is None:
-        return "bad_header"
-    found = [check_member(zf.read(i), declared) for i in members]
-    failed = [r for r in found if r is not None]
-    return min(failed, key=REASONS.index) if failed else None
-
-
-def _gate_rows(batches):
-    for batch in batches:
-        out = {"archive_path": [], "feed_name": [], "accepted": [], "reason": []}
-        cols = zip(
-            batch.column("archive_path").to_pylist(),
-            batch.column("feed_name").to_pylist(),
-            batch.column("content").to_pylist(),
-            batch.column("cols").to_pylist(),
-        )
-        for path, feed, content, declared_text in cols:
-            parsed = parse_declared_columns_text(declared_text)
-            declared = [(n, t) for _, n, t in parsed] if parsed is not None else None
-            reason = gate_verdict(content, declared)
-            out["archive_path"].append(path)
-            out["feed_name"].append(feed)
-            out["accepted"].append(reason is None)
-            out["reason"].append(reason)
-        yield pa.RecordBatch.from_pydict(out, schema=_GATE_ARROW)
-
-
-def format_gate(archives: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Accept or reject every delivered archive against its feed's declared columns and types."""
-    return archives_with_feed(archives, feeds).select("archive_path", "feed_name", "content", "cols").mapInArrow(
-        _gate_rows, GATE_SCHEMA
-    )
-
-
 DRIFT_SCHEMA = (
     "archive_path string, member string, header_columns int, missing int, extra int, reordered boolean, matches boolean"
 )
@@ -285,14 +245,8 @@ def header_drift_of(header: list[str], declared: list[str]) -> tuple[int, int, i
 def _drift_rows(batches):
     for batch in batches:
         out = {k: [] for k in ("archive_path", "member", "header_columns", "missing", "extra", "reordered", "matches")}
-        cols = zip(
-            batch.column("archive_path").to_pylist(),
-            batch.column("content").to_pylist(),
-            batch.column("cols").to_pylist(),
-        )
-        for path, content, declared_text in cols:
-            zf = open_zip(content)
-            parsed = parse_declared_columns_text(declared_text)
+        for row, path, _, zf in opened(batch):
+            parsed = parse_declared_columns_text(batch.column("cols")[row].as_py())
             if zf is None or parsed is None:
                 continue
             declared = [n for _, n, _ in parsed]
@@ -301,8 +255,9 @@ def _drift_rows(batches):
                     continue
                 try:
                     with zf.open(info) as member:
-                        header = header_names(decode(member.readline()))
-                except ValueError:
+                        line = member.readline().decode("utf-8-sig")
+                    header = [name.strip() for name in next(csv.reader([line], skipinitialspace=True), [])]
+                except (ValueError, csv.Error):
                     header = []
                 values = (path, info.filename, *header_drift_of(header, declared))
                 for k, v in zip(out, values):
@@ -312,7 +267,7 @@ def _drift_rows(batches):
 
 def header_drift(archives: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per readable CSV member: header size, missing, extra and reordered names against the feed."""
-    return archives_with_feed(archives, feeds).select("archive_path", "content", "cols").mapInArrow(
+    return archive_columns(archives_with_feed(archives, feeds), "cols").mapInArrow(
         _drift_rows, DRIFT_SCHEMA
     )
 

@@ -1,113 +1,147 @@
-"""Reading delivered CSV strictly with Spark's own CSV reader, and staging archive members for it.
+"""Reading delivered CSV with Spark's own CSV reader.
 
-A delivery's CSV member is unpacked inside a Spark task, streamed line by line, and written by
-Spark into a staging folder of the shared store. Each member gets its own folder, named by a hash
-of archive path and member name. A member's name is never used as a path. The staged files are then
-parsed by Spark's CSV reader under the delivery dialect, with FAILFAST. Parsing is lazy, so
-:func:`force_parse` reads every column of every row before anything is written.
+The CSV members of archives are unpacked inside Spark tasks, streamed line by line, and staged by
+Spark as text files in the shared folder, in one folder per member under one per number of columns.
+Members are named by a hash, so a member's name is never used as a path. Spark's CSV reader then
+parses each group with all columns as text, which keeps bad rows and values for the format gate to
+judge. The result is stored, so that a delivery is parsed once for all that follows.
 """
 
 from __future__ import annotations
 
-import io
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.archives import is_csv, is_unsafe, member_key, open_zip
-from tidemark.sources.feeds import normalize_name
+from tidemark.sources.archives import archive_columns, archives_with_feed, is_csv, is_unsafe, member_key, opened
+from tidemark.sources.feeds import Feed, declared_columns, normalize_name
+from tidemark.workspace import scratch_path, written
 
-# Spark CSV options of the delivery dialect: header checked against the schema by position
-# (ignoring case), doubled quotes, quoted newlines, space outside quotes trimmed, any bad row fails.
+# Spark CSV options of the delivery dialect: doubled quotes, quoted newlines, space outside quotes trimmed.
 DELIVERY_CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
 }
+# The header is checked against the schema by position, ignoring case, and any bad row fails.
+STRICT_CSV_OPTIONS = {**DELIVERY_CSV_OPTIONS, "header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+#: Starts the line put after a member's last one. An unclosed quote swallows it, so where it comes back
+#: as a record of its own, all quotes are closed. A member that isn't UTF-8 goes without it.
+END = "end of "
 _LINES_PER_BATCH = 10_000
-_STAGE_ARROW = pa.schema(
-    [("member_key", pa.string()), ("seq", pa.int64()), ("line", pa.string())]
+_LINES = pa.schema([("width", pa.int32()), ("member_key", pa.string()), ("seq", pa.int64()), ("line", pa.string())])
+_FOUND = pa.schema(
+    [("archive_path", pa.string()), ("feed_name", pa.string()), ("width", pa.int32()), ("reason", pa.string()), ("members", pa.list_(pa.string()))]
 )
 
 
+def _csv_members(batch):
+    """Each archive of a batch: row, ZIP, why it is rejected before its text is read, and CSV members by key."""
+    for row, path, _, zf in opened(batch):
+        infos = zf.infolist() if zf else []
+        feed, reason = batch.column("feed_name")[row].as_py(), None
+        members = {member_key(f"{path}\0{feed}", str(at)): i for at, i in enumerate(infos) if not i.is_dir() and is_csv(i.filename)}
+        if not infos:
+            reason = "not_zip"
+        elif any(is_unsafe(i.filename) for i in infos):
+            reason = "unsafe_member"
+        elif not members:
+            reason = "no_csv"
+        elif not batch.column("width")[row].as_py():
+            reason = "bad_header"
+        yield row, zf, reason, members
+
+
+def _examine(batches):
+    for batch in batches:
+        found = [(reason, None if reason else list(members)) for _, _, reason, members in _csv_members(batch)]
+        kept = [batch.column(c) for c in ("archive_path", "feed_name", "width")]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array([r for r, _ in found], pa.string()), pa.array([m for _, m in found], pa.list_(pa.string()))], schema=_FOUND)
+
+
+def _member_lines(member, key: str):
+    clean = True
+    for seq, line in enumerate(member):
+        try:
+            text = line.decode("utf-8" if seq else "utf-8-sig")
+        except UnicodeDecodeError:
+            clean, text = False, line.decode("utf-8", "replace")
+        yield text.removesuffix("\n")
+    yield END + key if clean else ""
+
+
 def _stage_lines(batches):
     for batch in batches:
-        paths = batch.column("archive_path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            zf = open_zip(content)
-            if zf is None:
-                continue
-            for info in zf.infolist():
-                if info.is_dir() or not is_csv(info.filename) or is_unsafe(info.filename):
-                    continue
-                key = member_key(path, info.filename)
-                keys, seqs, lines = [], [], []
-                with zf.open(info) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="\n")
-                    for seq, line in enumerate(text):
-                        keys.append(key)
-                        seqs.append(seq)
-                        lines.append(line[:-1] if line.endswith("\n") else line)
-                        if len(lines) >= _LINES_PER_BATCH:
-                            yield pa.RecordBatch.from_pydict(
-                                {"member_key": keys, "seq": seqs, "line": lines}, schema=_STAGE_ARROW
-                            )
-                            keys, seqs, lines = [], [], []
-                if lines:
-                    yield pa.RecordBatch.from_pydict({"member_key": keys, "seq": seqs, "line": lines}, schema=_STAGE_ARROW)
-
-
-def stage_members(archives: DataFrame, staging_root: str) -> DataFrame:
-    """Unpack every safe CSV member of ``(archive_path, content)`` rows under ``staging_root``,
-    a folder that must not exist yet.
-
-    All lines of one member come from the task that opened its archive. They are sorted there by
-    their position and written as one text file in the member's own folder. Returns a manifest
-    ``(archive_path, member, staged_path)``.
+        for row, zf, reason, members in _csv_members(batch):
+            width = batch.column("width")[row].as_py()
+            for key, info in {} if reason else members.items():
+                with zf.open(info) as member:
+                    lines = []
+                    for seq, line in enumerate(_member_lines(member, key)):
+                        lines.append((width, key, seq, line))
+                        if len(lines) == _LINES_PER_BATCH:
+                            yield _line_batch(lines)
+                            lines = []
+                    if lines:
+                        yield _line_batch(lines)
+
+
+def _line_batch(lines: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*lines), _LINES)], schema=_LINES)
+
+
+def read_as_text(spark: SparkSession, root: str, width: int) -> DataFrame:
+    """All records of the members staged under ``root``, headers too, as ``width`` text columns.
+
+    Columns: ``member_key``, ``row`` (rising within a member), ``fields`` and ``broken``, the raw record
+    where it has another number of fields.
     """
-    lines = archives.select("archive_path", "content").mapInArrow(_stage_lines, "member_key string, seq bigint, line string")
-    (
-        lines.sortWithinPartitions("member_key", "seq")
-        .select("member_key", "line")
-        .write.mode("errorifexists")
-        .partitionBy("member_key")
-        .text(staging_root)
-    )
-    return staged_manifest(archives, staging_root)
-
-
-def _manifest_rows(batches):
-    for batch in batches:
-        out = {"archive_path": [], "member": [], "member_key": []}
-        for path, content in zip(batch.column("archive_path").to_pylist(), batch.column("content").to_pylist()):
-            zf = open_zip(content)
-            if zf is None:
-                continue
-            for info in zf.infolist():
-                if not info.is_dir() and is_csv(info.filename) and not is_unsafe(info.filename):
-                    out["archive_path"].append(path)
-                    out["member"].append(info.filename)
-                    out["member_key"].append(member_key(path, info.filename))
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(k, pa.string()) for k in out]))
-
-
-def staged_manifest(archives: DataFrame, staging_root: str) -> DataFrame:
-    """Where each safe CSV member of the archives is (or will be) staged."""
-    names = archives.select("archive_path", "content").mapInArrow(
-        _manifest_rows, "archive_path string, member string, member_key string"
-    )
-    return names.select(
-        "archive_path", "member", F.concat(F.lit(f"{staging_root}/member_key="), "member_key").alias("staged_path")
-    )
+    names = [f"c{i}" for i in range(width)]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "broken", "member_key"]])
+    options = {**DELIVERY_CSV_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"}
+    read = spark.read.schema(schema).options(**options).csv(root)
+    return read.select("member_key", F.monotonically_increasing_id().alias("row"), F.array(*names).alias("fields"), "broken")
+
+
+def parse_deliveries(archives: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unpack and parse the CSV members of all archives, each as wide as its feed declares.
+
+    Returns two stored tables. The first has a row per archive (whose paths must differ) and feed:
+    ``archive_path``, ``feed_name``, ``declared`` columns, ``reason`` if it is rejected before its text is
+    read, else the keys of its ``members``. The second holds their records as :func:`read_as_text` gives them.
+    """
+    spark = archives.sparkSession
+    feeds = feeds.select("feed_name", "source_prefix", declared_columns("cols").alias("declared"))
+    sized = archives_with_feed(archives, feeds.withColumn("width", F.size("declared")), "width")
+    sized = archive_columns(sized, "feed_name", F.when(F.col("width") > 0, F.col("width")).alias("width"))
+    found = written(sized.mapInArrow(_examine, "archive_path string, feed_name string, width int, reason string, members array<string>"), "archives")
+    root = scratch_path(spark, "members")
+    lines = sized.mapInArrow(_stage_lines, "width int, member_key string, seq bigint, line string")
+    # All lines of a member come from one task, which writes them in order to one file.
+    lines.sortWithinPartitions("width", "member_key", "seq").drop("seq").write.partitionBy("width", "member_key").text(root)
+    widths = [r[0] for r in found.where("reason IS NULL").select("width").distinct().collect()]
+    none = spark.createDataFrame([], "member_key string, row bigint, fields array<string>, broken string")
+    rows = reduce(DataFrame.unionByName, [read_as_text(spark, f"{root}/width={w}", w) for w in sorted(widths)] or [none])
+    found = found.join(feeds.select("feed_name", "declared"), "feed_name", "left").drop("width")
+    return found, written(rows, "records")
+
+
+def is_end(fields: Column, key: Column) -> Column:
+    """Whether a record is the line that was put after a member's last one."""
+    return F.coalesce(fields[0] == F.concat(F.lit(END), key), F.lit(False))
+
+
+def typed_rows(records: DataFrame, feed: Feed) -> DataFrame:
+    """The ``fields`` of accepted records as the feed's columns, with stored names and declared types."""
+    kinds = [f.dataType for f in feed.declared_schema]
+    columns = [F.col("fields")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(zip(feed.stored_columns, kinds))]
+    return records.select(*(c for c in records.columns if c != "fields"), *columns)
 
 
 def csv_strict_scan(
@@ -118,7 +152,7 @@ def csv_strict_scan(
     A file read with quoted newlines allowed is parsed by a single task. A feed whose values never
     hold a newline can pass ``multiline=False``, and then each large file is split across tasks.
     """
-    options = dict(DELIVERY_CSV_OPTIONS, multiLine=str(multiline).lower())
+    options = dict(STRICT_CSV_OPTIONS, multiLine=str(multiline).lower())
     return spark.read.schema(schema).options(**options).csv(paths)
 
 

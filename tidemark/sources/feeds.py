@@ -67,6 +67,12 @@ def normalized_name_col(name: Column) -> Column:
     return F.replace(F.replace(name, F.lit(" "), F.lit("")), F.lit("."), F.lit("_"))
 
 
+def format_event_type(feed_name: Column, correlation_id: Column) -> Column:
+    """The type of the event that a feed's rejected delivery raises."""
+    subject = F.when(feed_name == "companies", "REGISTER").otherwise(F.coalesce(correlation_id, F.lit("unknown feed")))
+    return F.concat(subject, F.lit(" incorrect file format"))
+
+
 @dataclass(frozen=True)
 class Feed:
     """One configured feed of dated snapshot deliveries."""
