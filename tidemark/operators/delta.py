@@ -162,10 +162,9 @@ def delta_stats(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -
         F.sum(written).alias("new_rows"),
         F.coalesce(F.sum(stored), F.lit(0)).alias("_stored"),
     )
-    per_date = per_file.groupBy(DATE).agg(F.sum("_stored").alias("_stored"))
-    before = Window.orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
-    per_date = per_date.select(DATE, F.coalesce(F.sum("_stored").over(before), F.lit(0)).alias("history_rows"))
-    out = per_file.drop("_stored").join(per_date, DATE)
+    # One row per file from here on. The running total includes the file's own date, which is taken off.
+    upto, own = F.sum("_stored").over(Window.orderBy(DATE)), F.sum("_stored").over(Window.partitionBy(DATE))
+    out = per_file.withColumn("history_rows", upto - own)
     return out.select(
         file_col,
         DATE,

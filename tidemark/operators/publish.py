@@ -75,19 +75,12 @@ def table_shape_check(
     row count. ``expected_rows`` has columns ``(date_sent, expected)``."""
     actual = partition_row_count(table, partition_column).withColumnRenamed("row_count", "actual")
     both = expected_rows.join(actual, partition_column, "full")
-    rows = both.select(
-        F.lit("row_count").alias("check"),
-        F.col(partition_column).alias("date_sent"),
-        F.col("expected").cast("bigint").alias("expected"),
-        F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"),
+    check = lambda name, expected, actual: F.struct(F.lit(name).alias("check"), expected.cast("bigint").alias("expected"), actual.cast("bigint").alias("actual"))
+    checks = F.array(
+        check("column_count", F.lit(expected_columns), F.lit(len(table.columns))),
+        check("row_count", F.col("expected"), F.coalesce("actual", F.lit(0))),
     )
-    cols = both.select(
-        F.lit("column_count").alias("check"),
-        F.col(partition_column).alias("date_sent"),
-        F.lit(expected_columns).cast("bigint").alias("expected"),
-        F.lit(len(table.columns)).cast("bigint").alias("actual"),
-    )
-    out = cols.unionByName(rows)
+    out = both.select(F.col(partition_column).alias("date_sent"), F.inline(checks)).select("check", "date_sent", "expected", "actual")
     return out.withColumn("passed", F.col("expected").eqNullSafe(F.col("actual")))
 
 

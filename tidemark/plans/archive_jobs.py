@@ -7,11 +7,14 @@ the tests, and with a plain replay of the loads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import last_segment
 from tidemark.operators import delta, history
+from tidemark.operators.events import utc_month
 from tidemark.plans.backfill import backfill
 from tidemark.plans.stores import feed_stores
 from tidemark.sources import archives, csv_scan
@@ -58,6 +61,36 @@ def gate_with_events(blobs: DataFrame, feeds: DataFrame, events_path: str) -> Da
     return verdicts
 
 
+def format_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and month, its rejected deliveries with the reasons, and the format events raised for it.
+
+    Counts every archive that lies under a feed's prefix, resent ones and the register's volumes included.
+    Months without a rejection or an event are left out.
+    """
+    feeds = read_table(spark, tables_dir, "feed_config")
+    tables = [read_table(spark, tables_dir, t).select("archive_path", "content") for t in ("archive_blobs", "resent_archives", "register_volumes")]
+    # Each table goes through the gate by itself, as an archive may lie in several under one path.
+    verdicts = reduce(DataFrame.unionByName, [checked_deliveries(t, feeds)[0] for t in tables])
+    return format_report(verdicts, read_table(spark, tables_dir, "pipeline_events"), feeds)
+
+
+def format_report(verdicts: DataFrame, events: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The report of :func:`format_event_report` from the gate's verdicts and the operational events."""
+    month = F.nullif(F.regexp_extract("archive_path", r"(?s)^.*-([0-9]{4}-[0-9]{2})-[0-9]{2}.*\.zip", 1), F.lit(""))
+    one, none = F.lit(1).alias("deliveries"), F.lit(0).alias("deliveries")
+    delivered = verdicts.where("feed_name IS NOT NULL").select("feed_name", month.alias("month"), one, "reason", F.lit(0).alias("events"))
+    types = feeds.select("feed_name", format_event_type(F.col("feed_name"), F.col("Correlation_Id")).alias("detail_type"))
+    raised = events.join(types, "detail_type").dropDuplicates(["feed_name", "id"])
+    raised = raised.select("feed_name", utc_month(F.col("time")).alias("month"), none, F.lit(None).cast("string").alias("reason"), F.lit(1).alias("events"))
+    report = delivered.unionByName(raised).groupBy("feed_name", "month").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("reason").alias("rejected"),
+        F.sort_array(F.collect_set("reason")).alias("reasons"),
+        F.sum("events").alias("format_events"),
+    )
+    return report.where("rejected > 0 OR format_events > 0")
+
+
 def csv_strict_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of every feed's accepted deliveries, parsed by Spark's CSV reader.
 

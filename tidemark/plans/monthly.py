@@ -103,7 +103,7 @@ def main() -> None:
     results = run_monthly_load(
         spark, spark.read.parquet(args.feed_config), args.feed, args.landing, args.work, args.catch_up
     )
-    print(json.dumps([r.__dict__ for r in results]))
+    print(json.dumps([r.__dict__ | {"smaller_than_history": r.smaller_than_history} for r in results]))
 
 
 if __name__ == "__main__":

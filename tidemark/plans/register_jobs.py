@@ -63,13 +63,12 @@ FROM register_rows
 def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All delivered snapshots stacked by column position, every row kept.
 
-    The table already holds every delivered file's rows stacked, so the list of frames is that one
-    frame, with the register's columns taken by position. Splitting it per file only to stack the
-    pieces again would scan the table once per delivery; frames read separately (for instance
-    staged CSV members) are stacked by the same operator.
+    Each delivered file is one frame, read with a filter on its name that reaches the scan. A table
+    without deliveries is an error.
     """
     rows = _rows(spark, tables_dir)
-    return delta.union_snapshots([rows.select(*delta.data_columns(rows))])
+    files = [r[0] for r in rows.select(delta.FILE).distinct().orderBy(delta.FILE).collect()]  # one name per delivery
+    return delta.union_snapshots([rows.where(F.col(delta.FILE) == f).select(*delta.data_columns(rows)) for f in files])
 
 
 UNION_SNAPSHOTS_SQL = "SELECT * EXCLUDE (source_file) FROM register_rows"
