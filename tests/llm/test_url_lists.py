@@ -25,3 +25,11 @@ def test_entries_in_force(spark):
     assert all(r.blocked == (r.category is not None) for r in rows.values())
     assert len(rows) == len(cases) + 1
     assert judge_captures(captures.limit(0), spark.createDataFrame([], "entry string, category string, action string, at timestamp")).collect() == []
+
+
+def test_entries_of_any_depth(spark):
+    at = datetime(2024, 1, 1)
+    log = spark.createDataFrame([("deep.example/a/b/c/d/e", "x", "add", at)], "entry string, category string, action string, at timestamp")
+    urls = ["http://deep.example/a/b/c/d/e", "http://deep.example/a/b/c/d/e/f/g?q", "http://deep.example/a/b/c/d", "http://deep.example/a/b/c/d/else", "http://deep.example"]
+    captures = spark.createDataFrame([(i, url, at) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id for r in judge_captures(captures, log).collect() if r.blocked} == {0, 1}

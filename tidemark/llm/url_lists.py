@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Path segments that an entry can name.
-PATH_DEPTH = 3
-
 
 def validity(log: DataFrame) -> DataFrame:
     """``entry``, ``category``, ``valid_from`` and ``valid_to`` from a log of ``entry``, ``category``, ``action``, ``at``.
@@ -38,15 +35,17 @@ def normal_entry(entry: Column) -> Column:
     return F.concat(F.regexp_replace(F.lower(F.trim(host)), r"\.+$", ""), F.regexp_replace(path, r"/+$", ""))
 
 
-def covering_entries(url: Column) -> Column:
-    """All entries that would cover ``url``: its host, the domains above it, and its host with each start of its path."""
+def covering_entries(url: Column, depth: Column) -> Column:
+    """All entries that would cover ``url``: its host, the domains above it, and its host with each start of its path.
+
+    ``depth`` is the most path segments that an entry names; longer starts are left out.
+    """
     host = _host(url)
     labels = F.split(host, r"\.")
     count = F.size(labels)
     domains = F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(labels, i, count), "."))
-    path = F.filter(F.split(F.regexp_extract(url, r"//[^/?#]*/([^?#]*)", 1), "/"), lambda s: s != "")
-    starts = F.transform(F.sequence(F.lit(1), F.lit(PATH_DEPTH)), lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, 1, i), "/")))
-    starts = F.slice(starts, 1, F.least(F.size(path), F.lit(PATH_DEPTH)))
+    path = F.slice(F.filter(F.split(F.regexp_extract(url, r"//[^/?#]*/([^?#]*)", 1), "/"), lambda s: s != ""), 1, depth)
+    starts = F.transform(path, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, 1, i + 1), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, starts)))
 
 
@@ -58,7 +57,9 @@ def judge_captures(captures: DataFrame, log: DataFrame) -> DataFrame:
     values come as one. Lookups run once per host, path start and time, however often they occur.
     """
     captures = captures.select("page_id", "url", "fetched_at")
-    keys = captures.select("url", "fetched_at").distinct().withColumn("covering", F.explode(covering_entries(F.col("url"))))
+    depth = log.agg(F.max(F.regexp_count(normal_entry(F.col("entry")), F.lit("/"))).alias("depth"))
+    keys = captures.select("url", "fetched_at").distinct().crossJoin(depth)
+    keys = keys.select("url", "fetched_at", F.explode(covering_entries(F.col("url"), F.col("depth"))).alias("covering"))
     intervals = validity(log)
     inside = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     hits = keys.join(intervals, (keys["covering"] == intervals["entry"]) & inside)
