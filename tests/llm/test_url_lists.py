@@ -33,3 +33,11 @@ def test_entries_of_any_depth(spark):
     urls = ["http://deep.example/a/b/c/d/e", "http://deep.example/a/b/c/d/e/f/g?q", "http://deep.example/a/b/c/d", "http://deep.example/a/b/c/d/else", "http://deep.example"]
     captures = spark.createDataFrame([(i, url, at) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
     assert {r.page_id for r in judge_captures(captures, log).collect() if r.blocked} == {0, 1}
+
+
+def test_entry_in_two_categories(spark):
+    day = lambda n: datetime(2024, 1, n)
+    log = [("two.example", "spam", "add", day(1)), ("two.example", "malware", "add", day(3)), ("two.example", "spam", "remove", day(5)), ("two.example", "malware", "remove", day(7))]
+    log = spark.createDataFrame(log, "entry string, category string, action string, at timestamp")
+    captures = spark.createDataFrame([(n, "http://two.example/", day(n)) for n in (2, 4, 6, 8)], "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id: r.category for r in judge_captures(captures, log).collect()} == {2: "spam", 4: "malware", 6: "malware", 8: None}

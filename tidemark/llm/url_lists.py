@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 def validity(log: DataFrame) -> DataFrame:
     """``entry``, ``category``, ``valid_from`` and ``valid_to`` from a log of ``entry``, ``category``, ``action``, ``at``.
 
-    ``action`` is ``add`` or ``remove``. An entry is in force from an ``add`` until its next ``remove``,
-    in one ``category`` at a time; ``valid_to`` is null while it lasts. Of rows with one time the ``remove``
-    counts last. Rows with a null entry or time, or another action, have no effect.
+    ``action`` is ``add`` or ``remove``. An entry is in force in a ``category`` from an ``add`` until the next
+    ``remove`` from that category, and can be in several at a time; ``valid_to`` is null while it lasts. Of rows
+    with one time the ``remove`` counts last. Rows with a null entry or time, or another action, have no effect.
     """
     log = log.where("entry IS NOT NULL AND at IS NOT NULL AND action IN ('add', 'remove')").select(normal_entry(F.col("entry")).alias("entry"), "category", "action", "at").distinct()
-    order = Window.partitionBy("entry").orderBy("at", "action", "category")
+    order = Window.partitionBy("entry", "category").orderBy("at", "action")
     steps = log.withColumn("valid_to", F.lead("at").over(order))
     return steps.where("action = 'add' AND (valid_to IS NULL OR valid_to > at)").select("entry", "category", F.col("at").alias("valid_from"), "valid_to")
 
