@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tidemark.llm.suffix_array import maximal_repeats, remove_repeated_bytes
+from tidemark.llm.suffix_array import match_by_suffix_array, maximal_repeats, remove_repeated_bytes
 from tidemark.llm.suffix_automaton import SuffixAutomaton, remove_repeated_passages
 
 
@@ -102,6 +103,22 @@ def test_groups_hold_all_occurrences(spark):
             assert all(all(covered[doc][i : i + 30]) for doc, i in places)
 
 
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_removed_bytes_come_from_the_groups(letters):
+    """Each start is cut by the longest repeat that begins there and that a smaller document has."""
+    rng = np.random.default_rng(letters)
+    sizes = rng.integers(4, 60, 50)
+    docs = np.sort(rng.integers(0, 30, 50))
+    bucket = rng.integers(0, letters, sizes.sum()).astype(np.uint8), np.append(0, np.cumsum(sizes)), docs, np.zeros(50, bool)
+    longest: dict[tuple, tuple] = {}
+    for segment, start, *repeat in zip(*(x.tolist() for x in match_by_suffix_array(4, True)(*bucket)), strict=True):
+        if repeat[-1] < docs[segment]:
+            longest[segment, start] = max(longest.get((segment, start), (0,)), tuple(repeat))
+    removed = list(zip(*(x.tolist() for x in match_by_suffix_array(4, False)(*bucket)), strict=True))
+    assert removed
+    assert sorted(removed) == sorted((*at, *repeat) for at, repeat in longest.items())
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 def test_odd_rows(spark, remove):
     """Nulls, equal ids, and other columns stay; nothing is removed from equal ids."""

@@ -64,32 +64,42 @@ def prefix_intervals(common: list[int], least: int) -> Iterator[tuple[int, int,
             stack.append((length, first))
 
 
-def longest_in_earlier(common: list[int], docs: list[int], least: int) -> np.ndarray:
-    """For each sorted suffix the longest prefix, of ``least`` or more, that a smaller document has too; else 0.
-
-    Walks the tree of prefix intervals from the leaves up. A node keeps only its smallest document's
-    suffixes open; the others have found their answer, so the work doesn't grow with the tree's depth.
+def least_within(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The smallest of ``values[first[i]:end[i]]`` for each i; the work doesn't grow with their overlap."""
+    least = np.empty(len(first), values.dtype)
+    power = np.frexp((end - first).astype(np.float64))[1] - 1
+    for k in range(power.max(initial=-1) + 1):  # values[i] is now the smallest of the 2^k from i on
+        at = np.flatnonzero(power == k)
+        least[at] = np.minimum(values[first[at]], values[end[at] - (1 << k)])
+        values = np.minimum(values[: -(1 << k)], values[1 << k :])
+    return least
+
+
+def longest_with_earlier(first: np.ndarray, end: np.ndarray, least: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each sorted suffix the innermost interval that holds it and a smaller document's suffix; else -1.
+
+    ``least`` has each interval's smallest document. Intervals come with the inner ones first, as
+    ``prefix_intervals`` gives them. Going outwards, an interval's smallest document can only fall, so
+    steps of halving width find the place, and the work hardly grows with the tree's depth.
     """
-    longest = np.zeros(len(docs), np.int64)
-
-    def joined(length: int, doc: int, waiting: list[int], other: int, more: list[int]) -> tuple[int, int, list[int]]:
-        if other == doc:
-            small, large = sorted((waiting, more), key=len)
-            large.extend(small)
-            return length, doc, large
-        longest[more if other > doc else waiting] = length
-        return (length, doc, waiting) if other > doc else (length, other, more)
-
-    stack: list[tuple[int, int, list[int]]] = []
-    for i, length in enumerate([*common[1:], 0][: len(docs)]):
-        doc, waiting = docs[i], [i]
-        while stack and stack[-1][0] > length:
-            _, doc, waiting = joined(*stack.pop(), doc, waiting)
-        if stack and stack[-1][0] == length:
-            stack.append(joined(*stack.pop(), doc, waiting))
-        elif length >= least:
-            stack.append((length, doc, waiting))
-    return longest
+    root = len(first)
+    first, end, least = np.append(first, 0), np.append(end, len(docs)), np.append(least, np.iinfo(np.int64).min)
+    outer, inside = np.full(root + 1, root), []
+    begins = first.tolist()
+    for node, begin in enumerate(begins):
+        while inside and begins[inside[-1]] >= begin:
+            outer[inside.pop()] = node
+        inside.append(node)
+    steps = [outer]
+    while (steps[-1] != root).any():
+        steps.append(steps[-1][steps[-1]])
+    at = np.arange(len(docs))
+    node = np.searchsorted(end, at, side="right")
+    too_far_in = lambda node: (first[node] > at) | (least[node] >= docs)
+    for step in reversed(steps):
+        node = np.where(too_far_in(step[node]), step[node], node)
+    node = np.where(too_far_in(node), outer[node], node)
+    return np.where(node == root, -1, node)
 
 
 def match_by_suffix_array(length: int, all_groups: bool):
@@ -97,7 +107,7 @@ def match_by_suffix_array(length: int, all_groups: bool):
 
     It takes the segments' bytes and offsets, the smallest document that holds each, and whether
     several documents do; such a segment is a repeat as a whole. Without ``all_groups`` it gives each
-    suffix only its longest prefix that a smaller document has.
+    suffix only with the longest of its repeats that a smaller document has.
     """
 
     def match(codes: np.ndarray, offsets: np.ndarray, first_doc: np.ndarray, several: np.ndarray) -> Stretches:
@@ -121,21 +131,21 @@ def match_by_suffix_array(length: int, all_groups: bool):
         if len(starts):
             order, common = suffix_array(codes, offsets[segment + 1], starts, heads, length)
             starts, heads, segment, left = starts[order], heads[order], segment[order], left[order]
-        if len(starts) and not all_groups:
-            longest = longest_in_earlier(common.tolist(), first_doc[segment].tolist(), length)
-            start, earlier = starts - offsets[segment], np.full(len(starts), np.iinfo(np.int64).min)
-            out.append(np.stack([segment, start, start + longest, heads.view(np.int64), earlier])[:, longest > 0])
-        elif len(starts):
-            tree = np.array(list(prefix_intervals(common.tolist(), length)), np.int64).reshape(-1, 3)
-            within = lambda f, x: f.reduceat(np.append(x, x[-1]), tree[:, 1:].ravel())[::2] if len(tree) else tree[:, 0]
-            tree = tree[within(np.minimum, left) != within(np.maximum, left)]
-            least = within(np.minimum, first_doc[segment])
-            size, first, end = tree.T
-            times = end - first
-            node = np.repeat(np.arange(len(tree)), times)
-            at = np.arange(len(node)) - np.repeat(np.cumsum(times) - times, times) + first[node]
+            docs = first_doc[segment]
+            size, first, end = np.array(list(prefix_intervals(common.tolist(), length)), np.int64).reshape(-1, 3).T
+            maximal = least_within(left, first, end) != -least_within(-left, first, end)
+            size, first, end = size[maximal], first[maximal], end[maximal]
+            least = least_within(docs, first, end)
+            if all_groups:
+                times = end - first
+                node = np.repeat(np.arange(len(size)), times)
+                at = np.arange(len(node)) - np.repeat(np.cumsum(times) - times, times) + first[node]
+            else:
+                node = longest_with_earlier(first, end, least, docs)
+                at = np.flatnonzero(node >= 0)
+                node = node[at]
             start = starts[at] - offsets[segment[at]]
-            out.append(np.stack([segment[at], start, start + size[node], string(heads[first], size).view(np.int64)[node], least[node]]))
+            out.append(np.stack([segment[at], start, start + size[node], string(heads[at], size[node]).view(np.int64), least[node]]))
         found = np.concatenate(out, axis=1)
         return Stretches(found[0], found[1], found[2], found[3].view(np.uint64), found[4])
 
