@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.chat import as_reply_tree, format_branches, read_masked, read_turns
+from tidemark.llm.clustering import cluster_vectors
+from tidemark.llm.importance import importance_ranks
 from tidemark.llm.language_id import learn_languages, predict_languages
+from tidemark.llm.line_index import remove_repeated_lines
 from tidemark.llm.mixture import mixture_report
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
@@ -71,6 +74,28 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document's words resemble those of ``benchmark``, and its rank among the tenth that is drawn."""
+    ranks = importance_ranks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return ranks.select("doc_id", *(F.col("importance")[n].alias(n) for n in ("n_features", "weight", "score")), "rank")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many lines go because an earlier document has them, and a digest of the rest."""
+    cut = remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return cut.select("doc_id", F.col("repeats")["lines"].alias("n_lines"), F.col("repeats")["dropped"].alias("n_dropped"), kept.alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector and its squared distance from the centroid, with the totals of the clusters."""
+    found, clusters = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    rows = [(i, inertia, sum(clusters.inertias), ",".join(map(str, c))) for i, (c, inertia) in enumerate(zip(clusters.centroids, clusters.inertias, strict=True))]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    joined = found.join(F.broadcast(totals), "cluster")  # one row for each centroid
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.col("centroid").cast("binary"), 256).alias("centroid_sha256"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Per conversation, digests of the turns and of the text to learn from, read back from the formatted text."""
     done = format_branches(as_reply_tree(conversations))
