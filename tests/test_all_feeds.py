@@ -5,14 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import functions as F
 
 from tidemark.operators import history
-from tidemark.operators.ledger import LEDGER_SCHEMA
+from tidemark.operators.ledger import LEDGER_SCHEMA, read_ledger
 from tidemark.plans.all_feeds import load_feeds
 from tidemark.plans.archive_jobs import format_report
+from tidemark.plans.lease import leased
 from tidemark.plans.stores import feed_stores
 from tidemark.sources.feeds import load_feed
-from tidemark.workspace import scratch_path
+from tidemark.workspace import read_log, scratch_path
 
 CONFIG = (
     "feed_name string, Correlation_Id string, DataProduct string, filename string, source_prefix string, "
@@ -53,12 +57,25 @@ def test_each_feed_loads_by_itself(spark):
     }
     stored = history.read_history(spark, feed_stores(root, load_feed(config, "split")).history)
     assert sorted(map(tuple, stored.collect())) == [("a", 1, "2024-01-01"), ("b", 2, "2024-01-01")]
-    events = spark.read.parquet(f"{root}/events").collect()
+    events = read_log(spark, f"{root}/events").collect()
     assert sorted(e.detail_type for e in events) == ["lost-ingest incorrect file format", "wrong-ingest incorrect file format"]
     again = {name: r.outcome for name, r in load_feeds(spark, config, listing, deliveries, root)}
     assert again["good"] == "up_to_date" and again["wrong"] == "rejected"
 
 
+def test_feeds_may_share_a_landing_folder(spark):
+    config = _config(spark, ["thin", "broad"]).withColumn("source_prefix", F.lit("in/both"))
+    config = config.withColumn("cols", F.when(F.col("feed_name") == "broad", '{"Name": "string", "Size": "int", "Place": "string"}').otherwise(F.col("cols")))
+    root = scratch_path(spark, "shared")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{root}/ledger")
+    texts = {"thin": "Name,Size\na,1\n", "broad": "Name,Size,Place\na,1,x\nb,2,y\n"}  # made up for the test
+    rows = [(f, f"{f}-2024-01-01.zip", f"in/both/{f}-2024-01-01.zip", _zip(t)) for f, t in texts.items()]
+    deliveries = spark.createDataFrame(rows, "feed_name string, file_name string, archive_path string, content binary")
+    listing = deliveries.select(F.col("archive_path").alias("object_path"), F.lit(1).cast("long").alias("size_bytes"), F.current_timestamp().alias("modified_at"))
+    got = {name: (r.outcome, r.new_rows) for name, r in load_feeds(spark, config, listing, deliveries, root)}
+    assert got == {"thin": ("loaded", 1), "broad": ("loaded", 2)}
+
+
 def test_format_report_counts_by_feed_and_month(spark):
     config = _config(spark, ["a", "companies"])
     verdicts = [
@@ -75,3 +92,29 @@ def test_format_report_counts_by_feed_and_month(spark):
     assert {tuple(map(str, r)) for r in report.collect()} == {
         ("a", "2024-01", "2", "1", "['bad_row']", "0"), ("a", "None", "1", "1", "['not_zip']", "0"), ("companies", "2024-03", "0", "0", "[]", "1"),
     }
+
+
+def test_runs_started_at_once_load_each_feed_once(spark):
+    names = [f"feed{i}" for i in range(4)]
+    config = _config(spark, names)
+    root = scratch_path(spark, "at-once")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{root}/ledger")
+    rows = [(f, f"{f}-2024-01-01.zip", f"in/{f}/{f}-2024-01-01.zip", _zip("Name,Size\na,1\n")) for f in names]  # made up for the test
+    deliveries = spark.createDataFrame(rows, "feed_name string, file_name string, archive_path string, content binary")
+    listing = deliveries.select(F.col("archive_path").alias("object_path"), F.lit(1).cast("long").alias("size_bytes"), F.current_timestamp().alias("modified_at"))
+    with ThreadPoolExecutor(2) as pool:
+        runs = [r.result() for r in [pool.submit(load_feeds, spark, config, listing, deliveries, root) for _ in range(2)]]
+    outcomes = {name: sorted(dict(run)[name].outcome for run in runs) for name in names}
+    assert all("loaded" in o and set(o) <= {"loaded", "busy", "up_to_date"} and o.count("loaded") == 1 for o in outcomes.values()), outcomes
+    assert read_ledger(spark, f"{root}/ledger").count() == len(names)
+
+
+def test_an_abandoned_lease_runs_out(spark):
+    folder = scratch_path(spark, "lease")
+    with leased(spark, folder, 60) as first:
+        with leased(spark, folder, 60) as second:
+            assert first.held() and second is None
+        with leased(spark, folder, -1) as later:  # as if the time were over
+            assert later.held() and not first.held()
+    with leased(spark, folder, 60) as again:
+        assert again.number == 3

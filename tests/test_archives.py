@@ -56,6 +56,9 @@ CASES = {
     "latin.zip": (_zip({"s.csv": b"Name,Number,Since\ncaf\xe9,1,2024-01-01\n"}), "bad_row"),
     "long_int.zip": (_zip({"s.csv": b"Name,Number,Since\na," + b"9" * 5000 + b",2024-01-01\n"}), "bad_value"),
     "empty_member.zip": (_zip({"s.csv": b""}), "bad_header"),
+    "wide.zip": (_zip({"s.csv": b"Name,Number,Since\na,1,2024-01-01\n" + b"x," * 30_000 + b"\n"}), "bad_row"),
+    "wide_header.zip": (_zip({"s.csv": b"x," * 30_000 + b"\na,1,2024-01-01\n"}), "bad_header"),
+    "commas.zip": (_zip({"s.csv": b'Name,Number,Since\n"' + b"x," * 30_000 + b'",1,2024-01-01\n'}), None),
     "folder.zip": (_zip({"d/a.csv": GOOD}, dirs=("d/",)), None),
 }
 
@@ -127,6 +130,8 @@ def test_header_drift(made_up):
     assert got["swapped.zip"]["reordered"] is True and got["swapped.zip"]["matches"] is False
     assert got["crlf_bom_upper.zip"]["matches"] is True
     assert "zero.zip" not in got
+    stray = blobs.where(blobs.archive_path.endswith("/good.zip")).selectExpr("'elsewhere/good.zip' AS archive_path", "content")
+    assert tuple(archives.header_drift(stray, feeds).first())[2:] == (3, 0, 3, False, False)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
@@ -163,9 +168,9 @@ def test_inventory_and_drift_match_direct_reading(spark, scale):
                 path, len(content), True, len(files), sum(i.filename.lower().endswith(".csv") for i in files),
                 sum(".." in i.filename or i.filename.startswith("/") for i in files), sum(i.file_size for i in files),
             ))
-            declared = next((list(json.loads(c)) for p, c in feeds if path.startswith(p + "/")), None)
+            declared = next((list(json.loads(c)) for p, c in feeds if path.startswith(p + "/")), [])
             for i in files:
-                if declared is None or not i.filename.lower().endswith(".csv"):
+                if not i.filename.lower().endswith(".csv"):
                     continue
                 text = zf.read(i).decode("utf-8-sig")
                 header = [h.strip().lower() for h in next(csv.reader(io.StringIO(text)), [])]

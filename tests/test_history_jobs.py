@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from tidemark.operators import history, publish
+from tidemark.operators.ledger import read_ledger
 from tidemark.plans import history_jobs as jobs
 
 CASES = [
@@ -36,7 +37,7 @@ def test_backfill_side_effects(spark, tables_dir):
     plan = spark.table(table).where(F.col("date_sent") == dates[1])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_sent" in plan and dates[1] in plan
     # one ledger put per delivered file, the last one current
-    puts = spark.read.parquet(stores.ledger_path)
+    puts = read_ledger(spark, stores.ledger_path)
     files = spark.read.parquet(f"{tables_dir}/register_rows.parquet").select("source_file").distinct().count()
     assert puts.count() == files
     latest = puts.orderBy(F.desc("written_at")).first()

@@ -13,7 +13,7 @@ from tidemark.plans import ingest
 from tidemark.plans.monthly import run_monthly_load
 from tidemark.plans.stores import feed_stores
 from tidemark.sources.feeds import load_feed
-from tidemark.workspace import scratch_path
+from tidemark.workspace import read_log, scratch_path
 
 COLS = '{"Company Name": "string", "CompanyNumber": "int", "RegAddress.PostCode": "string"}'
 
@@ -82,6 +82,6 @@ def test_backlog_and_rejected_delivery(spark, setup):
     with pytest.raises(ingest.FormatError):
         run_monthly_load(spark, feeds, "demo", str(landing), work)
     stores = feed_stores(work, load_feed(feeds, "demo"))
-    assert spark.read.parquet(stores.events_path).count() == 1
+    assert read_log(spark, stores.events_path).count() == 1
     dates = {r[0] for r in history.read_history(spark, stores.history).select("date_sent").distinct().collect()}
     assert "2024-04-01" not in dates

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.names import bytes_to_gib
 from tidemark.operators.manifest import dataset_size, filter_feed_files, strictly_named
+from tidemark.workspace import append_rows, read_log
 
 KEYS = ["Correlation_Id", "DataProduct"]
 
@@ -166,13 +167,13 @@ def write_ledger_puts(spark: SparkSession, ledger_path: str, puts: DataFrame, or
         F.col("size_bytes").cast("bigint").alias("size_bytes"),
         stamp.alias("written_at"),
     )
-    rows.write.mode("append").parquet(ledger_path)
+    append_rows(rows, ledger_path)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger log written by :func:`write_ledger_puts` (empty if nothing was written yet)."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        return read_log(spark, ledger_path, LEDGER_SCHEMA)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], LEDGER_SCHEMA)

@@ -3,53 +3,85 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ledger
 from tidemark.plans.ingest import LoadResult, load_one
-from tidemark.plans.stores import feed_stores
+from tidemark.plans.lease import Lease, leased
+from tidemark.plans.stores import FeedStores, feed_stores
 from tidemark.sources import csv_scan
 from tidemark.sources.archives import format_events
 from tidemark.sources.feeds import Feed, format_event_type
 from tidemark.sources.format_gate import checked_deliveries
-from tidemark.workspace import written
+from tidemark.workspace import append_rows, written
 
 
-def load_feeds(spark: SparkSession, config: DataFrame, listing: DataFrame, deliveries: DataFrame, root: str) -> list[tuple[str, LoadResult]]:
+#: Feeds loaded side by side. Each load is a series of small jobs that leave most of a cluster idle.
+FEEDS_AT_ONCE = 4
+#: After this time a load counts as dead, and another run may load its feed.
+LEASE_SECONDS = 12 * 3600
+
+
+def _loaded_meanwhile(spark: SparkSession, stores: FeedStores, file_name: str) -> bool:
+    """Whether another run has put this or a later file since this run chose it."""
+    feed = stores.feed
+    own = (F.col("Correlation_Id") == feed.correlation_id) & (F.col("DataProduct") == feed.data_product)
+    latest = ledger.ledger_latest(ledger.read_ledger(spark, stores.ledger_path).where(own)).first()
+    return latest is not None and latest["Latest_File"] >= file_name
+
+
+def _still_ours(lease: Lease) -> None:
+    if not lease.held():
+        raise RuntimeError("the load outlasted its lease, and another run has taken over")
+
+
+def load_feeds(spark: SparkSession, config: DataFrame, listing: DataFrame, deliveries: DataFrame, root: str, lease_seconds: float = LEASE_SECONDS) -> list[tuple[str, LoadResult]]:
     """Load the next delivery of every feed into its store under ``root``; one result per feed.
 
     ``deliveries`` holds the archives: ``feed_name``, ``file_name``, ``archive_path`` and, unless they are to
     be read at their paths, ``content``. Several archives of one ``file_name`` are one delivery. Only a feed
     with exactly one archive waiting loads. Its delivery is ``rejected``, with one format event and nothing
     else written, if it is missing or the format gate rejects any of its archives. A feed whose load
-    fails is logged and reported as ``failed``, and the others go on.
+    fails is logged and reported as ``failed``, and the others go on. Feeds may share a landing folder: an
+    archive is judged only for the feed that it is given for.
+
+    Several runs may go on at once. A feed that another run is loading is ``busy``, and one that it has just
+    loaded is ``up_to_date``. A run that dies holds up its feed for ``lease_seconds``.
     """
     puts = ledger.read_ledger(spark, f"{root}/ledger")
     waiting = written(ledger.next_snapshot(config, puts, listing), "waiting")
     due = waiting.where("next_file IS NOT NULL").select("feed_name", F.col("next_file").alias("file_name"))
     parts = deliveries.join(due, ["feed_name", "file_name"], "left_semi")
-    verdicts, rows = checked_deliveries(parts.drop("feed_name", "file_name"), config)
+    verdicts, rows = checked_deliveries(parts.drop("file_name"), config)
     rows = written(rows, "delivered")
     accepted = verdicts.groupBy("feed_name").agg(F.bool_and("accepted").alias("accepted"))
     # Settings and verdict, one row per feed.
     feeds = waiting.join(accepted, "feed_name", "left").join(config, "feed_name").orderBy("feed_name").collect()
-    results = []
-    for row in feeds:
+
+    def load(row) -> tuple[str, LoadResult]:
+        name = row["feed_name"]
         if row["outcome"] != "one":
-            results.append((row["feed_name"], LoadResult(row["outcome"])))
-        elif not row["accepted"]:
-            event = format_event_type(F.col("feed_name"), F.col("Correlation_Id"))
-            format_events(config.where(F.col("feed_name") == row["feed_name"]), event).write.mode("append").parquet(f"{root}/events")
-            results.append((row["feed_name"], LoadResult("rejected", row["next_file"])))
-        else:
-            try:
-                feed = Feed.from_row(row)
-                snapshot = csv_scan.typed_rows(rows.where(F.col("feed_name") == feed.name).select("fields"), feed)
-                result = load_one(spark, feed_stores(root, feed), row["next_file"], snapshot)
-            except Exception:
-                logging.getLogger(__name__).exception("the load of feed %s failed", row["feed_name"])
-                result = LoadResult("failed", row["next_file"])
-            results.append((row["feed_name"], result))
-    return results
+            return name, LoadResult(row["outcome"])
+        try:
+            if not row["accepted"]:
+                event = format_event_type(F.col("feed_name"), F.col("Correlation_Id"))
+                append_rows(format_events(config.where(F.col("feed_name") == name), event), f"{root}/events")
+                return name, LoadResult("rejected", row["next_file"])
+            feed = Feed.from_row(row)
+            snapshot = csv_scan.typed_rows(rows.where(F.col("feed_name") == feed.name).select("fields"), feed)
+            with leased(spark, f"{root}/leases/{name}", lease_seconds) as lease:
+                if lease is None:
+                    return name, LoadResult("busy", row["next_file"])
+                stores = feed_stores(root, feed)
+                if _loaded_meanwhile(spark, stores, row["next_file"]):
+                    return name, LoadResult("up_to_date")
+                return name, load_one(spark, stores, row["next_file"], snapshot, on_step=lambda _: _still_ours(lease))
+        except Exception:
+            logging.getLogger(__name__).exception("the load of feed %s failed", name)
+            return name, LoadResult("failed", row["next_file"])
+
+    with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+        return list(pool.map(load, feeds))

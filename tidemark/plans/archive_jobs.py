@@ -58,7 +58,7 @@ def gate_with_events(blobs: DataFrame, feeds: DataFrame, events_path: str) -> Da
     verdicts, _ = checked_deliveries(blobs, feeds)
     rejected = verdicts.where("NOT accepted").join(feeds.select("feed_name", "Correlation_Id"), "feed_name", "left")
     archives.format_events(rejected, format_event_type(F.col("feed_name"), F.col("Correlation_Id"))).write.parquet(events_path)
-    return verdicts
+    return verdicts.select("archive_path", "feed_name", "accepted", "reason")
 
 
 def format_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The monthly load of one feed from its landing folder, as a scheduled job would run it.
 
-The landing folder is listed with Spark's binary-file source (metadata only). The ledger chooses
+The landing folder is listed first, empty files included. The ledger chooses
 the next archive. The format gate opens it where it lies, parses its CSV members once with Spark's CSV
 reader and checks them against the feed's declared columns; a rejected archive appends one format
 event and stops the load before anything is written. The load itself then diffs against earlier partitions, writes, publishes,
@@ -25,7 +25,8 @@ from tidemark.plans.stores import FeedStores, feed_stores
 from tidemark.sources import archives, csv_scan
 from tidemark.sources.feeds import format_event_type, load_feed
 from tidemark.sources.format_gate import checked_deliveries
-from tidemark.sources.listing import list_objects
+from tidemark.sources.listing import list_landing
+from tidemark.workspace import append_rows
 
 
 def archive_loader(
@@ -45,7 +46,7 @@ def archive_loader(
         verdict = verdicts.collect()
         if len(verdict) != 1 or not verdict[0]["accepted"]:
             event = format_event_type(F.col("feed_name"), F.col("Correlation_Id"))
-            archives.format_events(feed_row, event).write.mode("append").parquet(stores.events_path)
+            append_rows(archives.format_events(feed_row, event), stores.events_path)
             reason = verdict[0]["reason"] if verdict else "not_listed"
             raise FormatError(f"{name} was rejected by the format gate: {reason}")
         return csv_scan.typed_rows(rows.select("fields"), feed)
@@ -53,17 +54,6 @@ def archive_loader(
     return snapshot_for
 
 
-def listed_root(landing: DataFrame, landing_root: str) -> str:
-    """``landing_root`` written the way the listing writes paths (with its scheme, if any)."""
-    bare = landing_root.split(":", 1)[1] if "://" in landing_root or landing_root.startswith("file:") else landing_root
-    bare = "/" + bare.strip("/")
-    first = landing.select("object_path").first()
-    if first is None:
-        return landing_root.rstrip("/")
-    at = first[0].find(bare)
-    return first[0][: at + len(bare)] if at >= 0 else landing_root.rstrip("/")
-
-
 def run_monthly_load(
     spark: SparkSession,
     feed_config: DataFrame,
@@ -80,10 +70,8 @@ def run_monthly_load(
     """
     feed = load_feed(feed_config, feed_name)
     stores = feed_stores(work_root, feed)
-    landing = list_objects(spark, landing_root)
-    feed_row = feed_config.where(F.col("feed_name") == feed_name).withColumn(
-        "source_prefix", F.lit(listed_root(landing, landing_root))
-    )
+    landing = list_landing(spark, landing_root)
+    feed_row = feed_config.where(F.col("feed_name") == feed_name).withColumn("source_prefix", F.lit(landing_root.rstrip("/")))
     snapshot_for = archive_loader(spark, stores, landing, feed_row)
     return ingest_next(
         spark, stores, landing, snapshot_for, catch_up=catch_up, validate=csv_scan.force_parse, rules=rules,

@@ -38,19 +38,22 @@ _MEMBER_ARROW = pa.schema(
     ]
 )
 # An encrypted member raises RuntimeError.
-_FAILURES = (RuntimeError, zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, zlib.error, OSError, ValueError)
+FAILURES = (RuntimeError, zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, zlib.error, OSError, ValueError)
 
 
-def open_zip(source: bytes | io.IOBase | pa.NativeFile | None) -> zipfile.ZipFile | None:
-    """The archive, if it is a complete ZIP whose every member decompresses with a correct CRC."""
+def open_zip(source: bytes | io.IOBase | pa.NativeFile | None, tested: bool = True) -> zipfile.ZipFile | None:
+    """The archive, if it is a complete ZIP whose every member decompresses with a correct CRC.
+
+    Without ``tested`` only its directory is read; a caller that reads all members finds damage itself.
+    """
     if not source:
         return None
     try:
         zf = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, bytes) else source)
-        if zf.testzip() is not None:
+        if tested and zf.testzip() is not None:
             return None
         return zf
-    except _FAILURES:
+    except FAILURES:
         return None
 
 
@@ -59,7 +62,7 @@ def archive_columns(archives: DataFrame, *others: str) -> DataFrame:
     return archives.select("archive_path", *(c for c in ("content",) if c in archives.columns), *others)
 
 
-def opened(batch: pa.RecordBatch) -> Iterator[tuple[int, str, int | None, zipfile.ZipFile | None]]:
+def opened(batch: pa.RecordBatch, tested: bool = True) -> Iterator[tuple[int, str, int | None, zipfile.ZipFile | None]]:
     """Row number, path, size and open ZIP (None if unreadable) of each archive in a batch.
 
     Without a column ``content`` an archive is read from the file system that its path names.
@@ -67,11 +70,11 @@ def opened(batch: pa.RecordBatch) -> Iterator[tuple[int, str, int | None, zipfil
     for row, path in enumerate(batch.column("archive_path").to_pylist()):
         if "content" in batch.schema.names:
             content = batch.column("content")[row].as_py()
-            yield row, path, None if content is None else len(content), open_zip(content)
+            yield row, path, None if content is None else len(content), open_zip(content, tested)
         else:
             system, at = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
             with system.open_input_file(at) as file:
-                yield row, path, file.size(), open_zip(file)
+                yield row, path, file.size(), open_zip(file, tested)
 
 
 def is_unsafe(name: str) -> bool:
@@ -247,9 +250,9 @@ def _drift_rows(batches):
         out = {k: [] for k in ("archive_path", "member", "header_columns", "missing", "extra", "reordered", "matches")}
         for row, path, _, zf in opened(batch):
             parsed = parse_declared_columns_text(batch.column("cols")[row].as_py())
-            if zf is None or parsed is None:
+            if zf is None:
                 continue
-            declared = [n for _, n, _ in parsed]
+            declared = [n for _, n, _ in parsed or ()]
             for info in zf.infolist():
                 if info.is_dir() or not is_csv(info.filename):
                     continue
@@ -266,7 +269,10 @@ def _drift_rows(batches):
 
 
 def header_drift(archives: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Per readable CSV member: header size, missing, extra and reordered names against the feed."""
+    """Per readable CSV member: header size, missing, extra and reordered names against the feed.
+
+    An archive of no feed, or of one without a readable column list, counts as having no declared names.
+    """
     return archive_columns(archives_with_feed(archives, feeds), "cols").mapInArrow(
         _drift_rows, DRIFT_SCHEMA
     )

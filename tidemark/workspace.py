@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +48,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def append_rows(rows: DataFrame, log: str) -> None:
+    """Add rows to a log folder. Several jobs may do so at once, as each writes a folder of its own in it."""
+    rows.write.parquet(f"{log}/{uuid.uuid4().hex}")
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows that were ever added to a log folder."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return (reader.schema(schema) if schema else reader).parquet(log)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` as a Parquet table under the shared root: made once, of known size, safe from lost executors."""
     path = scratch_path(df.sparkSession, label)
