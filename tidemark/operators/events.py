@@ -82,12 +82,13 @@ def valid_detail(detail: Column) -> Column:
 
     Spark's JSON functions stop reading at the end of the first value. Inside an array and an object
     of its own the text must be exactly one value. They also read names and values in single quotes,
-    which JSON does not have; outside double quotes no single quote may stand.
+    which JSON does not have, and raw control characters inside strings, which it forbids. Once all proper
+    strings are taken out, no quote of either kind may be left.
     """
     one_value = F.json_array_length(F.concat(F.lit("["), detail, F.lit("]"))) == 1
     one_member = F.json_object_keys(F.concat(F.lit('{"k":'), detail, F.lit("}"))) == F.array(F.lit("k"))
-    outside = F.regexp_replace(detail, r'"(?:[^"\\]|\\.)*+"', "")
-    valid = one_value & one_member & F.json_object_keys(detail).isNotNull() & ~outside.contains("'")
+    outside = F.regexp_replace(detail, r'"(?:[^"\\\x00-\x1F]|\\.)*+"', "")
+    valid = one_value & one_member & F.json_object_keys(detail).isNotNull() & ~outside.rlike("['\"]")
     return F.coalesce(valid, F.lit(False))
 
 
