@@ -8,8 +8,11 @@ import duckdb
 import pytest
 
 from conftest import tables_root
+from oracle import duckdb_rows
+from tidemark.operators.presence import add_summaries, companies_in_period
 from tidemark.operators.register import heavy_hitters
 from tidemark.plans import register_jobs
+from tidemark.workspace import scratch_path
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
@@ -55,3 +58,23 @@ def test_heavy_hitters_on_skewed_input(spark):
     rows += [(None,)] * 1000
     df = spark.createDataFrame(rows, "k string").repartition(8)
     assert {r[0]: r[1] for r in heavy_hitters(df, "k", 0.01).collect()} == {"hot": 0.3}
+
+
+def test_companies_in_every_period(spark, tables_dir):
+    got = {(r.from_date, r.to_date): r.companies_approx for r in register_jobs.companies_in_period(spark, tables_dir).collect()}
+    sql = "WITH" + register_jobs._KEPT_SQL + """
+    SELECT a.date_sent, b.date_sent, (SELECT count(DISTINCT CompanyNumber) FROM snap WHERE date_sent BETWEEN a.date_sent AND b.date_sent)
+    FROM kept a JOIN kept b ON a.date_sent <= b.date_sent"""
+    want = {(a, b): n for a, b, n in duckdb_rows(tables_dir, sql)[1]}
+    assert got.keys() == want.keys()
+    assert all(abs(got[period] - n) <= 0.03 * n for period, n in want.items())
+
+
+def test_a_new_snapshot_only_adds_its_summary(spark):
+    path = scratch_path(spark, "summaries")
+    month = lambda date, *companies: spark.createDataFrame([(date, c) for c in companies], "date_sent string, CompanyNumber string")
+    add_summaries(month("2024-01-01", "A", "B", "B"), path)
+    add_summaries(month("2024-02-01", "C"), path)
+    add_summaries(month("2024-02-01", "A", "D"), path)  # a redelivery
+    got = {(r.from_date, r.to_date, round(r.companies_approx)) for r in companies_in_period(spark, path).collect()}
+    assert got == {("2024-01-01", "2024-01-01", 2), ("2024-02-01", "2024-02-01", 2), ("2024-01-01", "2024-02-01", 3)}

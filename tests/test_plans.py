@@ -47,3 +47,9 @@ def test_one_partition_is_read_for_one_date(spark, tables_dir):
     _, table = history_jobs.backfilled(spark, tables_dir, "prune")
     p = plan(spark.table(table).where(F.col("date_sent") == "2024-03-01").groupBy("date_sent").count())
     assert "PartitionFilters: [isnotnull(date_sent" in p and "2024-03-01" in p
+
+
+def test_rows_are_gathered_in_hash_tables(spark, tables_dir):
+    for job in (register_jobs.company_timeline, register_jobs.company_validity, register_jobs.delta_stats):
+        plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan, job.__name__

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import snapshot_date_text
+from tidemark.operators.bitsets import Bitset, last_number
 from tidemark.workspace import written
 
 FILE = "source_file"
@@ -148,19 +149,24 @@ def delta_stats(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -
     """
     cols = data_columns(rows, file_col)
     files = delivery_files(rows, file_col, extension)
-    # Repeats collapse map-side before the shuffle, so even one row repeated a huge number of
-    # times reaches the window as one row per file holding it.
-    tagged = rows.join(files, file_col)
-    pairs = tagged.groupBy(*cols, file_col, DATE, "kept", "first").agg(F.count("*").alias("n"))
-    earliest_kept = F.min(F.when(F.col("kept"), F.col(DATE))).over(Window.partitionBy(*cols))
-    pairs = pairs.withColumn("ekd", earliest_kept)
-    is_new = F.col("ekd").isNull() | (F.col("ekd") >= F.col(DATE))
-    written = F.when(F.col("first"), F.col("n")).when(is_new, F.lit(1)).otherwise(F.lit(0))
-    stored = F.when(F.col("kept"), F.when(F.col("first"), F.col("n")).when(F.col("ekd") == F.col(DATE), 1))
-    per_file = pairs.groupBy(file_col, DATE).agg(
-        F.sum("n").alias("snapshot_rows"),
-        F.sum(written).alias("new_rows"),
-        F.coalesce(F.sum(stored), F.lit(0)).alias("_stored"),
+    held = Bitset(last_number(files, "file_rank"))
+    earliest = F.min(F.when(F.col("kept"), F.col("date_rank"))).alias("_earliest")
+    versions = rows.join(files, file_col).groupBy(*cols).agg(*held.gathered("file_rank"), earliest)
+    # Few patterns of files are left, however many rows there are.
+    patterns = versions.groupBy(*held.columns, "_earliest").agg(F.count("*").alias("rows"))
+    found = patterns.select(F.explode(held.numbers()).alias("file_rank"), "_earliest", "rows").join(files, "file_rank")
+    is_new = F.col("_earliest").isNull() | (F.col("_earliest") >= F.col("date_rank"))
+    per_file = found.groupBy("file_rank").agg(
+        F.sum(F.when(is_new, F.col("rows")).otherwise(F.lit(0))).alias("_new"),
+        F.sum(F.when(F.col("kept") & (F.col("_earliest") == F.col("date_rank")), F.col("rows")).otherwise(F.lit(0))).alias("_kept"),
+    )
+    sizes = rows.groupBy(file_col).agg(F.count("*").alias("snapshot_rows"))
+    per_file = files.join(sizes, file_col).join(per_file, "file_rank").select(
+        file_col,
+        DATE,
+        "snapshot_rows",
+        F.when(F.col("first"), F.col("snapshot_rows")).otherwise(F.col("_new")).alias("new_rows"),
+        F.when(F.col("first") & F.col("kept"), F.col("snapshot_rows")).otherwise(F.col("_kept")).alias("_stored"),
     )
     # One row per file from here on. The running total includes the file's own date, which is taken off.
     upto, own = F.sum("_stored").over(Window.orderBy(DATE)), F.sum("_stored").over(Window.partitionBy(DATE))

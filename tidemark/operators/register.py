@@ -4,7 +4,7 @@ A snapshot is the last-named file of each date (a redelivery supersedes its orig
 snapshots are ordered by date. Most reports look at a company in consecutive snapshots; they are
 computed from one frame of distinct company versions partitioned by the company number, so every
 per-company window and aggregate shares that partitioning. The list of snapshot dates has
-one row per delivery and is broadcast after a size check.
+one row per delivery, and Spark broadcasts it where its size allows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.bitsets import Bitset, last_number
 from tidemark.operators.delta import DATE, FILE, data_columns, delivery_files
 
 KEY = "CompanyNumber"
@@ -21,7 +22,7 @@ POSTCODE = "RegAddress_PostCode"
 
 def snapshot_dates(files: DataFrame) -> DataFrame:
     """Snapshot dates with their position (1-based) and the previous and next snapshot dates,
-    from the delivery manifest (one row per delivery, so the result is broadcast)."""
+    from the delivery manifest (one row per delivery)."""
     order = Window.orderBy(DATE)
     dates = files.where("kept").select(
         DATE,
@@ -29,7 +30,7 @@ def snapshot_dates(files: DataFrame) -> DataFrame:
         F.lag(DATE).over(order).alias("prev_snapshot"),
         F.lead(DATE).over(order).alias("next_snapshot"),
     )
-    return F.broadcast(dates)
+    return dates
 
 
 def snapshot_rows(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> DataFrame:
@@ -193,12 +194,11 @@ def reverted_rows(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     return back.select(KEY, DATE, "first_seen_date").distinct()
 
 
-def version_positions(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> DataFrame:
-    """Each distinct company row with ``positions``, the sorted snapshots that hold it."""
-    cols = data_columns(rows, file_col)
-    dates = snapshot_dates(files).select(DATE, "position")
-    placed = rows.join(files.where("kept").select(file_col, DATE).join(dates, DATE).drop(DATE), file_col)
-    return placed.groupBy(*cols).agg(F.array_sort(F.collect_set("position")).alias("positions"))
+def held_versions(rows: DataFrame, files: DataFrame, file_col: str = FILE) -> tuple[DataFrame, Bitset]:
+    """Each distinct company row with the set of snapshots that hold it, by position."""
+    held = Bitset(last_number(files, "date_rank"))
+    placed = rows.join(files.where("kept").select(file_col, "date_rank"), file_col)
+    return placed.groupBy(*data_columns(rows, file_col)).agg(*held.gathered("date_rank")), held
 
 
 def company_validity(rows: DataFrame, file_col: str = FILE) -> DataFrame:
@@ -208,10 +208,11 @@ def company_validity(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     first snapshot, ``valid_to`` that of the first one after it, NULL if the run reaches the newest.
     """
     files = delivery_files(rows, file_col)
+    versions, found = held_versions(rows, files, file_col)
     held = F.col("positions")
     begins = F.filter(held, lambda p: ~F.array_contains(held, p - 1))
     ends = F.filter(held, lambda p: ~F.array_contains(held, p + 1))
-    runs = version_positions(rows, files, file_col).withColumn("_run", F.explode(F.arrays_zip(begins.alias("first"), ends.alias("last"))))
+    runs = versions.withColumn("positions", found.numbers()).withColumn("_run", F.explode(F.arrays_zip(begins.alias("first"), ends.alias("last"))))
     dates = snapshot_dates(files)
     first = dates.select(F.col("position").alias("_first"), F.col(DATE).alias("valid_from"))
     last = dates.select(F.col("position").alias("_last"), F.col("next_snapshot").alias("valid_to"))
@@ -227,9 +228,9 @@ def company_timeline(rows: DataFrame, file_col: str = FILE) -> DataFrame:
     """
     files = delivery_files(rows, file_col)
     dates = snapshot_dates(files)
-    versions = version_positions(rows, files, file_col).groupBy(KEY).agg(F.count("*").alias("versions"), F.collect_list("positions").alias("held"))
-    held = F.array_distinct(F.flatten("held"))
-    per = versions.select(KEY, "versions", F.array_min(held).alias("_p0"), F.array_max(held).alias("_p1"), F.size(held).alias("snapshots"))
+    versions, held = held_versions(rows, files, file_col)
+    per = versions.groupBy(KEY).agg(F.count("*").alias("versions"), *held.united()).withColumn("_at", held.numbers())
+    per = per.select(KEY, "versions", F.col("_at")[0].alias("_p0"), F.element_at("_at", -1).alias("_p1"), held.size().alias("snapshots"))
     first = dates.select(F.col("position").alias("_p0"), F.col(DATE).alias("first_date"))
     last = dates.select(F.col("position").alias("_p1"), F.col(DATE).alias("last_date"))
     per = per.join(first, "_p0").join(last, "_p1")
@@ -316,7 +317,7 @@ def redelivery_diff(rows: DataFrame, file_col: str = FILE) -> DataFrame:
         (F.col(file_col) == F.min(file_col).over(by_date)).alias("_original"),
         F.count("*").over(by_date).alias("_files"),
     ).where(F.col("_files") > 1)
-    tagged = rows.join(F.broadcast(files.drop("_files")), file_col)
+    tagged = rows.join(files.drop("_files"), file_col)
     sides = tagged.groupBy(DATE, *cols).agg(
         F.max(F.col("_original").cast("int")).alias("_o"),
         F.max((~F.col("_original")).cast("int")).alias("_r"),

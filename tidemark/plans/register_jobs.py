@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import delta, register
-from tidemark.workspace import read_table
+from tidemark.operators import delta, presence, register
+from tidemark.workspace import read_table, scratch_path
 
 REGISTER = "register_rows"
 
@@ -271,6 +271,14 @@ JOIN dates d0 ON d0.date_sent = first_date JOIN dates d1 ON d1.date_sent = last_
 )
 
 
+def companies_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimated number of different companies on the register in each period between two snapshots."""
+    rows = _rows(spark, tables_dir)
+    summaries = scratch_path(spark, "summaries")
+    presence.add_summaries(register.snapshot_rows(rows, delta.delivery_files(rows)), summaries)
+    return presence.companies_in_period(spark, summaries)
+
+
 def snapshot_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: rows, distinct rows, repeats and companies."""
     return register.snapshot_duplicates(_rows(spark, tables_dir))
