@@ -40,3 +40,10 @@ def test_best_branches(spark):
     tree = spark.createDataFrame(nodes, "conv_id long, node_id long, parent_id long, role string, text string, score double")
     rows = format_branches(tree, branches=3).select("branch", read_turns(F.col("formatted")).alias("turns")).collect()
     assert {r.branch: [t.text for t in r.turns] for r in rows} == {1: ["q", "good", "thanks"], 2: ["q", "good", "tie"], 3: ["q", "bad", "more"]}
+
+
+def test_circles_of_replies_end(spark):
+    nodes = [(1, 1, None), (1, 2, 1), (2, 1, 1), (3, 1, 3), (3, 2, 1), (3, 3, 2), (3, 4, 3), (3, 5, None), (4, 1, None)]  # conversations 2 and 3 hold circles
+    tree = spark.createDataFrame([(c, n, p, "user", f"{c}.{n}", 0.0) for c, n, p in nodes], "conv_id long, node_id long, parent_id long, role string, text string, score double")
+    rows = format_branches(tree, branches=5).select("conv_id", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert sorted((r.conv_id, [t.text for t in r.turns]) for r in rows) == [(1, ["1.1", "1.2"]), (3, ["3.5"]), (4, ["4.1"])]

@@ -63,3 +63,10 @@ def test_every_token_has_one_place(spark, monkeypatch, per_partition):
 
 def test_empty(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_very_long_white_space():
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_000_000):
+        ids = packing.token_ids(text, os.environ["TOKENIZER_DIR"])
+        assert len(ids) > 10_000 and ids == packing._patient_tokenizer(os.environ["TOKENIZER_DIR"]).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids("x" + " " * 99_000, os.environ["TOKENIZER_DIR"]) == packing._patient_tokenizer(os.environ["TOKENIZER_DIR"]).encode("x" + " " * 99_000).ids

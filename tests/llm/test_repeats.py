@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm.suffix_array import match_by_suffix_array, maximal_repeats, remove_repeated_bytes
 from tidemark.llm.suffix_automaton import SuffixAutomaton, remove_repeated_passages
@@ -124,7 +125,7 @@ def test_odd_rows(spark, remove):
     """Nulls, equal ids, and other columns stay; nothing is removed from equal ids."""
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(1, text, "a"), (1, text, "a"), (2, text, None), (None, text, "n"), (None, text, "m"), (3, None, "c"), (4, "", "d")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string").withColumn("page-url x", F.lit(1))
     got = sorted((str(r.doc_id), str(r._row), len(r.text or ""), r.repeats.removed > 0) for r in remove(docs).collect())
     n = len(text)
     assert got == sorted([("1", "a", n, False), ("1", "a", n, False), ("2", "None", 0, True), ("None", "n", 0, True), ("None", "m", 0, True), ("3", "c", 0, False), ("4", "d", 0, False)])

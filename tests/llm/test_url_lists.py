@@ -41,3 +41,12 @@ def test_entry_in_two_categories(spark):
     log = spark.createDataFrame(log, "entry string, category string, action string, at timestamp")
     captures = spark.createDataFrame([(n, "http://two.example/", day(n)) for n in (2, 4, 6, 8)], "page_id long, url string, fetched_at timestamp")
     assert {r.page_id: r.category for r in judge_captures(captures, log).collect()} == {2: "spam", 4: "malware", 6: "malware", 8: None}
+
+
+def test_entries_are_read_like_urls(spark):
+    at = datetime(2024, 1, 1)
+    entries = ["slashes.example/x//y", "[::1]", "port.example:8080", " blank.example/a ", "https://scheme.example/b/?q", "", " ", "/only/path"]
+    log = spark.createDataFrame([(e, "x", "add", at) for e in entries], "entry string, category string, action string, at timestamp")
+    urls = ["http://slashes.example//x/y/z", "http://[::1]:80/a", "http://port.example/", " http://blank.example/a\n", "http://scheme.example/b", "http://other.example/only/path", "http://blank.example/b"]
+    captures = spark.createDataFrame([(i, url, at) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id for r in judge_captures(captures, log).collect() if r.blocked} == {0, 1, 2, 3, 4}

@@ -41,17 +41,22 @@ def as_reply_tree(conversations: DataFrame) -> DataFrame:
 def branch_paths(nodes: DataFrame) -> DataFrame:
     """Each leaf with all nodes on its path to the root: ``conv_id``, ``leaf``, ``node_id``, ``above`` (0 at the leaf).
 
-    ``nodes`` has ``conv_id``, ``node_id`` and ``parent_id``, null at a root.
+    ``nodes`` has ``conv_id``, ``node_id`` and ``parent_id``, null at a root. Replies that answer each other, or
+    themselves, in a circle lead to no root; they and all that reply to them give no path.
     """
+    largest = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     up = written(nodes.where("parent_id IS NOT NULL").select("conv_id", "node_id", F.col("parent_id").alias("up")), "replies")
     jumps = []
-    while up.head(1):
+    while up.head(1) and 1 << len(jumps) < largest:
         jumps.append(up)
         further = up.select(F.col("conv_id").alias("c"), F.col("node_id").alias("n"), F.col("up").alias("further"))
         match = up["conv_id"].eqNullSafe(further["c"]) & (up["up"] == further["n"])
         up = written(up.join(further, match).select("conv_id", "node_id", F.col("further").alias("up")), "replies")
     parents = nodes.select(F.col("conv_id").alias("c"), F.col("parent_id").alias("p"))
     leaves = nodes.join(parents, nodes["conv_id"].eqNullSafe(parents["c"]) & (nodes["node_id"] == parents["p"]), "left_anti")
+    # What still leads up after as many steps as the tree has nodes is in a circle or below one.
+    endless = up.select(F.col("conv_id").alias("c"), F.col("node_id").alias("n"))
+    leaves = leaves.join(endless, leaves["conv_id"].eqNullSafe(endless["c"]) & (leaves["node_id"] == endless["n"]), "left_anti")
     paths = leaves.select("conv_id", F.col("node_id").alias("leaf"), "node_id", F.lit(0).cast("long").alias("above"))
     # The longest jumps first: every distance is one sum of different powers of two.
     for power in reversed(range(len(jumps))):

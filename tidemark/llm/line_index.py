@@ -135,7 +135,8 @@ def _document(id_column: str) -> Column:
 
 def _holders(references: DataFrame) -> DataFrame:
     """Per line, the number of documents that have it and the smallest of them."""
-    held = references.groupBy("key", "doc").agg(F.sum("change").alias("times")).where("times > 0")
+    # Dealt by both columns, the documents of a line that is found everywhere go to many tasks.
+    held = references.repartition("key", "doc").groupBy("key", "doc").agg(F.sum("change").alias("times")).where("times > 0")
     return held.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("first"))
 
 
@@ -206,7 +207,8 @@ class LineIndex(NamedTuple):
         docs = docs.drop(report)
         lines = written(_references(docs, id_column, text_column).select("key", "doc"), "lines")
         shared = self._possible(lines.select("key").distinct(), 2)
-        firsts = _holders(self.references.join(shared, "key", "left_semi")).where("docs > 1").select("key", "first")
+        # Stored, as Spark can then split the join's part for a very common line.
+        firsts = written(_holders(self.references.join(shared, "key", "left_semi")).where("docs > 1").select("key", "first"), "repeated-lines")
         dropped = lines.join(firsts, "key").where("doc > first").groupBy("doc").agg(F.collect_set("key").alias("_keys")).withColumnRenamed("doc", "_doc")
 
         @F.arrow_udf("text string, lines long, dropped long")

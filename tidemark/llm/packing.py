@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -26,6 +27,7 @@ PARTITION_PIECES = 50_000
 MOST_ROUNDS = 8
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
+_LONG_BLANK = 100_000
 
 
 @functools.cache
@@ -41,7 +43,17 @@ def byte_bpe(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
 
+@functools.cache
+def _patient_tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def token_ids(text: str, folder: str) -> list[int]:
+    """The ids of a text. Very long runs of white space, which the fast tokenizer can't take, go to the slower one."""
+    if len(text) >= _LONG_BLANK and re.search(rf"\s{{{_LONG_BLANK}}}", text):
+        return _patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
     encoding = byte_bpe(folder)
     return encoding.encode(text, allowed_special="all") if _END_OF_TEXT in text else encoding.encode_ordinary(text)
 

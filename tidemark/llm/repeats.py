@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.arrays import hash_pieces, text_bytes, words
 from tidemark.llm.windows import Runs, window_runs
@@ -331,8 +332,8 @@ def remove_repeats(docs: DataFrame, unit: type, match: Callable, length: int, gr
     """
     docs = docs.drop(report)
     dealt, back = _plan(docs, id_column, text_column, unit, length, gram, match, False)
-    row = dealt.schema["_row"].dataType.simpleString()
-    schema = f"_row {row}, _kept {'binary' if unit is Bytes else 'string'}, _size long, _removed long, _spans long"
+    kept = T.BinaryType() if unit is Bytes else T.StringType()
+    schema = T.StructType([dealt.schema["_row"], T.StructField("_kept", kept), *(T.StructField(n, T.LongType()) for n in ("_size", "_removed", "_spans"))])
     cut = dealt.groupBy("_block").cogroup(back.groupBy("block")).applyInArrow(lambda d, b: _remove(d, b, unit, length, gram), schema)
     measures = F.struct(F.col("_size").alias("size"), F.col("_removed").alias("removed"), F.col("_spans").alias("spans"))
     return cut.select(*(F.col("_kept").alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns), measures.alias(report))

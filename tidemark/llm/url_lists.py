@@ -16,23 +16,31 @@ def validity(log: DataFrame) -> DataFrame:
 
     ``action`` is ``add`` or ``remove``. An entry is in force in a ``category`` from an ``add`` until the next
     ``remove`` from that category, and can be in several at a time; ``valid_to`` is null while it lasts. Of rows
-    with one time the ``remove`` counts last. Rows with a null entry or time, or another action, have no effect.
+    with one time the ``remove`` counts last. Rows without a host or time, or with another action, have no effect.
     """
-    log = log.where("entry IS NOT NULL AND at IS NOT NULL AND action IN ('add', 'remove')").select(normal_entry(F.col("entry")).alias("entry"), "category", "action", "at").distinct()
+    log = log.where("at IS NOT NULL AND action IN ('add', 'remove')").select(normal_entry(F.col("entry")).alias("entry"), "category", "action", "at")
+    log = log.where("entry IS NOT NULL").distinct()
     order = Window.partitionBy("entry", "category").orderBy("at", "action")
     steps = log.withColumn("valid_to", F.lead("at").over(order))
     return steps.where("action = 'add' AND (valid_to IS NULL OR valid_to > at)").select("entry", "category", F.col("at").alias("valid_from"), "valid_to")
 
 
-def _host(url: Column) -> Column:
-    host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    return F.regexp_replace(host, r"\.+$", "")
+_BEFORE_HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"
+
+
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """A URL's host, in lower case and without user, port or closing dots, and the array of its path's segments."""
+    url = F.regexp_replace(url, r"^\s+|\s+$", "")
+    host = F.lower(F.regexp_extract(url, _BEFORE_HOST + r"(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1))
+    path = F.split(F.regexp_extract(url, _BEFORE_HOST + r"[^/?#]*/([^?#]*)", 1), "/")
+    return F.regexp_replace(host, r"[.\s]+$", ""), F.filter(path, lambda segment: segment != "")
 
 
 def normal_entry(entry: Column) -> Column:
-    """A host in lower case, without a dot at its end, and the path without one at its own."""
-    host, path = F.regexp_extract(entry, r"^[^/]*", 0), F.regexp_extract(entry, r"/.*$", 0)
-    return F.concat(F.regexp_replace(F.lower(F.trim(host)), r"\.+$", ""), F.regexp_replace(path, r"/+$", ""))
+    """An entry's host and path, read as those of URLs are; null if it has no host."""
+    entry = F.regexp_replace(entry, r"^\s+", "")
+    host, path = _host_and_path(F.when(entry.rlike(_BEFORE_HOST), entry).otherwise(F.concat(F.lit("//"), entry)))
+    return F.when(host != "", F.array_join(F.concat(F.array(host), path), "/"))
 
 
 def covering_entries(url: Column, depth: Column) -> Column:
@@ -40,11 +48,11 @@ def covering_entries(url: Column, depth: Column) -> Column:
 
     ``depth`` is the most path segments that an entry names; longer starts are left out.
     """
-    host = _host(url)
+    host, path = _host_and_path(url)
     labels = F.split(host, r"\.")
     count = F.size(labels)
     domains = F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(labels, i, count), "."))
-    path = F.slice(F.filter(F.split(F.regexp_extract(url, r"//[^/?#]*/([^?#]*)", 1), "/"), lambda s: s != ""), 1, depth)
+    path = F.slice(path, 1, depth)
     starts = F.transform(path, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, 1, i + 1), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, starts)))
 
