@@ -21,6 +21,8 @@ CASES = [
     ("reverted_rows", jobs.REVERTED_ROWS_SQL),
     ("company_timeline", jobs.COMPANY_TIMELINE_SQL),
     ("company_validity", jobs.COMPANY_VALIDITY_SQL),
+    ("snapshot_profile", jobs.SNAPSHOT_PROFILE_SQL),
+    ("company_name_history", jobs.COMPANY_NAME_HISTORY_SQL),
     ("snapshot_duplicates", jobs.SNAPSHOT_DUPLICATES_SQL),
     ("address_concentration", jobs.ADDRESS_CONCENTRATION_SQL),
     ("redelivery_diff", jobs.REDELIVERY_DIFF_SQL),

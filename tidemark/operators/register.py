@@ -342,3 +342,24 @@ def postcode_heavy_hitters_approx(rows: DataFrame, min_share: float = 0.01) -> D
     keyed = rows.select(postcode_key(F.col(POSTCODE)).alias("postcode"))
     return heavy_hitters(keyed, "postcode", min_share)
 
+
+
+def company_name_history(rows: DataFrame, file_col: str = FILE) -> DataFrame:
+    """Every name that each company has borne, with the dates, and how many companies have borne it.
+
+    Former names come from all snapshots, with the date of the change as ``borne_until``; a date that isn't in the
+    calendar counts as missing. The current name is that of the newest snapshot that holds the company.
+    ``bearers`` counts names that differ only in case or in blanks around them as one.
+    """
+    files = delivery_files(rows, file_col)
+    placed = rows.join(files.where("kept").select(file_col, "date_rank"), file_col)
+    pairs = F.array(*(F.struct(F.col(f"PreviousName_{n}_CompanyName").alias("name"), F.col(f"PreviousName_{n}_CONDATE").alias("date")) for n in range(1, 11)))
+    until = F.when(F.col("date").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date("date", "dd/MM/yyyy")).alias("borne_until")
+    former = placed.select(KEY, F.inline(pairs)).where("name != ''").select(KEY, "name", F.lit(False).alias("is_current"), until).distinct()
+    newest = placed.groupBy(KEY).agg(F.max(F.struct("date_rank", "CompanyName"))["CompanyName"].alias("name"))
+    current = newest.select(KEY, "name", F.lit(True).alias("is_current"), F.lit(None).cast("date").alias("borne_until"))
+    changes = F.collect_set("borne_until").over(Window.partitionBy(KEY))  # as many as the company had names
+    names = former.unionByName(current).withColumn("_changes", changes).withColumn("_name", F.upper(F.trim("name")))
+    before = F.filter("_changes", lambda d: F.col("is_current") | (d < F.col("borne_until")))
+    bearers = names.select("_name", KEY).distinct().groupBy("_name").agg(F.count("*").alias("bearers"))
+    return names.join(bearers, "_name").select(KEY, "name", "is_current", F.array_max(before).alias("borne_from"), "borne_until", "bearers")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import delta, presence, register
+from tidemark.operators import delta, presence, profile, register
 from tidemark.workspace import read_table, scratch_path
 
 REGISTER = "register_rows"
@@ -279,6 +279,61 @@ def companies_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence.companies_in_period(spark, summaries)
 
 
+def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of each delivered snapshot, profiled against the delivery before it."""
+    return profile.snapshot_profile(_rows(spark, tables_dir))
+
+
+SNAPSHOT_PROFILE_SQL = """
+WITH ranked AS (SELECT source_file, dense_rank() OVER (ORDER BY source_file) AS n, * EXCLUDE (source_file) FROM register_rows),
+cells AS (SELECT * FROM ranked UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (source_file, n)))),
+held AS (SELECT DISTINCT n, column_name, value FROM cells WHERE value <> ''),
+unseen AS (
+  SELECT h.n, h.column_name, count(*) AS unseen
+  FROM held h ANTI JOIN held p ON p.n = h.n - 1 AND p.column_name = h.column_name AND p.value = h.value GROUP BY ALL
+),
+stats AS (
+  SELECT source_file, n, column_name, count(*) AS row_count, count(*) FILTER (WHERE value IS NULL) AS nulls,
+         count(*) FILTER (WHERE value = '') AS empties, count(DISTINCT value) FILTER (WHERE value <> '') AS distinct_values,
+         CAST(min(length(value)) FILTER (WHERE value <> '') AS INT) AS min_length,
+         CAST(max(length(value)) FILTER (WHERE value <> '') AS INT) AS max_length
+  FROM cells GROUP BY ALL
+)
+SELECT s.source_file, s.column_name, row_count, nulls, empties, distinct_values, min_length, max_length,
+       CASE WHEN s.n > 1 THEN coalesce(unseen, 0) END AS unseen_values
+FROM stats s LEFT JOIN unseen u ON u.n = s.n AND u.column_name = s.column_name
+"""
+
+
+def company_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name each company has borne, when, and how many companies have borne it."""
+    return register.company_name_history(_rows(spark, tables_dir))
+
+
+COMPANY_NAME_HISTORY_SQL = (
+    "WITH"
+    + _KEPT_SQL
+    + ", previous AS ("
+    + " UNION ".join(f"SELECT CompanyNumber, PreviousName_{n}_CompanyName AS name, PreviousName_{n}_CONDATE AS changed FROM snap" for n in range(1, 11))
+    + r"""),
+former AS (
+  SELECT DISTINCT CompanyNumber, name, false AS is_current,
+         CASE WHEN regexp_full_match(changed, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(changed, '%d/%m/%Y') AS DATE) END AS borne_until
+  FROM previous WHERE name <> ''
+),
+names AS (
+  SELECT * FROM former
+  UNION ALL SELECT CompanyNumber, arg_max(CompanyName, date_sent), true, NULL FROM snap GROUP BY CompanyNumber
+),
+bearers AS (SELECT upper(trim(name)) AS name, count(DISTINCT CompanyNumber) AS bearers FROM names GROUP BY ALL)
+SELECT n.CompanyNumber, n.name, n.is_current,
+       (SELECT max(f.borne_until) FROM former f WHERE f.CompanyNumber = n.CompanyNumber AND (n.is_current OR f.borne_until < n.borne_until)) AS borne_from,
+       n.borne_until, b.bearers
+FROM names n JOIN bearers b ON b.name = upper(trim(n.name))
+"""
+)
+
+
 def snapshot_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: rows, distinct rows, repeats and companies."""
     return register.snapshot_duplicates(_rows(spark, tables_dir))
