@@ -84,9 +84,12 @@ def table_shape_check(
     return out.withColumn("passed", F.col("expected").eqNullSafe(F.col("actual")))
 
 
-def stored_files(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    """Data files of the store with their partition value: ``(object_path, date_sent, size_bytes)``."""
-    files = list_objects(spark, store.root)
+def stored_files(spark: SparkSession, store: HistoryStore, value: str | None = None) -> DataFrame:
+    """Data files with their partition value: ``(object_path, date_sent, size_bytes, modified_at)``.
+
+    With ``value`` only the folder of that partition is listed.
+    """
+    files = list_objects(spark, store.root if value is None else f"{store.root}/{store.partition_column}={value}")
     marker = f"/{store.partition_column}="
     part = F.regexp_extract("object_path", f"{marker}([^/]*)/", 1)
     return files.where(F.col("object_path").contains(marker) & F.col("object_path").endswith(".parquet")).select(
@@ -107,14 +110,11 @@ def tag_rows(files: DataFrame, db_name: str, table_name: str, pii: bool = False)
 
 
 def write_partition_tags(
-    spark: SparkSession, store: HistoryStore, tags_root: str, db_name: str, table_name: str, value: str | None = None
+    spark: SparkSession, store: HistoryStore, tags_root: str, db_name: str, table_name: str, value: str | None = None, pii: bool = False
 ) -> None:
     """Tag every file of one partition (or of all partitions); only the tagged partitions' tag rows
     are replaced, so tagging again changes nothing."""
-    files = stored_files(spark, store)
-    if value is not None:
-        files = files.where(F.col(store.partition_column) == value)
-    tags = tag_rows(files, db_name, table_name)
+    tags = tag_rows(stored_files(spark, store, value), db_name, table_name, pii)
     (
         tags.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

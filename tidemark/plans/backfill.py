@@ -42,7 +42,7 @@ def backfill(spark: SparkSession, stores: FeedStores, rows: DataFrame) -> str:
     history = delta.first_seen_rows(rows)
     write_partitions(history, stores.history)
     table = publish.publish_table(spark, stores.history, feed.db_name, feed.table_name, stores.db_location)
-    publish.write_partition_tags(spark, stores.history, stores.tags_root, feed.db_name, feed.table_name)
+    publish.write_partition_tags(spark, stores.history, stores.tags_root, feed.db_name, feed.table_name, pii=feed.pii)
     files = delta.delivery_files(rows).select(delta.FILE, "date_sent")
     ledger.write_ledger_puts(spark, stores.ledger_path, ledger_puts_for(spark, stores, files), order="_order")
     return table

@@ -51,5 +51,5 @@ def repair_late(spark: SparkSession, stores: FeedStores, file_name: str, snapsho
     for emptied in changed - {r[0] for r in partitions.select(date).distinct().collect()}:
         history.clear_partition(spark, store, emptied)
     publish.publish_table(spark, store, feed.db_name, feed.table_name, stores.db_location)
-    publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name)
+    publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name, pii=feed.pii)
     return result

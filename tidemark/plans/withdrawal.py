@@ -56,7 +56,7 @@ def withdraw(spark: SparkSession, stores: FeedStores, file_name: str, deliveries
     publish.publish_table(spark, store, feed.db_name, feed.table_name, stores.db_location)
     spark.sql(f"ALTER TABLE {feed.qualified_table} DROP IF EXISTS PARTITION (`{date}` = '{own}')")
     for value in sorted(changed | {own}):
-        publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name, value)
+        publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name, value, feed.pii)
     if same_date:
         repair_late(spark, stores, same_date[0], aligned(others.where(F.col(FILE) == same_date[0]), feed))
         again = history.read_history(spark, store).groupBy(*cols).agg(F.min(date).alias(date), F.lit(False).alias("_mine"))

@@ -87,6 +87,7 @@ class Feed:
     table_name: str
     partition_column: str
     columns: tuple[tuple[str, str], ...]
+    pii: bool = False  # whether its files are tagged as holding personal data
 
     @staticmethod
     def from_row(row) -> "Feed":
@@ -104,6 +105,7 @@ class Feed:
             table_name=row["table_name"],
             partition_column=row["partitioning_column"],
             columns=tuple((n, t) for _, n, t in parsed),
+            pii=bool(row.asDict().get("pii")),
         )
 
     @property
