@@ -64,3 +64,18 @@ def test_components(spark):
         part = {n: low if p == high else p for n, p in part.items()}
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {n: p for n, p in part.items() if n != p}
+
+
+def test_long_texts_in_one_band_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.near_duplicates.BLOCK_BYTES", 20_000)
+    monkeypatch.setattr("tidemark.llm.near_duplicates.LEADER_ROUNDS", 0)  # leave all to the comparison of blocks
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts: dict[int, str | None] = {}
+    for i in range(60):
+        copy = list(base)
+        for _ in range(rng.randint(0, 25)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == direct(texts)

@@ -75,6 +75,8 @@ def tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         state = written(step.select(columns), "tilts")
         if not state.where("NOT met").head(1):
             break
+    else:
+        raise RuntimeError(f"{MOST_STEPS} steps did not bring every source to its target")
     return state.drop("low", "high", "met")
 
 

@@ -32,8 +32,9 @@ MINIMA, BAND = 128, 4
 #: Estimates under this are not confirmed. It lies over five standard errors below the threshold of 0.75.
 LEAST_ESTIMATE = 0.5
 LEADER_ROUNDS = 2
-#: Members of a band that one task compares; larger bands are cut into blocks, and each pair of blocks compared.
-BLOCK = 2048
+#: Members of a band, and bytes of their texts, that one task compares. Larger bands are cut into blocks of half
+#: as much, and each pair of blocks compared.
+BLOCK, BLOCK_BYTES = 2048, 16 << 20
 LAST_ID = 2**63 - 1
 _FACTORS = np.random.default_rng(20000601).integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -156,7 +157,8 @@ def _compare_block(table: pa.Table, percent: int) -> pa.Table:
 
 def compare_bands(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between the groups (``part``) that members of one ``band`` belong to."""
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    weighed = members.join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
+    sizes = weighed.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = members.join(sizes, "band").select("band", "id", "part", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("band", "id", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

@@ -215,6 +215,11 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that neither the base limits nor the learned rules reject, with all their columns."""
-    rules = learn_from_labels(saved_statistics(docs), labels)
+    """The documents that neither the base limits nor the learned rules reject, with all their columns.
+
+    A null text has no words and is rejected. Documents with a null id are judged like others but teach nothing.
+    """
+    labelled = docs.select("doc_id").join(labels.where("quality IS NOT NULL").select("doc_id").distinct(), "doc_id")
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).distinct()
+    rules = learn_from_labels(with_statistics(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")), labels)
     return with_statistics(docs, report="_quality").where(~base_failed("_quality") & rejected_by(rules, "_quality").isNull()).select(docs.columns)

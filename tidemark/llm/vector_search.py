@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries compared in one task; vectors are sent once for each block of queries.
-VECTORS, QUERIES = 16_384, 1_024
+#: Vectors and queries compared in one task at most; vectors are sent once for each block of queries.
+VECTORS, QUERIES = 16_384, 16_384
+#: Blocks of queries are smaller, down to this size, as long as there are too few tasks.
+FEWEST_QUERIES = 1_024
 #: Standard errors on each side of an estimate. The estimate's error is close to normal.
 ERRORS = 1.9
 _QUERY_BITS = 6
@@ -95,7 +97,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     valid = vectors.where(F.col(id_column).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
     valid = valid.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("length"), is_query.alias("asks"))
     rows, asking = valid.agg(F.count("*"), F.count_if("asks")).first()
-    parts, turns = -(-rows // VECTORS), -(-asking // QUERIES)
+    parts, turns = max(1, -(-rows // VECTORS)), -(-asking // QUERIES)
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = max(turns, min(-(-asking // FEWEST_QUERIES), -(-tasks // parts)))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(max(1, n)))
     all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1)))
     sent = valid.select("id", "vector", "length", deal(parts).cast("int").alias("part"), all_of(turns).alias("turn"))
