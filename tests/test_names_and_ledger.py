@@ -49,10 +49,10 @@ def test_archive_names_and_dates(spark):
 
 def test_calendar_check_and_gib(spark):
     df = spark.createDataFrame(
-        [("2024-02-29", 1234567), ("2023-02-29", 33554432), (None, 34938203484), ("2024-1-01", 0)], "d string, b bigint"
+        [("2024-02-29", 2345678), ("2023-02-29", 33554432), (None, 5000000003), ("2024-1-01", 0)], "d string, b bigint"
     )
     got = [tuple(r) for r in df.select(names.is_calendar_date("d"), names.bytes_to_gib("b")).collect()]
-    assert got == [(True, 0.0011), (False, 0.0312), (None, 32.5387), (False, 0.0)]
+    assert got == [(True, 0.0022), (False, 0.0312), (None, 4.6566), (False, 0.0)]
 
 
 def test_ancestors_turn_prefix_tests_into_equalities(spark):
