@@ -303,8 +303,10 @@ def _plan(docs: DataFrame, id_column: str, text_column: str, unit: type, length:
     measured = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-measured // BLOCK_BYTES))
     number = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
+    # Groups count a document once, so its rows stay together. Removals compare ids, so many rows with one id can part.
+    dealt_by = [number] if groups else [number, F.col(text_column)]
     dealt = docs.select(
-        F.pmod(F.xxhash64(number), F.lit(blocks)).cast("int").alias("_block"),
+        F.pmod(F.xxhash64(*dealt_by), F.lit(blocks)).cast("int").alias("_block"),
         number.alias("_id"),
         F.col(text_column).alias("_text"),
         F.struct(*(c for c in docs.columns if c != text_column)).alias("_row"),
