@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history, publish
 from tidemark.plans.ingest import date_of
+from tidemark.plans.replacement import finish_replacement, replace_partitions
 from tidemark.plans.stores import FeedStores, aligned
 from tidemark.workspace import written
 
@@ -26,6 +27,7 @@ def repair_late(spark: SparkSession, stores: FeedStores, file_name: str, snapsho
     store, feed = stores.history, stores.feed
     date, cols, own = store.partition_column, store.columns, date_of(file_name)
     snapshot = aligned(snapshot, feed)
+    finish_replacement(spark, stores)
     stored = history.read_history(spark, store)
     if stored is None:
         stored = spark.createDataFrame([], store.stored_schema)
@@ -46,10 +48,7 @@ def repair_late(spark: SparkSession, stores: FeedStores, file_name: str, snapsho
     else:
         arrived = seen.where(F.col("first").isNull() | (F.col("first") >= own)).select(*cols, F.lit(own).alias(date))
     left = both.where(F.col("late") | F.col(date).isin(sorted(changed))).groupBy(*cols).agg(F.max(date).alias(date), F.bool_or("late").alias("late"))
-    partitions = written(arrived.unionByName(left.where("NOT late").drop("late")), "late-partitions")
-    history.write_partitions(partitions, store)
-    for emptied in changed - {r[0] for r in partitions.select(date).distinct().collect()}:
-        history.clear_partition(spark, store, emptied)
-    publish.publish_table(spark, store, feed.db_name, feed.table_name, stores.db_location)
+    partitions = arrived.unionByName(left.where("NOT late").drop("late"))
+    replace_partitions(spark, stores, partitions, [own, *sorted(changed - {own})])  # rows move to the snapshot's own date
     publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name, pii=feed.pii)
     return result

@@ -9,6 +9,7 @@ from tidemark.operators import history, publish
 from tidemark.operators.delta import DATE, FILE, delivery_files
 from tidemark.plans.ingest import date_of
 from tidemark.plans.late import repair_late
+from tidemark.plans.replacement import finish_replacement, replace_partitions
 from tidemark.plans.stores import FeedStores, aligned
 from tidemark.workspace import written
 
@@ -28,6 +29,7 @@ def withdraw(spark: SparkSession, stores: FeedStores, file_name: str, deliveries
     """
     store, feed = stores.history, stores.feed
     date, cols, own = store.partition_column, store.columns, date_of(file_name)
+    finish_replacement(spark, stores)
     stored = history.read_history(spark, store)
     if stored is None:
         stored = spark.createDataFrame([], store.stored_schema)
@@ -50,10 +52,7 @@ def withdraw(spark: SparkSession, stores: FeedStores, file_name: str, deliveries
         whole = aligned(others.where(F.col(FILE) == following[0]), feed).withColumn(date, F.lit(following[1]))
         parts = parts.where(F.col(date) != following[1]).unionByName(whole)
         changed.add(following[1])
-    if changed:
-        history.write_partitions(written(parts, "moved-rows"), store)
-    history.clear_partition(spark, store, own)
-    publish.publish_table(spark, store, feed.db_name, feed.table_name, stores.db_location)
+    replace_partitions(spark, stores, parts, [*sorted(changed), own])  # rows leave the snapshot's date last
     spark.sql(f"ALTER TABLE {feed.qualified_table} DROP IF EXISTS PARTITION (`{date}` = '{own}')")
     for value in sorted(changed | {own}):
         publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name, value, feed.pii)
