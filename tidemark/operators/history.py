@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.workspace import move_folder, qualified, scratch_path
+
 
 @dataclass(frozen=True)
 class HistoryStore:
@@ -86,6 +88,32 @@ def write_partitions(rows: DataFrame, store: HistoryStore) -> None:
     )
 
 
+#: The column that says which of several histories a row belongs to, by its place in the list.
+STORE = "_store"
+
+
+def write_histories(rows: DataFrame, stores: list[HistoryStore]) -> None:
+    """Write the first partitions of several histories with the same columns in one job.
+
+    Each row's ``_store`` is the place of its history in ``stores``, and every one of them has rows. None may be stored yet.
+    """
+    spark, date = rows.sparkSession, stores[0].partition_column
+    staged = scratch_path(spark, "histories")
+    out = rows.select(STORE, *stores[0].columns, date).hint("rebalance", STORE, date)
+    out.write.partitionBy(STORE, date).parquet(staged)
+    for number, store in enumerate(stores):
+        move_folder(spark, f"{staged}/{STORE}={number}", store.root)
+
+
+def read_histories(spark: SparkSession, stores: list[HistoryStore]) -> DataFrame:
+    """All rows of several stored histories with the same columns, with ``_store`` and the partition column."""
+    rows = spark.read.schema(stores[0].schema).option("recursiveFileLookup", "true").parquet(*(s.root for s in stores))
+    root, date = (F.regexp_extract("_metadata.file_path", "^(.*)/[^/=]*=([^/]*)/[^/]*$", n) for n in (1, 2))
+    roots = [(qualified(spark, s.root)[0].toUri().toString(), n) for n, s in enumerate(stores)]
+    rows = rows.withColumns({"_root": root, stores[0].partition_column: date})
+    return rows.join(F.broadcast(spark.createDataFrame(roots, f"_root string, {STORE} int")), "_root").drop("_root")
+
+
 def clear_partition(spark: SparkSession, store: HistoryStore, value: str) -> None:
     """Leave the partition ``value`` holding no rows (a redelivery whose delta is empty).
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import HistoryStore
+from tidemark.operators.history import STORE, HistoryStore
 from tidemark.sources.listing import list_objects
+from tidemark.workspace import qualified
 
 
 def _q(name: str) -> str:
@@ -97,16 +98,21 @@ def stored_files(spark: SparkSession, store: HistoryStore, value: str | None = N
     )
 
 
-def tag_rows(files: DataFrame, db_name: str, table_name: str, pii: bool = False) -> DataFrame:
-    """Tag rows ``(object_path, date_sent, tag_key, tag_value)`` for each file."""
-    tags = F.array(
-        F.struct(F.lit("pii").alias("tag_key"), F.lit(str(pii).lower()).alias("tag_value")),
-        F.struct(F.lit("db").alias("tag_key"), F.lit(db_name).alias("tag_value")),
-        F.struct(F.lit("table").alias("tag_key"), F.lit(table_name).alias("tag_value")),
-    )
-    return files.select("object_path", "date_sent", F.explode(tags).alias("t")).select(
-        "object_path", "date_sent", "t.tag_key", "t.tag_value"
-    )
+def files_of_all(spark: SparkSession, stores: list[HistoryStore]) -> DataFrame:
+    """The data files of several histories in one listing, as :func:`stored_files` gives them, with ``_store``, the history's place in the list."""
+    files = list_objects(spark, [s.root for s in stores])
+    root, date = (F.regexp_extract("object_path", "^(.*)/[^/=]*=([^/]*)/[^/]*[.]parquet$", n) for n in (1, 2))
+    roots = [(qualified(spark, s.root)[0].toString(), n) for n, s in enumerate(stores)]
+    files = files.select("object_path", date.alias("date_sent"), "size_bytes", "modified_at", root.alias("_root"))
+    return files.join(F.broadcast(spark.createDataFrame(roots, f"_root string, {STORE} int")), "_root").drop("_root")
+
+
+def tag_rows(files: DataFrame, db_name: str | Column, table_name: str | Column, pii: bool | Column = False, *others: str) -> DataFrame:
+    """Tag rows ``(object_path, date_sent, tag_key, tag_value)`` for each file, and ``others`` of its columns."""
+    text = lambda value: value if isinstance(value, Column) else F.lit(value)
+    values = {"pii": text(pii).cast("string"), "db": text(db_name), "table": text(table_name)}
+    tags = F.array(*(F.struct(F.lit(key).alias("tag_key"), value.alias("tag_value")) for key, value in values.items()))
+    return files.select("object_path", "date_sent", *others, F.inline(tags))
 
 
 def write_partition_tags(

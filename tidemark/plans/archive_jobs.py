@@ -7,6 +7,7 @@ the tests, and with a plain replay of the loads.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import last_segment
 from tidemark.operators import delta, history
 from tidemark.operators.events import utc_month
-from tidemark.plans.backfill import backfill
+from tidemark.plans.backfill import backfill_feeds, with_same_columns
 from tidemark.plans.stores import feed_stores
-from tidemark.sources import archives, csv_scan
+from tidemark.sources import archives
 from tidemark.sources.feeds import Feed, declared_columns, format_event_type
 from tidemark.sources.format_gate import checked_deliveries
 from tidemark.workspace import read_table, scratch_path, written
@@ -106,20 +107,21 @@ def csv_strict_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first-seen history of every smaller feed, built from its accepted ZIP deliveries.
 
-    The format gate picks and parses the deliveries. Each feed's backfill writes, publishes, tags and
-    records them in the ledger, and the stored histories are read back: ``feed_name``, ``date_sent`` and
+    The format gate picks and parses the deliveries. Each feed's history is written, published, tagged and
+    recorded in the ledger, feeds with the same columns together, and the stored histories are read back: ``feed_name``, ``date_sent`` and
     ``fields``, pairs of stored column name and value as text.
     """
     root = scratch_path(spark, "archive-backfill")
     config = read_table(spark, tables_dir, "feed_config")
     rows = written(checked_deliveries(_blobs(spark, tables_dir), config)[1], "accepted")
+    rows = rows.select("feed_name", last_segment("archive_path").alias(delta.FILE), "fields")
+    feeds = rows.select("feed_name").distinct().join(config, "feed_name").collect()  # settings, one row per feed
+    stores = [replace(feed_stores(f"{root}/{n}", Feed.from_row(feed)), ledger_path=f"{root}/ledger") for n, feed in enumerate(feeds)]
     stored = spark.createDataFrame([], "feed_name string, date_sent string, fields array<struct<name:string,value:string>>")
-    for row in rows.select("feed_name").distinct().join(config, "feed_name").collect():  # settings, one row per feed
-        feed = Feed.from_row(row)
-        own = rows.where(F.col("feed_name") == feed.name).select(last_segment("archive_path").alias(delta.FILE), "fields")
-        stores = feed_stores(f"{root}/{feed.name}", feed)
-        backfill(spark, stores, csv_scan.typed_rows(own, feed))
-        fields = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in feed.stored_columns))
-        kept = history.read_history(spark, stores.history)
-        stored = stored.unionByName(kept.select(F.lit(feed.name).alias("feed_name"), F.col(feed.partition_column).alias("date_sent"), fields.alias("fields")))
+    for group in with_same_columns(stores):
+        backfill_feeds(spark, group, rows)
+        names = spark.createDataFrame([(n, s.feed.name) for n, s in enumerate(group)], f"{history.STORE} int, feed_name string")
+        kept = history.read_histories(spark, [s.history for s in group]).join(F.broadcast(names), history.STORE)
+        fields = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in group[0].history.columns))
+        stored = stored.unionByName(kept.select("feed_name", F.col(group[0].history.partition_column).alias("date_sent"), fields.alias("fields")))
     return stored
