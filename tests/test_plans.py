@@ -53,3 +53,11 @@ def test_rows_are_gathered_in_hash_tables(spark, tables_dir):
     for job in (register_jobs.company_timeline, register_jobs.company_validity, register_jobs.delta_stats):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan, job.__name__
+
+
+def _shuffles(df) -> str:
+    return "\n".join(line for line in plan(df).splitlines() if "Exchange" in line)
+
+
+def test_counting_repeats_shuffles_digests(spark, tables_dir):
+    assert "RegAddress" not in _shuffles(register_jobs.snapshot_duplicates(spark, tables_dir))
