@@ -73,3 +73,13 @@ def test_a_version_is_dealt_out_once_for_each_run_of_snapshots(spark):
     rows = spark.createDataFrame([(f"R-2024-0{m}-01.zip", c, "x") for c, months in held.items() for m in months], "source_file string, CompanyNumber string, Name string")
     runs = register.version_runs(rows, delta.delivery_files(rows))
     assert sorted(tuple(r) for r in runs.collect()) == [("1", "x", 1, 3), ("2", "x", 1, 1), ("2", "x", 3, 3)]
+
+
+def test_cosmetic_changes_deal_out_versions_not_snapshots(spark):
+    # Made-up register: the name changes its case once, in the third of four snapshots.
+    names = {1: "Ab", 2: "Ab", 3: "AB", 4: "AB"}
+    rows = spark.createDataFrame([(f"R-2024-0{m}-01.zip", "1", n) for m, n in names.items()], "source_file string, CompanyNumber string, CompanyName string")
+    found = register.cosmetic_changes(rows)
+    assert [tuple(r) for r in found.collect()] == [("1", "2024-02-01", "2024-03-01", "CompanyName", "Ab", "AB")]
+    gathered = [line for line in plan(found).splitlines() if "Aggregate(keys=[" in line and "CompanyName" in line]
+    assert gathered and not any("date_sent" in line for line in gathered)
