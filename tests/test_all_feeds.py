@@ -118,3 +118,32 @@ def test_an_abandoned_lease_runs_out(spark):
             assert later.held() and not first.held()
     with leased(spark, folder, 60) as again:
         assert again.number == 3
+
+
+def _month(spark, root, config, names, month):
+    """Load one made-up delivery for each feed; the outcomes, and the number of Spark jobs that it took."""
+    text = "Name,Size\na,1\na,1\n" + (f"b,{month}\n" if month > 1 else "")
+    rows = [(f, f"{f}-2024-0{month}-01.zip", f"in/{f}/{f}-2024-0{month}-01.zip", _zip(text)) for f in names]
+    deliveries = spark.createDataFrame(rows, "feed_name string, file_name string, archive_path string, content binary")
+    listing = deliveries.select(F.col("archive_path").alias("object_path"), F.lit(1).cast("long").alias("size_bytes"), F.current_timestamp().alias("modified_at"))
+    group = f"{root}-{month}"
+    spark.sparkContext.setJobGroup(group, "load")
+    got = {(r.outcome, r.history_rows, r.snapshot_rows, r.new_rows) for _, r in load_feeds(spark, config, listing, deliveries, root)}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("others", "others")
+    return got, jobs
+
+
+def test_more_feeds_take_hardly_more_jobs(spark, caplog):
+    jobs = []
+    for names in (["few0", "few1"], [f"many{i}" for i in range(5)]):
+        root = scratch_path(spark, "jobs")
+        spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{root}/ledger")
+        config = _config(spark, names)
+        got, taken = _month(spark, root, config, names, 1)
+        assert got == {("loaded", 0, 2, 2)}
+        jobs.append(taken)
+    assert jobs[1] < jobs[0] + 6  # Spark may choose a join that takes another job
+    assert _month(spark, root, config, names, 2)[0] == {("loaded", 2, 3, 1)}
+    assert spark.table("feeds_db.many3").where("date_sent = '2024-02-01'").count() == 1
+    assert not caplog.records  # no feed had to be loaded by itself

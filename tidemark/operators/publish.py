@@ -98,11 +98,11 @@ def stored_files(spark: SparkSession, store: HistoryStore, value: str | None = N
     )
 
 
-def files_of_all(spark: SparkSession, stores: list[HistoryStore]) -> DataFrame:
-    """The data files of several histories in one listing, as :func:`stored_files` gives them, with ``_store``, the history's place in the list."""
-    files = list_objects(spark, [s.root for s in stores])
+def files_of_all(spark: SparkSession, stores: dict[int, HistoryStore]) -> DataFrame:
+    """The data files of several histories in one listing, as :func:`stored_files` gives them, with ``_store``, the history's number."""
+    files = list_objects(spark, [s.root for s in stores.values()])
     root, date = (F.regexp_extract("object_path", "^(.*)/[^/=]*=([^/]*)/[^/]*[.]parquet$", n) for n in (1, 2))
-    roots = [(qualified(spark, s.root)[0].toString(), n) for n, s in enumerate(stores)]
+    roots = [(qualified(spark, s.root)[0].toString(), n) for n, s in stores.items()]
     files = files.select("object_path", date.alias("date_sent"), "size_bytes", "modified_at", root.alias("_root"))
     return files.join(F.broadcast(spark.createDataFrame(roots, f"_root string, {STORE} int")), "_root").drop("_root")
 

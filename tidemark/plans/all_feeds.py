@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ledger
+from tidemark.plans.backfill import with_same_columns
 from tidemark.plans.ingest import LoadResult, load_one
 from tidemark.plans.lease import Lease, leased
 from tidemark.plans.stores import FeedStores, feed_stores
+from tidemark.plans.together import load_together
 from tidemark.sources import csv_scan
 from tidemark.sources.archives import format_events
 from tidemark.sources.feeds import Feed, format_event_type
@@ -19,18 +22,16 @@ from tidemark.sources.format_gate import checked_deliveries
 from tidemark.workspace import append_rows, written
 
 
-#: Feeds loaded side by side. Each load is a series of small jobs that leave most of a cluster idle.
+#: Feeds loaded side by side where they can't share jobs. Each load is a series of small jobs that leave most of a cluster idle.
 FEEDS_AT_ONCE = 4
 #: After this time a load counts as dead, and another run may load its feed.
 LEASE_SECONDS = 12 * 3600
 
 
-def _loaded_meanwhile(spark: SparkSession, stores: FeedStores, file_name: str) -> bool:
-    """Whether another run has put this or a later file since this run chose it."""
-    feed = stores.feed
-    own = (F.col("Correlation_Id") == feed.correlation_id) & (F.col("DataProduct") == feed.data_product)
-    latest = ledger.ledger_latest(ledger.read_ledger(spark, stores.ledger_path).where(own)).first()
-    return latest is not None and latest["Latest_File"] >= file_name
+def _latest_files(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
+    """The last loaded file of each ledger key, one for each feed."""
+    latest = ledger.ledger_latest(ledger.read_ledger(spark, f"{root}/ledger"))
+    return {(r["Correlation_Id"], r["DataProduct"]): r["Latest_File"] for r in latest.collect()}
 
 
 def _still_ours(lease: Lease) -> None:
@@ -61,27 +62,56 @@ def load_feeds(spark: SparkSession, config: DataFrame, listing: DataFrame, deliv
     # Settings and verdict, one row per feed.
     feeds = waiting.join(accepted, "feed_name", "left").join(config, "feed_name").orderBy("feed_name").collect()
 
-    def load(row) -> tuple[str, LoadResult]:
-        name = row["feed_name"]
-        if row["outcome"] != "one":
-            return name, LoadResult(row["outcome"])
+    results = {row["feed_name"]: LoadResult(row["outcome"]) for row in feeds}
+    due = {row["feed_name"]: row["next_file"] for row in feeds if row["outcome"] == "one"}
+
+    def failed(name: str) -> None:
+        logging.getLogger(__name__).exception("the load of feed %s failed", name)
+        results[name] = LoadResult("failed", due[name])
+
+    refused = [row["feed_name"] for row in feeds if row["feed_name"] in due and not row["accepted"]]
+    if refused:
+        event = format_event_type(F.col("feed_name"), F.col("Correlation_Id"))
+        append_rows(format_events(config.where(F.col("feed_name").isin(refused)), event), f"{root}/events")
+        results |= {name: LoadResult("rejected", due[name]) for name in refused}
+    ready = []
+    for row in feeds:
+        if row["feed_name"] in due and row["accepted"]:
+            try:
+                ready.append(feed_stores(root, Feed.from_row(row)))
+            except Exception:
+                failed(row["feed_name"])
+
+    def load(stores: FeedStores, lease: Lease) -> None:
+        name = stores.feed.name
         try:
-            if not row["accepted"]:
-                event = format_event_type(F.col("feed_name"), F.col("Correlation_Id"))
-                append_rows(format_events(config.where(F.col("feed_name") == name), event), f"{root}/events")
-                return name, LoadResult("rejected", row["next_file"])
-            feed = Feed.from_row(row)
-            snapshot = csv_scan.typed_rows(rows.where(F.col("feed_name") == feed.name).select("fields"), feed)
-            with leased(spark, f"{root}/leases/{name}", lease_seconds) as lease:
-                if lease is None:
-                    return name, LoadResult("busy", row["next_file"])
-                stores = feed_stores(root, feed)
-                if _loaded_meanwhile(spark, stores, row["next_file"]):
-                    return name, LoadResult("up_to_date")
-                return name, load_one(spark, stores, row["next_file"], snapshot, on_step=lambda _: _still_ours(lease))
+            snapshot = csv_scan.typed_rows(rows.where(F.col("feed_name") == name).select("fields"), stores.feed)
+            results[name] = load_one(spark, stores, due[name], snapshot, on_step=lambda _: _still_ours(lease))
         except Exception:
-            logging.getLogger(__name__).exception("the load of feed %s failed", name)
-            return name, LoadResult("failed", row["next_file"])
-
-    with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
-        return list(pool.map(load, feeds))
+            failed(name)
+
+    for group in with_same_columns(ready):
+        with ExitStack() as held:
+            leases = {}
+            for stores in group:
+                name = stores.feed.name
+                try:
+                    leases[name] = held.enter_context(leased(spark, f"{root}/leases/{name}", lease_seconds))
+                except Exception:
+                    failed(name)
+            results |= {name: LoadResult("busy", due[name]) for name, lease in leases.items() if lease is None}
+            mine = [s for s in group if leases.get(s.feed.name)]
+            latest = _latest_files(spark, root)  # another run may have loaded a feed since this one chose its file
+            done = [s for s in mine if latest.get((s.feed.correlation_id, s.feed.data_product), "") >= due[s.feed.name]]
+            results |= {s.feed.name: LoadResult("up_to_date") for s in done}
+            mine = [s for s in mine if s not in done]
+            loaded = {}
+            try:
+                if mine:
+                    loaded = load_together(spark, mine, due, rows, lambda: [_still_ours(leases[s.feed.name]) for s in mine])
+            except Exception:  # one feed can't stop the others
+                logging.getLogger(__name__).exception("loading %s feeds together failed, so they are loaded one by one", len(mine))
+            results |= loaded
+            with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+                list(pool.map(lambda s: load(s, leases[s.feed.name]), [s for s in mine if s.feed.name not in loaded]))
+    return list(results.items())

@@ -74,6 +74,24 @@ def rows_by_store(rows: DataFrame, stores: list[FeedStores]) -> DataFrame:
     return typed_rows(rows.join(F.broadcast(places), "feed_name").drop("feed_name"), stores[0].feed)
 
 
+def settings_of(spark: SparkSession, stores: list[FeedStores]) -> DataFrame:
+    """The stores' feeds, one row each, with ``_store``, the place in the list."""
+    rows = [(n, s.feed.name, s.feed.db_name, s.feed.table_name, s.feed.pii, s.feed.correlation_id, s.feed.data_product) for n, s in enumerate(stores)]
+    return F.broadcast(spark.createDataFrame(rows, f"{STORE} int, feed_name string, db string, table string, pii boolean, Correlation_Id string, DataProduct string"))
+
+
+def write_tags_of_all(spark: SparkSession, stores: list[FeedStores], files: DataFrame, folders: dict[int, str]) -> None:
+    """Tag files of several stores in one job.
+
+    ``folders`` has the number of each store in ``files`` and the folder of its tags that is new: that of one partition, or all.
+    """
+    staged = scratch_path(spark, "tags")
+    tags = publish.tag_rows(files.join(settings_of(spark, stores), STORE), F.col("db"), F.col("table"), F.col("pii"), STORE)
+    tags.hint("rebalance", STORE).write.partitionBy(STORE, "date_sent").parquet(staged)
+    for number, folder in folders.items():
+        move_folder(spark, f"{staged}/{STORE}={number}/{folder}", f"{stores[number].tags_root}/{folder}")
+
+
 def backfill_feeds(spark: SparkSession, stores: list[FeedStores], rows: DataFrame) -> None:
     """:func:`backfill` for several feeds with the same columns and ledger, each into its own empty store.
 
@@ -84,15 +102,9 @@ def backfill_feeds(spark: SparkSession, stores: list[FeedStores], rows: DataFram
     write_histories(delta.first_seen_by_feed(rows_by_store(rows, stores), STORE), histories)
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         list(pool.map(lambda s: publish.publish_table(spark, s.history, s.feed.db_name, s.feed.table_name, s.db_location), stores))
-    files = written(publish.files_of_all(spark, histories), "stored-files")
-    settings = [(n, s.feed.name, s.feed.db_name, s.feed.table_name, s.feed.pii, s.feed.correlation_id, s.feed.data_product) for n, s in enumerate(stores)]
-    feeds = F.broadcast(spark.createDataFrame(settings, f"{STORE} int, feed_name string, db string, table string, pii boolean, Correlation_Id string, DataProduct string"))
-    tags = scratch_path(spark, "tags")
-    rows_of_tags = publish.tag_rows(files.join(feeds, STORE), F.col("db"), F.col("table"), F.col("pii"), STORE)
-    rows_of_tags.hint("rebalance", STORE).write.partitionBy(STORE, "date_sent").parquet(tags)
-    for number, store in enumerate(stores):
-        move_folder(spark, f"{tags}/{STORE}={number}", store.tags_root)
-    ledger.write_ledger_puts(spark, stores[0].ledger_path, _puts_of_all(rows, files, feeds), order="_order")
+    files = written(publish.files_of_all(spark, dict(enumerate(histories))), "stored-files")
+    write_tags_of_all(spark, stores, files, {n: "" for n in range(len(stores))})
+    ledger.write_ledger_puts(spark, stores[0].ledger_path, _puts_of_all(rows, files, settings_of(spark, stores)), order="_order")
 
 
 def _puts_of_all(rows: DataFrame, files: DataFrame, feeds: DataFrame) -> DataFrame:
