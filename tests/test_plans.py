@@ -34,6 +34,7 @@ def test_monthly_diff_reads_each_side_once(spark, tables_dir):
     p = plan(delta.subtract_history(snap, earlier))
     assert p.count("FileScan parquet") == 2, p
     assert "LeftAnti" in p and "NestedLoop" not in p
+    assert not any("CompanyName" in line for line in p[p.index("LeftAnti") :].splitlines() if "Exchange" in line)  # digests are compared
     assert "PartitionFilters: [isnotnull(date_sent" in p
 
 
