@@ -82,5 +82,12 @@ def test_cosmetic_changes_deal_out_versions_not_snapshots(spark):
     rows = spark.createDataFrame([(f"R-2024-0{m}-01.zip", "1", n) for m, n in names.items()], "source_file string, CompanyNumber string, CompanyName string")
     found = register.cosmetic_changes(rows)
     assert [tuple(r) for r in found.collect()] == [("1", "2024-02-01", "2024-03-01", "CompanyName", "Ab", "AB")]
-    gathered = [line for line in plan(found).splitlines() if "Aggregate(keys=[" in line and "CompanyName" in line]
+    gathered = [line for line in plan(found).splitlines() if "Aggregate(keys=[" in line and "_row" in line]
     assert gathered and not any("date_sent" in line for line in gathered)
+
+
+def test_versions_are_dealt_out_once_as_one_text(spark, tables_dir):
+    for job in (register_jobs.cosmetic_changes, register_jobs.company_change_log):
+        shuffles = _shuffles(job(spark, tables_dir))
+        assert "RegAddress" not in shuffles, job.__name__
+        assert shuffles.count("Exchange hashpartitioning(CompanyNumber") == 1, job.__name__
