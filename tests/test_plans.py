@@ -91,3 +91,10 @@ def test_versions_are_dealt_out_once_as_one_text(spark, tables_dir):
         shuffles = _shuffles(job(spark, tables_dir))
         assert "RegAddress" not in shuffles, job.__name__
         assert shuffles.count("Exchange hashpartitioning(CompanyNumber") == 1, job.__name__
+
+
+def test_the_first_seen_history_groups_rows_after_the_shuffle(spark, tables_dir):
+    lines = plan(delta.first_seen_rows(spark.read.parquet(f"{tables_dir}/register_rows.parquet"))).splitlines()
+    shuffled = next(n for n, line in enumerate(lines) if "Exchange hashpartitioning(_row" in line)
+    grouped = [n for n, line in enumerate(lines) if "Aggregate(keys=[_row" in line]
+    assert grouped and max(grouped) < shuffled  # a plan reads from its last line up

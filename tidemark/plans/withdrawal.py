@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history, publish
 from tidemark.operators.delta import DATE, FILE, delivery_files
+from tidemark.operators.row_index import row_digest
 from tidemark.plans.ingest import date_of
 from tidemark.plans.late import repair_late
 from tidemark.plans.replacement import finish_replacement, replace_partitions
@@ -40,9 +41,7 @@ def withdraw(spark: SparkSession, stores: FeedStores, file_name: str, deliveries
     if not mine.head(1) or (same_date and same_date[0] > file_name):  # nothing of this file is stored
         return mine.withColumn(date, F.lit(own))
     later = aligned(others.join(files.where(F.col(DATE) > own).select(FILE, F.col(DATE).alias("_date")), FILE), feed, keep=["_date"])
-    both = later.select(*cols, "_date", F.lit(False).alias("_mine")).unionByName(mine.select(*cols, F.lit(None).cast("string").alias("_date"), F.lit(True).alias("_mine")))
-    # Grouping compares all columns at once, and NULL equals NULL in it.
-    placed = written(both.groupBy(*cols).agg(F.bool_or("_mine").alias("_mine"), F.min("_date").alias(date)).where("_mine").drop("_mine"), "placed")
+    placed = written(_first_dates(mine, later, "_date", date), "placed")
     moved = placed.where(F.col(date).isNotNull())
     dates = sorted(r[0] for r in stored.select(date).distinct().collect())  # one for each delivery
     changed = {r[0] for r in moved.select(date).distinct().collect()}
@@ -58,7 +57,19 @@ def withdraw(spark: SparkSession, stores: FeedStores, file_name: str, deliveries
         publish.write_partition_tags(spark, store, stores.tags_root, feed.db_name, feed.table_name, value, feed.pii)
     if same_date:
         repair_late(spark, stores, same_date[0], aligned(others.where(F.col(FILE) == same_date[0]), feed))
-        again = history.read_history(spark, store).groupBy(*cols).agg(F.min(date).alias(date), F.lit(False).alias("_mine"))
-        placed = again.unionByName(mine.select(*cols, F.lit(None).cast("string").alias(date), F.lit(True).alias("_mine")))
-        placed = written(placed.groupBy(*cols).agg(F.bool_or("_mine").alias("_mine"), F.min(date).alias(date)).where("_mine").drop("_mine"), "placed")
+        placed = written(_first_dates(mine, history.read_history(spark, store), date, date), "placed")
     return placed.select(*cols, date)
+
+
+def _first_dates(mine: DataFrame, held: DataFrame, held_date: str, date: str) -> DataFrame:
+    """Each row of ``mine`` with the first date at which ``held`` has it, in the column ``date``; NULL if it hasn't.
+
+    The rows of ``held``, which may be many, are shuffled and grouped as digests. In these NULL equals NULL. Dates
+    are compared as numbers such as 20240301, which Spark can aggregate without sorting.
+    """
+    cols = mine.columns
+    number = F.translate(held_date, "-", "").cast("int").alias("_number")
+    firsts = held.select(row_digest(cols).alias("_digest"), number).repartition("_digest").groupBy("_digest").agg(F.min("_number").alias("_number"))
+    found = mine.withColumn("_digest", row_digest(cols)).join(firsts, "_digest", "left")
+    text = F.regexp_replace(F.lpad(F.col("_number").cast("string"), 8, "0"), "^(....)(..)(..)$", "$1-$2-$3")
+    return found.select(*cols, text.alias(date))
