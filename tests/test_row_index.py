@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 from tidemark.operators import delta, history, publish
-from tidemark.operators.row_index import RowIndex
+from tidemark.operators.row_index import RowIndex, row_digest
 from tidemark.plans import ingest
 from tidemark.plans.stores import feed_stores
 from tidemark.sources.feeds import Feed
@@ -55,3 +56,11 @@ def test_the_history_side_is_not_shuffled(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # The snapshot's side comes first in the plan. Nothing is exchanged from there on.
     assert plan.rindex("Exchange") < plan.index("ExistingRDD") < plan.index("planned_digests"), plan
+
+
+def test_digests_of_wide_rows_are_compiled(spark, tables_dir):
+    rows = spark.read.parquet(f"{tables_dir}/register_rows.parquet")
+    digests = rows.select(row_digest(rows.columns).alias("digest"))
+    code = digests._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # Java runs longer methods uncompiled

@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.history import HistoryStore, read_history
+from tidemark.operators.packed_rows import packed
 from tidemark.operators.publish import stored_files
 from tidemark.workspace import append_rows, read_log
 
+#: The log's name changes with the digest, so that partitions indexed by another one are indexed again.
+_LOG_NAME = "log-2"
 _LOG = T.StructType([T.StructField("date", T.StringType()), T.StructField("files", T.StringType()), T.StructField("at", T.TimestampType())])
 
 
 def row_digest(columns: list[str]) -> Column:
-    """A digest of all columns. NULL equals NULL and nothing else; texts go in with their length, so none can pose as two."""
-    text = lambda c: F.col(f"`{c}`").cast("string")
-    return F.unhex(F.md5(F.concat(*(F.coalesce(F.concat(F.length(text(c)), F.lit(":"), text(c)), F.lit("-")) for c in columns)).cast("binary")))
+    """A digest of all columns. NULL equals NULL and nothing else, and no texts can pose as others.
+
+    Packing the row keeps the expression short. Java doesn't compile very long methods, and those are slow.
+    """
+    return F.unhex(F.md5(packed(columns).cast("binary")))
 
 
 @dataclass(frozen=True)
@@ -51,12 +56,12 @@ class RowIndex:
             rows.select(row_digest(self.store.columns).alias("digest")).repartition(self.buckets, "digest").createOrReplaceTempView("_indexed_rows")
             self.spark.sql(f"INSERT OVERWRITE {self.table} PARTITION (date = '{date}') SELECT digest FROM _indexed_rows")
         if stale:
-            append_rows(stored.where(F.col("date").isin(stale)).withColumn("at", F.current_timestamp()), f"{self.location}/log")
+            append_rows(stored.where(F.col("date").isin(stale)).withColumn("at", F.current_timestamp()), f"{self.location}/{_LOG_NAME}")
         return sorted(stale)
 
     def _log(self) -> DataFrame:
-        append_rows(self.spark.createDataFrame([], _LOG), f"{self.location}/log")
-        return read_log(self.spark, f"{self.location}/log", _LOG)
+        append_rows(self.spark.createDataFrame([], _LOG), f"{self.location}/{_LOG_NAME}")
+        return read_log(self.spark, f"{self.location}/{_LOG_NAME}", _LOG)
 
     def new_rows(self, snapshot: DataFrame, before: str) -> DataFrame:
         """The distinct rows of ``snapshot`` that no partition of an earlier date than ``before`` holds."""
