table_shape_check: count new rows by digests

Symptom: Counting each delivery's new rows held whole register rows in memory, so tasks over larger files run out of it and spill.
Evidence: Over 1.5 million rows the counting stage held up to 193 MB in a task and wrote 247 MB of shuffle, all 55 columns of 825,113 rows. Nothing spilled at this size yet.
Fix: delta_stats groups rows by a 16-byte digest of all columns, in which NULL equals NULL, as it only needs counts.
Effect: at 1 GB of input CPU 1116 -> 1026 s, shuffle 5.65 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 872 -> 453 MB; at 6 GB of input CPU 4554 -> 3948 s, shuffle 35.32 -> 21.94 GB, spill 12.39 -> 0.28 GB, read 6.42 -> 6.42 GB, longest task 58 -> 46 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 1340 -> 1137 s, shuffle 7.60 -> 4.55 GB, spill 1.36 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 940 -> 453 MB.

@@ -172,12 +172,14 @@ def delta_stats(rows: DataFrame, file_col: str = FILE, extension: str = "zip") -
     ``new_rows`` follows the one-at-a-time load: the file is compared with the partitions of
     strictly earlier dates, which by then hold their final content, so a row is new in file F of
     date d when no kept file of an earlier date holds it. On the first date nothing is subtracted.
+
+    Only counts are asked for, so rows are told apart by digests, and no task holds or shuffles whole rows.
     """
-    cols = data_columns(rows, file_col)
+    digest = row_digest(data_columns(rows, file_col)).alias("_digest")
     files = delivery_files(rows, file_col, extension)
     held = Bitset(last_number(files, "file_rank"))
     earliest = F.min(F.when(F.col("kept"), F.col("date_rank"))).alias("_earliest")
-    versions = rows.join(files, file_col).groupBy(*cols).agg(*held.gathered("file_rank"), earliest)
+    versions = rows.select(file_col, digest).join(files, file_col).groupBy("_digest").agg(*held.gathered("file_rank"), earliest)
     # Few patterns of files are left, however many rows there are.
     patterns = versions.groupBy(*held.columns, "_earliest").agg(F.count("*").alias("rows"))
     found = patterns.select(F.explode(held.numbers()).alias("file_rank"), "_earliest", "rows").join(files, "file_rank")
